@@ -21,3 +21,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def side_by_side(left: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row frame, as a scalar subquery rather than a join."""
+    packed = one_row.selectExpr("struct(*)").scalar()
+    return left.withColumn("_packed", packed).selectExpr("* EXCEPT (_packed)", "_packed.*")
