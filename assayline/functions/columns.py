@@ -24,3 +24,8 @@ def named(**expressions: Expression) -> list[Column]:
 def one_of(column: str, values: tuple[str, ...]) -> str:
     """The SQL condition that ``column`` holds one of the given plain words."""
     return f"{column} IN ({', '.join(repr(value) for value in values)})"
+
+
+def quoted(name: str) -> str:
+    """A column name that came from a file, made safe for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"

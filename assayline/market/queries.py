@@ -6,16 +6,30 @@ the stored rows. Without ``output_dir`` it publishes to a new folder within the
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.market import audit, daily, distributions, rotation, tables, trends, volatility
+from assayline.market import (
+    audit,
+    daily,
+    distributions,
+    forecasts,
+    rotation,
+    tables,
+    trends,
+    volatility,
+)
 from assayline.market.frames import MarketFrames
 from assayline.operators.joins import lookup_join
 from assayline.operators.lineage import materialize
+from assayline.operators.regression import model_frame
 from assayline.quality.rules import Inspection
 from assayline.sources.manifest import standard_manifest
 from assayline.sources.warehouse import SUMMARY_STAMP, Warehouse, publish_result
 
+LOG = logging.getLogger(__name__)
+
 
 def market_index_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -173,6 +187,27 @@ def market_benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.benchmark_beta(MarketFrames(spark, data_dir).returns)
 
 
+def next_day_return_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A linear baseline's forecasts of the next daily return; its coefficients are published."""
+    forecast = forecasts.next_day_returns(MarketFrames(spark, data_dir).features)
+    Warehouse(spark, output_dir).publish(tables.RETURN_MODEL, model_frame(spark, forecast.model))
+    return forecast.rows
+
+
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecasts of next month's volatility; the model and its errors are published."""
+    warehouse = Warehouse(spark, output_dir)
+    forecast = forecasts.next_month_volatility(MarketFrames(spark, data_dir).features)
+    warehouse.publish(tables.VOLATILITY_MODEL, model_frame(spark, forecast.model))
+    errors = warehouse.publish(tables.VOLATILITY_ERRORS, forecasts.volatility_errors(forecast.rows))
+    LOG.info("Volatility forecast: %s", errors.drop(SUMMARY_STAMP).first().asDict())
+    return forecast.rows
+
+
 def market_file_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -33,6 +33,11 @@ class Series:
         """All rows of a series."""
         return Window.partitionBy(*self.keys)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """All rows up to and including this one."""
+        return self.whole.orderBy(self.time).rowsBetween(Window.unboundedPreceding, 0)
+
     def trailing(self, rows: int) -> WindowSpec:
         """The last ``rows`` rows, this one included; fewer at the start of a series."""
         return self.whole.orderBy(self.time).rowsBetween(1 - rows, Window.currentRow)

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, against which the Spark jobs are tested.
 
 Each statement is a file ``sql/<name>.sql`` beside the code of its job. A statement that builds on
-others names them on its first line, as in ``-- uses: market_daily_returns``.
+others names them at its top, as in ``-- uses: market_daily_returns``.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ def statement(name: str, folders: Sequence[Path] = SQL_FOLDERS) -> str:
 
     def add(part: str) -> None:
         text = files[part].read_text("utf-8")
-        if text.startswith(USES):
-            for used in text.splitlines()[0].removeprefix(USES).split(","):
-                add(used.strip())
+        for line in text.splitlines():
+            if line.startswith(USES):
+                for used in line.removeprefix(USES).split(","):
+                    add(used.strip())
         parts[part] = f"{part} AS (\n{text})"
 
     add(name)

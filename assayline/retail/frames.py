@@ -12,6 +12,11 @@ from assayline.sources.manifest import standard_manifest
 from assayline.sources.raw import read_raw
 
 
+def screened(rows: DataFrame, source: str) -> DataFrame:
+    """Rows of a source, batch or stream, less those that its standard manifest rules drop."""
+    return keep_valid(rows, standard_manifest("retail")[source].rules)
+
+
 class RetailFrames:
     """Each attribute is a plan over the tables in ``data_dir``; nothing is read until it runs.
 
@@ -29,7 +34,7 @@ class RetailFrames:
 
     def bronze(self, name: str) -> DataFrame:
         """A source without the rows that its manifest rules drop."""
-        return keep_valid(self.raw(name), standard_manifest("retail")[name].rules)
+        return screened(self.raw(name), name)
 
     @cached_property
     def orders(self) -> DataFrame:

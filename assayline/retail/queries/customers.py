@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.lineage import materialize
 from assayline.quality.rules import Inspection
-from assayline.retail import customer_reports, customers, tables
+from assayline.retail import customer_clusters, customer_reports, customers, tables
 from assayline.retail.frames import RetailFrames
 from assayline.sources.warehouse import publish_result
 
@@ -51,6 +51,12 @@ def customer_personas(
     return publish_result(tables.CUSTOMER_PERSONAS, customers.personas(tiers), output_dir)
 
 
+def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personas redrawn by k-means on spend and order volume, instead of fixed thresholds."""
+    tiers = customers.both_tiers(RetailFrames(spark, data_dir).buyers_orders)
+    return customer_clusters.value_clusters(customers.personas(tiers))
+
+
 def customer_id_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of checkout identities behind each person, which reveals repeat buyers."""
     return customer_reports.identity_counts(RetailFrames(spark, data_dir).customers)

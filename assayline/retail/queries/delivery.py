@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.retail import delivery, delivery_marts, geography, tables
+from assayline.retail import delivery, delivery_marts, geography, late_risk, tables
 from assayline.retail.frames import RetailFrames
-from assayline.sources.warehouse import publish_result
+from assayline.sources.warehouse import Warehouse, publish_result
 
 
 def geo_zip_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,3 +114,13 @@ def review_scores_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     retail = RetailFrames(spark, data_dir)
     reviews = retail.bronze("raw_order_reviews")
     return delivery_marts.review_scores(retail.delivery_outcomes, reviews)
+
+
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How likely each order of the last 90 days was to be late, as judged at checkout."""
+    retail = RetailFrames(spark, data_dir)
+    return late_risk.train_and_score(
+        retail.delivery_fact, retail.rollup, Warehouse(spark, output_dir)
+    )

@@ -16,9 +16,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from assayline.operators.frames import small_frame, union_all
 from assayline.operators.joins import null_safe_join
 from assayline.operators.ranking import top_per_group
 from assayline.quality.rules import Action, Inspection, Rule, RuleViolation, Tally
-from assayline.session import new_folder
+from assayline.session import new_folder, run_together
 from assayline.sources.files import Files, NewFolder
 
 LOG = logging.getLogger(__name__)
@@ -91,6 +92,11 @@ class Warehouse:
         """``replace``, for callers that only go on with the stored rows."""
         return self.replace(table, rows, *inputs).rows
 
+    def publish_together(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Publish tables that don't depend on each other at the same time."""
+        writes = (partial(self.publish, table, rows) for table, rows in contents.items())
+        return run_together(self.spark, *writes)
+
     def upsert(
         self, table: Table, rows: DataFrame, *inputs: Inspection, removed: DataFrame | None = None
     ) -> None:
@@ -109,7 +115,7 @@ class Warehouse:
         folders = [*record["folders"], folder] if written.tally.rows_kept else record["folders"]
         self._commit(table, folders, StructType.fromJson(record["schema"]), written, inputs)
         if len(folders) > MAX_PENDING_UPSERTS:
-            self.replace(Table(table.layer, table.name), self.read(table))
+            self.replace(Table(table.layer, table.name, key=table.key), self.read(table))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been published."""
@@ -130,10 +136,25 @@ class Warehouse:
             reader.parquet(path).withColumn("_turn", F.lit(turn))
             for turn, path in enumerate(upserts)
         )
-        latest = top_per_group(changes, table.key, [F.desc("_turn")], 1).where("NOT _removed")
-        untouched = null_safe_join(rows, changes.select(*table.key), table.key, "left_anti")
+        key = record["key"]
+        latest = top_per_group(changes, key, [F.desc("_turn")], 1).where("NOT _removed")
+        untouched = null_safe_join(rows, changes.select(*key), key, "left_anti")
         return untouched.unionByName(latest.select(*schema.names))
 
+    def tables(self) -> list[Table]:
+        """Layer and name of every table published here."""
+        found = (
+            Table(layer, name)
+            for layer in self._files.names_in(self.root)
+            for name in self._files.names_in(f"{self.root}/{layer}")
+        )
+        return [table for table in found if self.exists(table)]
+
+    def create_views(self) -> None:
+        """Let this session's SQL read every published table as ``<layer>_<table>``."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
+
     def row_counts(self, tables: Sequence[Table]) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of each table, counted from storage."""
         names = [(number, table.layer, table.name) for number, table in enumerate(tables)]
@@ -202,6 +223,7 @@ class Warehouse:
             "layer": table.layer,
             "table_name": table.name,
             "folders": folders,
+            "key": table.key,
             "schema": schema.jsonValue(),
             "rules": [entry for tally in tallies for entry in _report(table, tally)],
         }
