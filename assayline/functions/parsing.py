@@ -25,8 +25,9 @@ def _read(text: Expression, shape: str, data_type: str) -> Column:
 
 def decimal_number(text: Expression) -> Column:
     """A finite decimal number; sign, exponent and outer spaces are allowed."""
-    number = _read(text, DECIMAL_SHAPE, "double")
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder keeps a finite number and makes NaN of an overflow such as 1e999. Unlike a
+    # comparison it names the number only once, so the cell is not parsed twice.
+    return F.nanvl(_read(text, DECIMAL_SHAPE, "double") % math.inf, F.lit(None))
 
 
 def whole_number(text: Expression) -> Column:

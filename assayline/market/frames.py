@@ -15,9 +15,12 @@ from assayline.sources.warehouse import INGESTION_STAMP
 
 
 def dated_quotes(lines: DataFrame) -> DataFrame:
-    """Raw quote lines with their numbers and date read and the load time added, before any rule."""
-    quotes = daily.with_trade_date(daily.read_numbers(lines))
-    return quotes.withColumn(INGESTION_STAMP, F.current_timestamp())
+    """Raw quote lines with their numbers and date read, before any rule.
+
+    A line counts as ingested when it was uploaded, or now if it doesn't say.
+    """
+    ingested = F.col("landed_at") if "landed_at" in lines.columns else F.current_timestamp()
+    return daily.with_trade_date(daily.read_numbers(lines)).withColumn(INGESTION_STAMP, ingested)
 
 
 class MarketFrames:

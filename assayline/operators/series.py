@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 from assayline.functions.columns import Expression, as_column, named
 from assayline.functions.dates import month_number
 
+# Spans up to this many rows are cheaper to rescan than to pool from pieces.
+SHORT_SPAN = 8
+NO_MOMENTS = "struct(0D AS n, 0D AS mean, 0D AS squares)"
+
 # Rows per block of a smoothed series; few enough that no weight within a block overflows.
 SMOOTHING_BLOCK = 256
 
@@ -77,24 +82,42 @@ class Series:
     ) -> DataFrame:
         """Add one column per span: the sample deviation of the trailing rows' non-null values.
 
-        The moments of short blocks are computed once and pooled, which is several times cheaper
-        than rescanning each span and as stable numerically.
+        A span's moments are pooled from those of two or three shorter spans, so 63 rows reuse the
+        work done for 21. That is several times cheaper than rescanning, and as stable numerically.
         """
-        block = _tiling_block(list(spans.values()))
-        over = self._over(last=block)
-        moments = (
-            f"struct(count({value}) {over} AS n, avg({value}) {over} AS mean,"
-            f" var_pop({value}) {over} AS variance)"
+        pooled = frame
+        for rows in spans.values():
+            pooled = self._with_moments(pooled, value, rows)
+        deviations = (
+            f"IF(_last_{rows}.n > 1, sqrt(_last_{rows}.squares / (_last_{rows}.n - 1)), NULL) AS {name}"
+            for name, rows in spans.items()
         )
-        blocks = [f"_block_{index}" for index in range(max(spans.values()) // block)]
-        earlier = {name: self.lag(blocks[0], index * block) for index, name in enumerate(blocks)}
-        del earlier[blocks[0]]
-        deviations = {name: _pooled_stddev(blocks[: rows // block]) for name, rows in spans.items()}
+        return pooled.selectExpr(*frame.columns, *deviations)
+
+    def _with_moments(self, frame: DataFrame, value: str, rows: int) -> DataFrame:
+        """Add ``_last_<rows>``: count, mean and summed squared deviations of the trailing rows."""
+        name = f"_last_{rows}"
+        if name in frame.columns:
+            return frame
+        pieces = next((count for count in (3, 2) if rows % count == 0), None)
+        if pieces is None or rows <= SHORT_SPAN:
+            over = self._over(last=rows)
+            count = f"double(count({value}) {over})"
+            return frame.selectExpr(
+                "*",
+                f"struct({count} AS n, coalesce(avg({value}) {over}, 0) AS mean,"
+                f" coalesce(var_pop({value}) {over}, 0) * {count} AS squares) AS {name}",
+            )
+        length = rows // pieces
+        newest = f"_last_{length}"
+        earlier = {
+            f"{name}_{index}": f"lag({newest}, {index * length}, {NO_MOMENTS}) {self._over()}"
+            for index in range(1, pieces)
+        }
         return (
-            frame.selectExpr("*", f"{moments} AS {blocks[0]}")
-            .withColumns(earlier)
-            .withColumns(deviations)
-            .drop(*blocks)
+            self._with_moments(frame, value, length)
+            .select("*", *named(**earlier))
+            .selectExpr("*", f"{_pooled_moments([newest, *earlier])} AS {name}")
         )
 
     def with_wilder_average(self, frame: DataFrame, value: str, rows: int, name: str) -> DataFrame:
@@ -150,25 +173,20 @@ class Series:
         return f"OVER ({partition} ORDER BY {self.time} {frame})"
 
 
-def _tiling_block(spans: list[int]) -> int:
-    """The block length that divides every span and needs the fewest steps per row."""
-    common = math.gcd(*spans)
-    divisors = [length for length in range(1, common + 1) if common % length == 0]
-    return min(divisors, key=lambda length: length + max(spans) // length)
-
+def _pooled_moments(pieces: list[str]) -> str:
+    """The moments of adjacent pieces taken together (Chan, Golub and LeVeque, 1979).
 
-def _pooled_stddev(blocks: list[str]) -> Column:
-    """The sample deviation over blocks of (n, mean, variance).
-
-    Means are measured from one of their own, so a flat series gives exactly zero.
+    Every term added to the squares is non-negative, so nothing is lost to cancellation.
     """
-    origin = f"coalesce({', '.join(f'{block}.mean' for block in blocks)})"
-
-    def total(term: str) -> str:
-        return " + ".join(f"coalesce({term.format(b=block, o=origin)}, 0)" for block in blocks)
-
-    count = total("{b}.n")
-    drift = total("{b}.n * ({b}.mean - {o})")
-    squares = total("{b}.n * ({b}.variance + ({b}.mean - {o}) * ({b}.mean - {o}))")
-    spread = f"greatest({squares} - ({drift}) * ({drift}) / ({count}), 0)"
-    return F.expr(f"IF({count} > 1, sqrt({spread} / ({count} - 1)), NULL)")
+    count = " + ".join(f"{piece}.n" for piece in pieces)
+    total = " + ".join(f"{piece}.n * {piece}.mean" for piece in pieces)
+    within = " + ".join(f"{piece}.squares" for piece in pieces)
+    between = " + ".join(
+        f"{a}.n * {b}.n * ({a}.mean - {b}.mean) * ({a}.mean - {b}.mean)"
+        for a, b in combinations(pieces, 2)
+    )
+    divisor = f"greatest({count}, 1)"
+    return (
+        f"struct({count} AS n, ({total}) / {divisor} AS mean,"
+        f" {within} + ({between}) / {divisor} AS squares)"
+    )
