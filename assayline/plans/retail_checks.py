@@ -37,8 +37,8 @@ def publish_what_passes(warehouse: Warehouse, contents: Mapping[Table, DataFrame
             tally = warehouse.replace(table, rows).tally
         except RuleViolation as refusal:
             LOG.error("%s", refusal)
-            return table.name, refusal.tally.rows_checked, refusal.tally.rows_violating, False, 0
-        return table.name, tally.rows_checked, 0, True, tally.rows_kept
+            return table.name, refusal.tally.rows_kept, refusal.tally.rows_violating, False, 0
+        return table.name, tally.rows_kept, 0, True, tally.rows_kept
 
     attempts = (partial(attempt, table, rows) for table, rows in contents.items())
     return small_frame(warehouse.spark, run_together(warehouse.spark, *attempts), GATE_SCHEMA)

@@ -51,7 +51,7 @@ def _ingest_summary(bronze: Mapping[str, Publication]) -> DataFrame:
         return stored.rows.agg(
             *named(
                 table_name=F.lit(name),
-                rows_read=f"bigint({stored.tally.rows_checked})",
+                rows_read=f"bigint({stored.tally.rows_read})",
                 rows_dropped=f"bigint({stored.tally.rows_dropped})",
                 rows_kept="count(*)",
                 null_cells=" + ".join(f"count_if({cell} IS NULL)" for cell in cells),

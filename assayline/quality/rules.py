@@ -1,7 +1,7 @@
 """Row-level rules: a name, a SQL condition, and what to do with rows that break it.
 
 A row passes only if the condition is true. A condition that may see nulls and tolerates them has
-to say so itself.
+to say so itself. Drop rules judge every row; warn and fail rules judge the rows that are kept.
 """
 
 from __future__ import annotations
@@ -53,14 +53,17 @@ def fail(name: str, condition: str) -> Rule:
 class Tally:
     """The outcome of checking rows. Rules count independently, so a row may count under several."""
 
-    rows_checked: int
+    rows_read: int
     rows_dropped: int
     rows_violating: int
     rows_failed: dict[Rule, int]
 
     @property
     def rows_kept(self) -> int:
-        return self.rows_checked - self.rows_dropped
+        return self.rows_read - self.rows_dropped
+
+    def rows_checked(self, rule: Rule) -> int:
+        return self.rows_read if rule.action is Action.DROP else self.rows_kept
 
 
 class RuleViolation(Exception):
@@ -101,7 +104,7 @@ class Inspection:
             # Spark discards a branch that turns out empty, and its counters with it.
             counts = self._frame.agg(*_counters(self._rules)).first()
         return Tally(
-            counts["rows_checked"],
+            counts["rows_read"],
             counts["rows_dropped"],
             counts["rows_violating"],
             {rule: counts[_counter_name(index)] for index, rule in enumerate(self._rules)},
@@ -110,18 +113,18 @@ class Inspection:
 
 def count_violations(frame: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule, from one pass: table_name, rule_name, action, rows_checked, rows_failed."""
-    entries = [
-        F.struct(
-            *named(
-                table_name=F.lit(table_name),
-                rule_name=F.lit(rule.name),
-                action=F.lit(rule.action.value),
-                rows_checked="rows_checked",
-                rows_failed=_counter_name(index),
-            )
+
+    def entry(index: int, rule: Rule) -> Column:
+        fields = named(
+            table_name=F.lit(table_name),
+            rule_name=F.lit(rule.name),
+            action=F.lit(rule.action.value),
+            rows_checked="rows_read" if rule.action is Action.DROP else "rows_read - rows_dropped",
+            rows_failed=_counter_name(index),
         )
-        for index, rule in enumerate(rules)
-    ]
+        return F.struct(*fields)
+
+    entries = (entry(index, rule) for index, rule in enumerate(rules))
     return frame.agg(*_counters(rules)).select(F.inline(F.array(*entries)))
 
 
@@ -134,10 +137,18 @@ def _counter_name(index: int) -> str:
 
 
 def _counters(rules: Sequence[Rule]) -> list[Column]:
-    conditions = {
-        "rows_dropped": _all_hold(rules, Action.DROP),
-        "rows_violating": _all_hold(rules, Action.FAIL),
-        **{_counter_name(index): rule.condition for index, rule in enumerate(rules)},
-    }
-    failures = {name: f"count_if(({holds}) IS NOT TRUE)" for name, holds in conditions.items()}
-    return named(rows_checked="count(*)", **failures)
+    kept = _all_hold(rules, Action.DROP)
+
+    def failures(condition: str, action: Action) -> str:
+        judged = "true" if action is Action.DROP else kept
+        return f"count_if({judged} AND ({condition}) IS NOT TRUE)"
+
+    return named(
+        rows_read="count(*)",
+        rows_dropped=failures(kept, Action.DROP),
+        rows_violating=failures(_all_hold(rules, Action.FAIL), Action.FAIL),
+        **{
+            _counter_name(index): failures(rule.condition, rule.action)
+            for index, rule in enumerate(rules)
+        },
+    )

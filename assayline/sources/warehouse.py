@@ -84,9 +84,11 @@ class Warehouse:
 
         ``inputs`` are inspections that the rows were built from; their counts are recorded too.
         """
-        folder, written = self._write(table, rows)
-        self._commit(table, [folder], written.rows.schema, written, inputs)
-        return written
+        inspection = Inspection(rows, table.rules)
+        kept = _stamped(table, inspection.rows)
+        folder, tally = self._write(table, kept, inspection)
+        self._commit(table, [folder.name], kept.schema, inputs, tally)
+        return Publication(self.spark.read.schema(kept.schema).parquet(folder.path), tally)
 
     def publish(self, table: Table, rows: DataFrame, *inputs: Inspection) -> DataFrame:
         """``replace``, for callers that only go on with the stored rows."""
@@ -108,12 +110,17 @@ class Warehouse:
         if record is None:
             self.replace(table, rows, *inputs)
             return
-        changes = rows.withColumn("_removed", F.lit(False))
+        inspection = Inspection(rows, table.rules)
+        changes = _stamped(table, inspection.rows).withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = union_all([changes, removed.withColumn("_removed", F.lit(True))])
-        folder, written = self._write(table, changes)
-        folders = [*record["folders"], folder] if written.tally.rows_kept else record["folders"]
-        self._commit(table, folders, StructType.fromJson(record["schema"]), written, inputs)
+        folder, tally = self._write(table, changes, inspection)
+        folders = record["folders"]
+        if tally.rows_kept or not self.spark.read.parquet(folder.path).isEmpty():
+            folders.append(folder.name)
+        else:
+            folder.discard()
+        self._commit(table, folders, StructType.fromJson(record["schema"]), inputs, tally)
         if len(folders) > MAX_PENDING_UPSERTS:
             self.replace(Table(table.layer, table.name, key=table.key), self.read(table))
 
@@ -191,32 +198,28 @@ class Warehouse:
             return None
         return json.loads(self._files.read_text(f"{self._folder(table)}/published/{records[-1]}"))
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, Publication]:
-        inspection = Inspection(rows, table.rules)
-        kept = inspection.rows
-        if table.stamp:
-            kept = kept.withColumn(table.stamp, F.current_timestamp())
+    def _write(self, table: Table, rows: DataFrame, audit: Inspection) -> tuple[NewFolder, Tally]:
+        """Write rows to a new folder, which is discarded unless they pass the audit."""
         folder = NewFolder(self.spark, f"{self._folder(table)}/data")
         try:
-            kept.write.parquet(folder.path)
-            tally = inspection.tally()
+            rows.write.parquet(folder.path)
+            tally = audit.tally()
             if tally.rows_violating:
                 raise RuleViolation(table.name, tally)
         except Exception:
             folder.discard()
             raise
-        stored = self.spark.read.schema(kept.schema).parquet(folder.path)
-        return folder.name, Publication(stored, tally)
+        return folder, tally
 
     def _commit(
         self,
         table: Table,
         folders: list[str],
         schema: StructType,
-        written: Publication,
         inputs: Sequence[Inspection],
+        written: Tally,
     ) -> None:
-        tallies = [*(inspection.tally() for inspection in inputs), written.tally]
+        tallies = [*(inspection.tally() for inspection in inputs), written]
         record = {
             "run_id": self.run_id,
             "published_at": datetime.now(UTC).isoformat(),
@@ -231,21 +234,26 @@ class Warehouse:
         number = int(records[-1].removesuffix(".json")) + 1 if records else 1
         path = f"{self._folder(table)}/published/{number:010d}.json"
         self._files.create_text(path, json.dumps(record))
-        LOG.info("Wrote %d row(s) to %s", written.tally.rows_kept, self._folder(table))
+        LOG.info("Wrote %d row(s) to %s", written.rows_kept, self._folder(table))
+
+
+def _stamped(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn(table.stamp, F.current_timestamp()) if table.stamp else rows
 
 
 def _report(table: Table, tally: Tally) -> list[dict]:
     """Log the broken rules of a tally, and return an entry for each of its rules."""
     entries = []
     for rule, failed in tally.rows_failed.items():
+        checked = tally.rows_checked(rule)
         if failed:
             message = "%s: %d of %d row(s) break the %s rule %s"
-            LOG.warning(message, table.name, failed, tally.rows_checked, rule.action, rule.name)
+            LOG.warning(message, table.name, failed, checked, rule.action, rule.name)
         entries.append(
             {
                 "rule_name": rule.name,
                 "action": rule.action,
-                "rows_checked": tally.rows_checked,
+                "rows_checked": checked,
                 "rows_failed": failed,
             }
         )

@@ -5,17 +5,29 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from assayline.sources.manifest import standard_manifest
+from assayline.sources.raw import raw_schema
 
 RAW_TABLES = (*standard_manifest("market"), *standard_manifest("retail"))
 
+ARROW_TYPES = {
+    "STRING": pa.string(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
+
 
 def sample_dir(name: str) -> str:
     """One of the sample data sets in the folder that TEST_DATA_DIR names."""
@@ -30,6 +42,69 @@ def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows as a raw table; the columns that a row leaves out are null."""
+    fields = (column.split() for column in raw_schema(name).split(","))
+    schema = pa.schema([(field, ARROW_TYPES[kind]) for field, kind in fields])
+    return pa.Table.from_pylist(list(rows), schema)
+
+
+def write_raw_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Write a data folder in which all tables but the given ones are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in RAW_TABLES:
+        pq.write_table(raw_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_csv(path: Path, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Write RFC 4180 text in which every value is quoted and only null is left bare."""
+
+    def cell(value: object) -> str:
+        if isinstance(value, datetime):
+            value = value.strftime("%Y-%m-%d %H:%M:%S")
+        return "" if value is None else '"' + str(value).replace('"', '""') + '"'
+
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = [",".join(header), *(",".join(map(cell, row)) for row in rows)]
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+
+
+def land_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write raw tables as the CSV files that the standard manifests expect."""
+    sources = standard_manifest("market") | standard_manifest("retail")
+    for name, rows in tables.items():
+        if name != "index_quotes":
+            columns = raw_table(name, []).column_names
+            write_csv(folder / sources[name].path, columns, ([*map(row.get, columns)] for row in rows))
+
+    with_volume, without_volume = sources["index_quotes"].layouts
+    has_volume = {row["source_file"]: row["has_volume"] for row in tables.get("index_registry", [])}
+    quotes = tables.get("index_quotes", [])
+    for file in {row["source_file"] for row in quotes}:
+        cells = (with_volume if has_volume.get(file, True) else without_volume).cells
+        lines = ([*map(row.get, cells)] for row in quotes if row["source_file"] == file)
+        write_csv(folder / sources["index_quotes"].path / file, cells, lines)
+    return str(folder)
+
+
+def index(name: str, category: str = "sector", has_volume: bool = True) -> dict:
+    """A registry row."""
+    return {
+        "source_file": f"{name}.csv",
+        "index_name": name,
+        "index_category": category,
+        "has_volume": has_volume,
+    }
+
+
+def quote(name: str, on: object, close: object, landed: str = "2024-01-01", **cells: object) -> dict:
+    """A quote line whose open, high and low equal its close unless they are given."""
+    numbers = {"open": close, "high": close, "low": close, "close": close, "date": on} | cells
+    texts = {f"{cell}_text": value if value is None else str(value) for cell, value in numbers.items()}
+    return {"source_file": f"{name}.csv", "landed_at": instant(landed), **texts}
+
+
 def values(frame: DataFrame, column: str, order: str | Sequence[str]) -> list:
     """One column's values, in the order of other columns."""
     return frame.orderBy(order).select(column).toArrow().column(0).to_pylist()
@@ -87,3 +162,10 @@ def _equal(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, float):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12)
     return got == want
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on the frame, the plan that really ran."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
