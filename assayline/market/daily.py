@@ -55,9 +55,12 @@ def vix_daily(quotes: DataFrame) -> DataFrame:
     )
 
 
-def index_daily(quotes: DataFrame, registry: DataFrame) -> DataFrame:
+def index_daily(quotes: DataFrame, registry: DataFrame, zero_is_stub: bool = False) -> DataFrame:
     """One row per registered index and day, from valid quotes that may repeat or conflict.
 
+    ``is_zero_ohlc`` marks a stub: a day whose open, high or low is missing, or with
+    ``zero_is_stub`` also zero.
+
     A file that is re-sent again and again can hold most of the lines. Its repeats collapse before
     the shuffle, and the registry is joined afterwards, when no file has more rows than days. The
     file's layout is unknown until then, so a winner is kept for either layout. Prices have their
@@ -75,6 +78,8 @@ def index_daily(quotes: DataFrame, registry: DataFrame) -> DataFrame:
             ingestion_ts="max(ingestion_ts)",
         )
     )
+    absent = "coalesce(prices.{}, 0) = 0" if zero_is_stub else "prices.{} IS NULL"
+    is_stub = " OR ".join(absent.format(cell) for cell in ("open", "high", "low"))
     return days.join(registry, "source_file").selectExpr(
         "trade_date",
         "index_name",
@@ -88,7 +93,7 @@ def index_daily(quotes: DataFrame, registry: DataFrame) -> DataFrame:
             f"IF(has_volume, with_volume.{cell}, without_volume.{cell}) AS {cell}"
             for cell in VALUATION_CELLS
         ),
-        "prices.open IS NULL OR prices.high IS NULL OR prices.low IS NULL AS is_zero_ohlc",
+        f"{is_stub} AS is_zero_ohlc",
         "ingestion_ts",
     )
 

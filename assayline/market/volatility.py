@@ -187,6 +187,7 @@ def risk_snapshot(returns: DataFrame) -> DataFrame:
     """Return, rolling volatility and drawdown of each index on its latest traded day.
 
     Only that day's spans are needed, so they are aggregated directly rather than slid along.
+    ``span_start`` is the oldest day that still matters; null while the whole history does.
     """
     age = F.row_number().over(INDEX_DAYS.whole.orderBy(F.desc("trade_date")))
     volatilities = {
@@ -204,7 +205,8 @@ def risk_snapshot(returns: DataFrame) -> DataFrame:
                 daily_return_pct="min_by(daily_return_pct, age)",
                 **volatilities,
                 rolling_52wk_high="max(close)",
+                drawdown_pct=percent_change("min_by(close, age)", "max(close)"),
+                span_start=f"max(trade_date) FILTER (WHERE age = {TRADING_DAYS_PER_YEAR})",
             )
         )
-        .withColumn("drawdown_pct", percent_change("close", "rolling_52wk_high"))
     )

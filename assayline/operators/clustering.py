@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 Centres = dict[str, tuple[float, ...]]
 
+# The mean of unchanged members differs by no more than this when it is summed in another order.
+SETTLED = 1e-13
+
 
 def group_means(points: DataFrame, group: Column, axes: Sequence[str], weight: str) -> Centres:
     """The weighted mean point of each of a few groups."""
@@ -20,7 +24,8 @@ def nearest_centre(centres: Centres, axes: Sequence[str]) -> Column:
     """The name of the centre nearest to each point; the alphabetically first on a tie."""
     names = sorted(centres)
     distances = f"array({', '.join(_squared_distance(centres[name], axes) for name in names)})"
-    return F.element_at(F.lit(names), F.expr(f"int(array_position({distances}, array_min({distances})))"))
+    position = F.expr(f"int(array_position({distances}, array_min({distances})))")
+    return F.element_at(F.lit(names), position)
 
 
 def distance_to(centres: Centres, name: Column, axes: Sequence[str]) -> Column:
@@ -44,7 +49,7 @@ def refine_centres(
     for _ in range(max_passes):
         assigning = moved
         moved = assigning | group_means(points, nearest_centre(assigning, axes), axes, weight)
-        if moved == assigning:
+        if all(math.dist(moved[name], assigning[name]) < SETTLED for name in centres):
             break
     return assigning, moved
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from assayline.session import new_folder
@@ -14,8 +17,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     size, and each reader scans only the columns it needs. The folder made here is removed when
     the application ends.
     """
-    spark = frame.sparkSession
-    scratch = new_folder(spark, "scratch")
-    frame.write.parquet(scratch.path)
+    scratch = new_folder(frame.sparkSession, "scratch")
+    stored = scratch.store(frame)
     scratch.discard_on_exit()
-    return spark.read.schema(frame.schema).parquet(scratch.path)
+    return stored
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy goes with the block, so a stream piles none up."""
+    scratch = new_folder(frame.sparkSession, "scratch")
+    try:
+        yield scratch.store(frame)
+    finally:
+        scratch.discard()

@@ -7,6 +7,10 @@ the same tables as one build from all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from assayline.functions.columns import named
 from assayline.functions.dates import utc_midnight, utc_month
 from assayline.market import daily, tables, trends
 from assayline.market.frames import MarketFrames, dated_quotes
-from assayline.operators.lineage import materialize
+from assayline.operators.joins import broadcast_if_small
+from assayline.operators.lineage import materialize, materialized
 from assayline.quality.rules import Inspection
 from assayline.sources.warehouse import Warehouse
 
@@ -22,26 +27,39 @@ DAY_KEY = list(tables.INDEX_DAILY.key)
 MONTH_KEY = list(tables.MONTHLY_TRENDS.key)
 
 
+@dataclass(frozen=True)
 class DailyMerge:
-    """What an upload would do to the daily table. Nothing is stored until ``commit``.
+    """``changed`` holds the days that are new or beat their stored row; ``merged`` holds all."""
 
-    ``changed`` holds the days that are new or beat their stored row, and ``merged`` is the table
-    with them applied. Callers update whatever they derive from the daily table first and commit
-    last: if the job stops in between, the same upload then still shows the same changed days.
-    """
+    changed: DataFrame
+    merged: DataFrame
+
+    def days_from(self, starts: DataFrame) -> DataFrame:
+        """The merged days of the indices in ``starts``, each from its ``start`` if it has one."""
+        days = self.merged.join(broadcast_if_small(starts), "index_name")
+        return days.where("start IS NULL OR trade_date >= start")
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, registry: DataFrame):
-        self._warehouse = warehouse
-        self._quotes = Inspection(dated_quotes(lines), tables.QUOTE_RULES)
-        self.changed = self.merged = materialize(daily.index_daily(self._quotes.rows, registry))
-        if warehouse.exists(tables.INDEX_DAILY):
-            stored = warehouse.read(tables.INDEX_DAILY)
-            self.changed = materialize(_winning_newcomers(self.changed, stored))
-            self.merged = self.changed.unionByName(stored.join(self.changed, DAY_KEY, "left_anti"))
 
-    def commit(self) -> None:
-        """Upsert the changed days, and record how many lines of the upload were dropped."""
-        self._warehouse.upsert(tables.INDEX_DAILY, self.changed, self._quotes)
+@contextmanager
+def merging_days(warehouse: Warehouse, lines: DataFrame, registry: DataFrame) -> Iterator[DailyMerge]:
+    """Merge raw quote lines into the daily table, as the last act of a ``with`` block.
+
+    The block updates whatever derives from that table. If the job stops before the end, the same
+    lines still show the same changed days next time, so repeating them finishes the work.
+    """
+    table, quotes = tables.INDEX_DAILY, Inspection(dated_quotes(lines), tables.QUOTE_RULES)
+    days = daily.index_daily(quotes.rows, registry)
+    if not warehouse.exists(table):
+        with warehouse.upserting(table, days, quotes) as changed:
+            yield DailyMerge(changed, changed)
+        return
+    stored = warehouse.read(table)
+    with (
+        materialized(days) as newcomers,
+        warehouse.upserting(table, _winning_newcomers(newcomers, stored), quotes) as changed,
+    ):
+        untouched = stored.join(changed, DAY_KEY, "left_anti")
+        yield DailyMerge(changed, changed.unionByName(untouched))
 
 
 def _winning_newcomers(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,16 +75,14 @@ def _winning_newcomers(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_upload(warehouse: Warehouse, lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Merge raw quote lines into the daily and monthly tables; return the months that changed."""
-    merge = DailyMerge(warehouse, lines, registry)
-    if warehouse.exists(tables.MONTHLY_TRENDS):
-        before, after = _affected_months(warehouse.read(tables.MONTHLY_TRENDS), merge)
-        vanished = before.join(after, MONTH_KEY, "left_anti")
-        warehouse.upsert(tables.MONTHLY_TRENDS, after, removed=vanished)
-    else:
-        months = trends.monthly_trends(daily.daily_returns(merge.merged))
-        after = warehouse.publish(tables.MONTHLY_TRENDS, months)
-        before = after.where("false")
-    merge.commit()
+    table = tables.MONTHLY_TRENDS
+    with merging_days(warehouse, lines, registry) as merge:
+        if warehouse.exists(table):
+            before, after = _affected_months(warehouse.read(table), merge)
+            warehouse.upsert(table, after, removed=before.join(after, MONTH_KEY, "left_anti"))
+        else:
+            after = warehouse.publish(table, trends.monthly_trends(daily.daily_returns(merge.merged)))
+            before = after.where("false")
     return month_changes(before, after)
 
 
@@ -82,11 +98,9 @@ def _affected_months(stored: DataFrame, merge: DailyMerge) -> tuple[DataFrame, D
     )
     history = stored.join(changes, "index_name")
     settled = history.where(f"NOT {is_affected}")
-    last_settled = settled.groupBy("index_name").agg(*named(last_settled="max(trade_month_date)"))
+    starts = settled.groupBy("index_name").agg(*named(start="max(trade_month_date)"))
 
-    days = merge.merged.join(changes.join(last_settled, "index_name", "left"), "index_name").where(
-        "trade_date >= coalesce(last_settled, first_changed)"
-    )
+    days = merge.days_from(changes.join(starts, "index_name", "left"))
     fresh = trends.month_figures(daily.daily_returns(days).where("trade_date >= first_changed"))
     figures = fresh.selectExpr("*", "true AS is_fresh").unionByName(
         settled.selectExpr(*fresh.columns, "false AS is_fresh")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayline.market import daily, distributions, features, rotation, tables, trends, volatility
 from assayline.quality.rules import Inspection
-from assayline.session import run_together
-from assayline.sources.landing import read_registered_files, read_typed
+from assayline.session import run_together, temporary_settings
+from assayline.sources.landing import many_files_settings, read_registered_files, read_typed
 from assayline.sources.manifest import Source, load_manifest
 from assayline.sources.warehouse import Table, Warehouse
 
@@ -42,8 +42,11 @@ def ingest_index_files(
     manifest = load_manifest(spark, "market", manifest_path)
     registry = read_typed(spark, manifest["index_registry"], landing_dir)
     source = manifest["index_quotes"]
-    lines = read_registered_files(spark, source, landing_dir, registry)
-    return _publish_bronze(Warehouse(spark, output_dir), tables.INDEX_BRONZE, source, lines)
+    with temporary_settings(spark, many_files_settings(spark)):
+        lines = read_registered_files(spark, source, landing_dir, registry)
+        return Warehouse(spark, output_dir).publish(
+            _under_rules_of(source, tables.INDEX_BRONZE), daily.read_numbers(lines)
+        )
 
 
 def refresh_market(
@@ -58,19 +61,26 @@ def refresh_market(
     manifest = load_manifest(spark, "market", manifest_path)
     indices, vix_source = manifest["index_quotes"], manifest["vix_quotes"]
     registry = read_typed(spark, manifest["index_registry"], landing_dir)
-    index_lines = read_registered_files(spark, indices, landing_dir, registry)
     vix_lines = read_typed(spark, vix_source, landing_dir)
     warehouse = Warehouse(spark, output_dir)
-
-    def index_days() -> DataFrame:
-        quotes = _screened(_publish_bronze(warehouse, tables.INDEX_BRONZE, indices, index_lines))
-        return warehouse.publish(tables.INDEX_DAILY, daily.index_daily(quotes.rows, registry), quotes)
-
-    def vix_days() -> DataFrame:
-        quotes = _screened(_publish_bronze(warehouse, tables.VIX_BRONZE, vix_source, vix_lines))
-        return warehouse.publish(tables.VIX_DAILY, daily.vix_daily(quotes.rows), quotes)
-
-    days, vix = run_together(spark, index_days, vix_days)
+    with temporary_settings(spark, many_files_settings(spark)):
+        index_lines = read_registered_files(spark, indices, landing_dir, registry)
+        bronze = warehouse.publish_together(
+            {
+                _under_rules_of(indices, tables.INDEX_BRONZE): daily.read_numbers(index_lines),
+                _under_rules_of(vix_source, tables.VIX_BRONZE): daily.read_numbers(vix_lines),
+            }
+        )
+
+    quotes, vix_quotes = (
+        Inspection(daily.with_trade_date(rows), tables.QUOTE_RULES) for rows in bronze
+    )
+    publish = warehouse.publish
+    days, vix = run_together(
+        spark,
+        lambda: publish(tables.INDEX_DAILY, daily.index_daily(quotes.rows, registry), quotes),
+        lambda: publish(tables.VIX_DAILY, daily.vix_daily(vix_quotes.rows), vix_quotes),
+    )
     run_together(
         spark,
         lambda: _publish_return_tables(warehouse, days, vix),
@@ -79,12 +89,8 @@ def refresh_market(
     return warehouse.row_counts(PUBLISHED)
 
 
-def _publish_bronze(warehouse: Warehouse, table: Table, source: Source, lines: DataFrame) -> DataFrame:
-    return warehouse.publish(replace(table, rules=source.rules), daily.read_numbers(lines))
-
-
-def _screened(bronze: DataFrame) -> Inspection:
-    return Inspection(daily.with_trade_date(bronze), tables.QUOTE_RULES)
+def _under_rules_of(source: Source, table: Table) -> Table:
+    return replace(table, rules=source.rules)
 
 
 def _publish_return_tables(warehouse: Warehouse, days: DataFrame, vix: DataFrame) -> None:

@@ -17,11 +17,15 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they only affect speed.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Medians and sketches per month and state fit in memory; past 128 groups Spark would sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A refresh or a stream has more than the default 100 generated classes in use.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

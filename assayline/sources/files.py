@@ -8,7 +8,7 @@ from contextlib import closing
 from functools import partial
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -63,6 +63,11 @@ class NewFolder:
         self._path = _hadoop_path(spark, self.path)
         self._system = _file_system(spark, self.path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows here as Parquet, and return them as read back."""
+        rows.write.parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
     def discard(self) -> None:
         self._system.delete(self._path, True)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from assayline.functions.columns import named
 from assayline.operators.frames import small_frame
-from assayline.operators.joins import lookup_join
+from assayline.operators.lineage import materialize
 from assayline.sources.manifest import Source
 
 # RFC 4180 quoting, in which a backslash is an ordinary character. Spark reads a cell that equals
@@ -20,6 +20,8 @@ CSV_DIALECT = {"escape": '"', "nullValue": "\ufdd0", "timeZone": "UTC"}
 # A file too large for one piece lands as a folder of parts, named as Spark's partitionBy does.
 PARTS_FOLDER = r"/source_file=([^/]*)/[^/]*\z"
 
+FILE_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_size AS bytes")
+LONGEST_HEADER_BYTES = 4096
 NAMES_PER_ERROR = 20
 
 
@@ -55,30 +57,50 @@ def read_as_text(spark: SparkSession, source: Source, landing_dir: str) -> DataF
     return rows.selectExpr("*", "_metadata.file_path AS source_file")
 
 
+def many_files_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which to read a folder of very many small files and a few large ones.
+
+    By default Spark starts one task per subfolder to list it, and takes every file for at least
+    four megabytes of work, which packs the few large files into the same task.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
 def read_registered_files(
     spark: SparkSession, source: Source, landing_dir: str, registry: DataFrame
 ) -> DataFrame:
     """The lines of all files in a source's folder whose name is a ``source_file`` of the registry.
 
     One scan reads every file, however many there are, as positional text cells. The file's
-    registry row then selects the layout that names them; cells its layout lacks are null.
+    registry row then selects the layout that names them; cells its layout lacks are null. Lines
+    find that row by the path they were read from, so a name that lands again and again is no hot
+    key.
 
     Raises ``EmptySourceError`` if a registered file has landed without data rows.
     """
     location = source.location(landing_dir)
     width = max(len(layout.cells) for layout in source.layouts)
-    files = (
+    lines = (
         _reader(spark, source)
         .schema(", ".join(f"cell_{position} STRING" for position in range(width)))
         .load(location, recursiveFileLookup=True)
+        .selectExpr("*", *FILE_COLUMNS)
+    )
+    files = materialize(
+        spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        .selectExpr(*FILE_COLUMNS)
+        .withColumn("source_file", _upload_name("uri"))
+        .join(registry, "source_file")
+        .hint("rebalance")
     )
-    _require_rows_in_each(files, registry, location)
+    _require_rows_in_each(lines, files, registry, location)
 
-    lines = files.withColumn("source_file", _upload_name("_metadata.file_path"))
     cells = {name: _cell(source, name) for name in StructType.fromDDL(source.schema).names}
-    return lookup_join(lines, registry, "source_file", how="inner").select(
-        "source_file", *named(**cells)
-    )
+    return lines.join(files, "uri").select("source_file", *named(**cells))
 
 
 def _cell(source: Source, name: str) -> str:
@@ -102,14 +124,21 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _require_rows_in_each(files: DataFrame, registry: DataFrame, location: str) -> None:
-    listing = [(uri,) for uri in files.inputFiles()]
+def _require_rows_in_each(
+    lines: DataFrame, files: DataFrame, registry: DataFrame, location: str
+) -> None:
+    """Only files short enough to be a bare header are opened for this."""
+    # A scan skips files of no length, so the names come from the reader's own listing.
+    listing = lines.inputFiles()
     if not listing:
         raise EmptySourceError([location])
-    upload = _upload_name("uri").alias("source_file")
-    landed = small_frame(files.sparkSession, listing, "uri STRING").select(upload)
-    filled = files.selectExpr("_metadata.file_path AS uri").distinct().select(upload)
-    empty = landed.join(filled, "source_file", "left_anti").join(registry, "source_file", "left_semi")
-    examples = sorted({row.source_file for row in empty.take(NAMES_PER_ERROR)})
+    landed = small_frame(lines.sparkSession, zip(listing), "uri STRING")
+    is_short = f"bytes <= {LONGEST_HEADER_BYTES}"
+    filled = lines.where(is_short).select("uri").distinct()
+    filled = filled.union(files.where(f"NOT {is_short}").select("uri"))
+
+    name = _upload_name("uri").alias("source_file")
+    empty = landed.select(name).subtract(filled.select(name)).join(registry, "source_file")
+    examples = empty.orderBy("source_file").take(NAMES_PER_ERROR)
     if examples:
-        raise EmptySourceError(examples)
+        raise EmptySourceError([row.source_file for row in examples])

@@ -83,10 +83,11 @@ def load_manifest(spark: SparkSession, job: str, path: str | None) -> Manifest:
 def _parse(text: str) -> Manifest:
     document = json.loads(text)
     defaults = document.get("defaults", {})
-    return {name: _source(name, defaults | entry) for name, entry in document["sources"].items()}
+    return {name: _source(name, defaults, entry) for name, entry in document["sources"].items()}
 
 
-def _source(name: str, entry: dict) -> Source:
+def _source(name: str, defaults: dict, own: dict) -> Source:
+    entry = defaults | own | {"options": defaults.get("options", {}) | own.get("options", {})}
     rules = tuple(
         Rule(rule["name"], rule["condition"], Action(rule["action"]))
         for rule in entry.get("rules", ())

@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -84,11 +85,11 @@ class Warehouse:
 
         ``inputs`` are inspections that the rows were built from; their counts are recorded too.
         """
-        inspection = Inspection(rows, table.rules)
-        kept = _stamped(table, inspection.rows)
-        folder, tally = self._write(table, kept, inspection)
-        self._commit(table, [folder.name], kept.schema, inputs, tally)
-        return Publication(self.spark.read.schema(kept.schema).parquet(folder.path), tally)
+        audit = Inspection(rows, table.rules)
+        with self._staging(table, _stamped(table, audit.rows), audit) as (folder, staged):
+            tallies = [*(inspection.tally() for inspection in inputs), staged.tally]
+        self._commit(table, [folder.name], staged.rows.schema, tallies)
+        return staged
 
     def publish(self, table: Table, rows: DataFrame, *inputs: Inspection) -> DataFrame:
         """``replace``, for callers that only go on with the stored rows."""
@@ -106,21 +107,27 @@ class Warehouse:
 
         Each key may occur once. Doing the same upsert again leaves the same content.
         """
-        record = self._latest(table)
-        if record is None:
-            self.replace(table, rows, *inputs)
-            return
-        inspection = Inspection(rows, table.rules)
-        changes = _stamped(table, inspection.rows).withColumn("_removed", F.lit(False))
-        if removed is not None:
+        with self.upserting(table, rows, *inputs, removed=removed):
+            pass
+
+    @contextmanager
+    def upserting(
+        self, table: Table, rows: DataFrame, *inputs: Inspection, removed: DataFrame | None = None
+    ) -> Iterator[DataFrame]:
+        """An upsert whose rows are written at once, but take effect only if the block succeeds."""
+        record, audit = self._latest(table), Inspection(rows, table.rules)
+        changes = _stamped(table, audit.rows).withColumn("_removed", F.lit(False))
+        if record and removed is not None:
             changes = union_all([changes, removed.withColumn("_removed", F.lit(True))])
-        folder, tally = self._write(table, changes, inspection)
-        folders = record["folders"]
-        if tally.rows_kept or not self.spark.read.parquet(folder.path).isEmpty():
+        with self._staging(table, changes, audit) as (folder, staged):
+            tallies = [*(inspection.tally() for inspection in inputs), staged.tally]
+            written = staged.rows.where("NOT _removed").drop("_removed")
+            yield written
+
+        folders = record["folders"] if record else []
+        if not folders or staged.tally.rows_kept or not staged.rows.isEmpty():
             folders.append(folder.name)
-        else:
-            folder.discard()
-        self._commit(table, folders, StructType.fromJson(record["schema"]), inputs, tally)
+        self._commit(table, folders, written.schema, tallies)
         if len(folders) > MAX_PENDING_UPSERTS:
             self.replace(Table(table.layer, table.name, key=table.key), self.read(table))
 
@@ -198,28 +205,24 @@ class Warehouse:
             return None
         return json.loads(self._files.read_text(f"{self._folder(table)}/published/{records[-1]}"))
 
-    def _write(self, table: Table, rows: DataFrame, audit: Inspection) -> tuple[NewFolder, Tally]:
-        """Write rows to a new folder, which is discarded unless they pass the audit."""
+    @contextmanager
+    def _staging(
+        self, table: Table, rows: DataFrame, audit: Inspection
+    ) -> Iterator[tuple[NewFolder, Publication]]:
+        """Write rows to a new folder, which goes again if the audit or the block fails."""
         folder = NewFolder(self.spark, f"{self._folder(table)}/data")
         try:
-            rows.write.parquet(folder.path)
-            tally = audit.tally()
-            if tally.rows_violating:
-                raise RuleViolation(table.name, tally)
+            staged = Publication(folder.store(rows), audit.tally())
+            if staged.tally.rows_violating:
+                raise RuleViolation(table.name, staged.tally)
+            yield folder, staged
         except Exception:
             folder.discard()
             raise
-        return folder, tally
 
     def _commit(
-        self,
-        table: Table,
-        folders: list[str],
-        schema: StructType,
-        inputs: Sequence[Inspection],
-        written: Tally,
+        self, table: Table, folders: list[str], schema: StructType, tallies: list[Tally]
     ) -> None:
-        tallies = [*(inspection.tally() for inspection in inputs), written]
         record = {
             "run_id": self.run_id,
             "published_at": datetime.now(UTC).isoformat(),
@@ -234,7 +237,7 @@ class Warehouse:
         number = int(records[-1].removesuffix(".json")) + 1 if records else 1
         path = f"{self._folder(table)}/published/{number:010d}.json"
         self._files.create_text(path, json.dumps(record))
-        LOG.info("Wrote %d row(s) to %s", written.rows_kept, self._folder(table))
+        LOG.info("Wrote %d row(s) to %s", tallies[-1].rows_kept, self._folder(table))
 
 
 def _stamped(table: Table, rows: DataFrame) -> DataFrame:

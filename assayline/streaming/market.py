@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.market import tables
 from assayline.market.daily import daily_returns
 from assayline.market.volatility import risk_snapshot
-from assayline.plans.market_incremental import DailyMerge
+from assayline.plans.market_incremental import merging_days
 from assayline.sources.warehouse import Warehouse
 from assayline.streaming.runner import start_stream
 
@@ -20,7 +20,8 @@ def keep_index_daily_current(
     """Merge each batch into the daily table, where a quote replaces only one that it beats."""
 
     def on_batch(batch: DataFrame) -> None:
-        DailyMerge(warehouse, batch, registry).commit()
+        with merging_days(warehouse, batch, registry):
+            pass
 
     return start_stream(lines, warehouse, tables.INDEX_DAILY, on_batch, interval)
 
@@ -30,22 +31,32 @@ def keep_risk_snapshot_current(
 ) -> StreamingQuery:
     """Keep the daily table current, and with it each index's latest return, risk and drawdown.
 
-    A correction can turn any day into a stub and so pull an older one into a rolling span. The
-    snapshot of each index that a batch changed is therefore taken anew from its stored days.
     Run this instead of ``keep_index_daily_current``, not beside it.
     """
+    table = tables.RISK_SNAPSHOT
 
     def on_batch(batch: DataFrame) -> None:
-        merge = DailyMerge(warehouse, batch, registry)
-        if warehouse.exists(tables.RISK_SNAPSHOT):
-            days = merge.merged.join(merge.changed.select("index_name").distinct(), "index_name")
-            snapshots = risk_snapshot(daily_returns(days))
-            warehouse.upsert(tables.RISK_SNAPSHOT, snapshots, removed=_never_traded(days))
-        else:
-            warehouse.publish(tables.RISK_SNAPSHOT, risk_snapshot(daily_returns(merge.merged)))
-        merge.commit()
-
-    return start_stream(lines, warehouse, tables.RISK_SNAPSHOT, on_batch, interval)
+        with merging_days(warehouse, batch, registry) as merge:
+            if warehouse.exists(table):
+                days = merge.days_from(_span_starts(merge.changed, warehouse.read(table)))
+                snapshots = risk_snapshot(daily_returns(days))
+                warehouse.upsert(table, snapshots, removed=_never_traded(days))
+            else:
+                warehouse.publish(table, risk_snapshot(daily_returns(merge.merged)))
+
+    return start_stream(lines, warehouse, table, on_batch, interval)
+
+
+def _span_starts(changed: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each changed index, the day from which its snapshot has to be taken anew.
+
+    New and corrected days can only move the start of its longest span forward. A day that turned
+    into a stub pulls an older one in, and only then is the whole history read.
+    """
+    indices = changed.groupBy("index_name").agg(F.some("is_zero_ohlc").alias("got_stub"))
+    return indices.join(snapshots, "index_name", "left").selectExpr(
+        "index_name", "IF(got_stub, NULL, span_start) AS start"
+    )
 
 
 def _never_traded(days: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From quote lines to daily rows, against hand-worked values."""
 
 from assayline.market import audit
+from assayline.market.daily import index_daily
 from tests.support import by_key, day, index, only_row, quote, values
 
 DAY = ["index_name", "trade_date"]
@@ -26,9 +27,12 @@ def test_volume_breaks_a_tie_only_in_a_layout_that_has_it(market):
     assert daily.orderBy(DAY).select("volume", "pe").collect() == [(9, 1), (None, 2)]
 
 
-def test_a_missing_price_makes_a_stub_but_a_zero_does_not(market):
+def test_a_missing_price_makes_a_stub_but_a_zero_only_on_request(market):
     lines = [quote("A", "2024-01-01", 100, open="-"), quote("A", "2024-01-02", 100, open=0, low=0)]
-    assert values(market(lines).daily, "is_zero_ohlc", DAY) == [True, False]
+    frames = market(lines)
+    assert values(frames.daily, "is_zero_ohlc", DAY) == [True, False]
+    strict = index_daily(frames.index_quotes, frames.registry, zero_is_stub=True)
+    assert values(strict, "is_zero_ohlc", DAY) == [True, True]
 
 
 def test_returns_skip_stubs_and_never_reach_into_another_index(market):

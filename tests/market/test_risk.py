@@ -68,6 +68,7 @@ def test_risk_snapshot_is_the_last_row_of_the_daily_table(market):
     frames = market(closes("A", [900] + [100 + n * 7 % 11 for n in range(252)]))
     snapshot = only_row(volatility.risk_snapshot(frames.returns))
     last = only_row(frames.volatility.orderBy("trade_date", ascending=False).limit(1))
+    assert snapshot.pop("span_start") == day("2024-01-02")
     assert snapshot.pop("trade_date") == last["trade_date"]
     assert snapshot == pytest.approx({name: last[name] for name in snapshot})
 

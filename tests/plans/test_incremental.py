@@ -3,11 +3,20 @@
 import pytest
 
 from assayline.market import tables
-from assayline.plans.market_incremental import DailyMerge, merge_upload
+from assayline.plans.market_incremental import merge_upload
 from assayline.quality.statements import statement
 from assayline.sources.raw import read_raw
 from assayline.sources.warehouse import INGESTION_STAMP
-from tests.support import assert_same_rows, day, index, quote, raw_table, run_sql, values
+from tests.support import (
+    assert_same_rows,
+    day,
+    index,
+    quote,
+    raw_table,
+    run_sql,
+    stopping_before,
+    values,
+)
 
 
 @pytest.fixture
@@ -53,13 +62,11 @@ def test_inserts_updates_and_deletes_are_reported_once(merge, warehouse):
     assert values(monthly, "rolling_return_3m", "trade_month") == [10, 10, 10]
 
 
-def test_a_merge_stopped_between_its_two_tables_is_finished_by_repeating_it(
-    merge, warehouse, monkeypatch
-):
+def test_a_merge_stopped_between_its_two_tables_is_finished_by_repeating_it(merge, warehouse):
     merge(quote("A", "2024-01-02", 100))
-    with monkeypatch.context() as patch:
-        patch.setattr(DailyMerge, "commit", lambda self: None)
+    with stopping_before(tables.INDEX_DAILY):
         merge(quote("A", "2024-01-03", 120))
+    assert values(warehouse.read(tables.INDEX_DAILY), "close", "trade_date") == [100]
     merge(quote("A", "2024-01-03", 120))
     assert values(warehouse.read(tables.INDEX_DAILY), "close", "trade_date") == [100, 120]
     assert values(warehouse.read(tables.MONTHLY_TRENDS), "monthly_return_pct", "trade_month") == [20]

@@ -16,7 +16,7 @@ from assayline.sources.landing import EmptySourceError
 from assayline.sources.manifest import standard_manifest
 from assayline.sources.warehouse import BRONZE, INGESTION_STAMP, SUMMARY_STAMP, Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, by_key, land_tables, raw_table, run_sql
+from tests.support import assert_same_rows, by_key, land_tables, raw_table, run_sql, stopping_before
 
 TABLES = awkward_tables(seed=7)
 SOURCES = standard_manifest("retail")
@@ -73,18 +73,8 @@ def test_the_recorded_rule_counts_are_right(refreshed, awkward_dir, report):
     assert {tuple(row.values()) for row in expected} <= recorded
 
 
-def test_a_refresh_that_was_stopped_can_simply_run_again(
-    spark, refreshed, landing_dir, warehouse, monkeypatch
-):
-    commit = Warehouse._commit
-
-    def stop_before_volatility(self, table, *arguments):
-        if table == market_tables.DAILY_VOLATILITY:
-            raise InterruptedError
-        commit(self, table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "_commit", stop_before_volatility)
+def test_a_refresh_that_was_stopped_can_simply_run_again(spark, refreshed, landing_dir, warehouse):
+    with stopping_before(market_tables.DAILY_VOLATILITY):
         market_refresh.refresh_market(spark, landing_dir, warehouse.root)
     assert warehouse.exists(market_tables.DAILY_RETURNS)
     assert not warehouse.exists(market_tables.DAILY_VOLATILITY)

@@ -115,8 +115,10 @@ def test_a_bad_manifest_is_refused(spark, tmp_path, text):
 def test_an_entry_overrides_the_defaults(spark, tmp_path):
     document = json.loads(standard_manifest_text("retail"))
     document["sources"]["raw_orders"] |= {"delimiter": "|", "path": "/elsewhere/orders"}
+    document["sources"]["raw_orders"]["options"] = {"multiLine": False}
     (tmp_path / "manifest.json").write_text(json.dumps(document))
     manifest = load_manifest(spark, "retail", str(tmp_path / "manifest.json"))
     orders, sellers = manifest["raw_orders"], manifest["raw_sellers"]
     assert (orders.delimiter, orders.location("/landing")) == ("|", "/elsewhere/orders")
+    assert orders.options == sellers.options | {"multiLine": False}
     assert (sellers.delimiter, sellers.location("/landing")) == (",", "/landing/sellers.csv")

@@ -62,7 +62,7 @@ def test_rule_counts_are_kept_for_every_run(warehouse, frame):
     log = by_key(warehouse.rule_log(), "run_id", "rule_name")
     counts = {key: (row["rows_checked"], row["rows_failed"]) for key, row in log.items()}
     assert counts[warehouse.run_id, "positive"] == (3, 1)
-    assert counts[warehouse.run_id, "small"] == (3, 2)
+    assert counts[warehouse.run_id, "small"] == (2, 2)
     assert counts[later_run.run_id, "small"] == (1, 0)
     assert all(row["published_at"] for row in log.values())
 

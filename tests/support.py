@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from assayline.sources.manifest import standard_manifest
 from assayline.sources.raw import raw_schema
+from assayline.sources.warehouse import Table, Warehouse
 
 RAW_TABLES = (*standard_manifest("market"), *standard_manifest("retail"))
 
@@ -164,6 +167,20 @@ def _equal(got: object, want: object) -> bool:
     return got == want
 
 
+@contextmanager
+def stopping_before(victim: Table) -> Iterator[None]:
+    """The job in the block dies when it has written a table's files but not yet published them."""
+    commit = Warehouse._commit
+
+    def commit_or_stop(warehouse, table, *arguments):
+        if table == victim:
+            raise InterruptedError
+        commit(warehouse, table, *arguments)
+
+    with patch.object(Warehouse, "_commit", commit_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after an action on the frame, the plan that really ran."""
     with redirect_stdout(StringIO()) as text:

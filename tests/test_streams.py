@@ -17,16 +17,16 @@ from assayline.sources.warehouse import INGESTION_STAMP, Warehouse
 from assayline.streaming import market, retail
 from tests.awkward_tables import awkward_tables
 from tests.retail.rows import item, payment
-from tests.support import assert_same_rows, by_key, raw_table, run_sql
+from tests.support import assert_same_rows, by_key, day, index, quote, raw_table, run_sql, values
 
 TABLES = awkward_tables(seed=7)
 
 
 class StoppingWarehouse(Warehouse):
-    """Dies right after an upsert, before the stream can record that the batch is done."""
+    """Dies right after its first write, before the stream can record that the batch is done."""
 
-    def upsert(self, *arguments, **options):
-        super().upsert(*arguments, **options)
+    def _commit(self, *arguments):
+        super()._commit(*arguments)
         raise InterruptedError("stopped on purpose")
 
 
@@ -74,13 +74,28 @@ def test_index_daily(spark, run_with_a_stop, warehouse, awkward_dir):
 def test_risk_snapshot(spark, run_with_a_stop, warehouse, awkward_dir):
     registry = read_raw(spark, awkward_dir, "index_registry")
     run_with_a_stop(market.keep_risk_snapshot_current, quotes_then_corrections(), registry)
-    stored = warehouse.read(market_tables.RISK_SNAPSHOT)
+    stored = warehouse.read(market_tables.RISK_SNAPSHOT).drop("span_start")
     last_days = f"""
         SELECT {", ".join(stored.columns)} FROM ({statement("market_daily_volatility")})
         QUALIFY trade_date = max(trade_date) OVER (PARTITION BY index_name)"""
     assert_same_rows(stored, run_sql(last_days, awkward_dir))
 
 
+def test_risk_snapshot_reaches_back_when_a_day_turns_into_a_stub(spark, run_with_a_stop, warehouse):
+    names = ["moved on", "stubbed", "untouched"]
+    days = [day("2023-01-01") + timedelta(offset) for offset in range(254)]
+    history = [
+        quote(name, on, close)
+        for name in names
+        for on, close in zip(days, [400, 200] + [100] * 251, strict=False)
+    ]
+    news = [quote("moved on", days[-1], 100), quote("stubbed", days[50], 101, open="-")]
+    registry = spark.createDataFrame(raw_table("index_registry", map(index, names)))
+    run_with_a_stop(market.keep_risk_snapshot_current, {"index_quotes": [history, news]}, registry)
+    snapshots = warehouse.read(market_tables.RISK_SNAPSHOT)
+    assert values(snapshots, "rolling_52wk_high", "index_name") == [100, 400, 200]
+
+
 def test_category_revenue(spark, run_with_a_stop, warehouse, awkward_dir):
     static = RetailFrames(spark, awkward_dir)
     run_with_a_stop(
