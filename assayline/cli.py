@@ -105,7 +105,8 @@ def _parser() -> argparse.ArgumentParser:
         options = names.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         options.set_defaults(job=job)
         for parameter in _parameters(job):
-            options.add_argument(f"--{parameter.replace('_', '-')}", required=parameter == "data_dir")
+            flag = f"--{parameter.replace('_', '-')}"
+            options.add_argument(flag, required=parameter == "data_dir")
     return parser
 
 

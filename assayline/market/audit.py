@@ -47,11 +47,8 @@ def file_audit(lines: DataFrame, registry: DataFrame) -> DataFrame:
             )
         )
     )
-    files = (
-        landed.join(registry.selectExpr("source_file", "true AS is_registered"), "source_file", "full")
-        .fillna(0)
-        .fillna(False)
-    )
+    registered = registry.selectExpr("source_file", "true AS is_registered")
+    files = landed.join(registered, "source_file", "full").fillna(0).fillna(False)
     return files.selectExpr(
         "source_file",
         "is_registered",
@@ -75,8 +72,8 @@ def rejected_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
     strangers = audit.where("NOT is_registered").selectExpr(
         "source_file", "'unregistered' AS stranger"
     )
-    judged = lookup_join(_with_defect(lines), broadcast_if_small(strangers), "source_file")
-    return judged.selectExpr(*lines.columns, "coalesce(stranger, defect) AS outcome").where(
+    marked = lookup_join(_with_defect(lines), broadcast_if_small(strangers), "source_file")
+    return marked.selectExpr(*lines.columns, "coalesce(stranger, defect) AS outcome").where(
         "outcome IS NOT NULL"
     )
 

@@ -1,6 +1,6 @@
 """Baseline forecasts of tomorrow's return and of next month's volatility.
 
-Both are judged on the latest year of the data. A row is trained on only if its target, and not
+Both are tested on the latest year of the data. A row is trained on only if its target, and not
 just the row itself, is dated before that year.
 """
 

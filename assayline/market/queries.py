@@ -133,7 +133,8 @@ def sector_leaders_laggards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each month's three best and three worst sectors, one labelled row apiece."""
-    rows = rotation.leaders_and_laggards(rotation.sector_months(MarketFrames(spark, data_dir).daily))
+    months = rotation.sector_months(MarketFrames(spark, data_dir).daily)
+    rows = rotation.leaders_and_laggards(months)
     return publish_result(tables.LEADERS_LAGGARDS, rows, output_dir)
 
 

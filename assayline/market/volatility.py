@@ -43,7 +43,9 @@ def with_ranges(returns: DataFrame) -> DataFrame:
     )
 
 
-def with_rolling_volatility(returns: DataFrame, spans: Sequence[int] = VOLATILITY_DAYS) -> DataFrame:
+def with_rolling_volatility(
+    returns: DataFrame, spans: Sequence[int] = VOLATILITY_DAYS
+) -> DataFrame:
     """Add ``rolling_vol_<n>d``: the sample deviation of the last n daily returns."""
     columns = {f"rolling_vol_{days}d": days for days in spans}
     return INDEX_DAYS.with_rolling_stddev(returns, "daily_return_pct", columns)

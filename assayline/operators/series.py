@@ -85,13 +85,11 @@ class Series:
         A span's moments are pooled from those of two or three shorter spans, so 63 rows reuse the
         work done for 21. That is several times cheaper than rescanning, and as stable numerically.
         """
-        pooled = frame
-        for rows in spans.values():
+        pooled, deviations = frame, []
+        for name, rows in spans.items():
             pooled = self._with_moments(pooled, value, rows)
-        deviations = (
-            f"IF(_last_{rows}.n > 1, sqrt(_last_{rows}.squares / (_last_{rows}.n - 1)), NULL) AS {name}"
-            for name, rows in spans.items()
-        )
+            count, squares = f"_last_{rows}.n", f"_last_{rows}.squares"
+            deviations.append(f"IF({count} > 1, sqrt({squares} / ({count} - 1)), NULL) AS {name}")
         return pooled.selectExpr(*frame.columns, *deviations)
 
     def _with_moments(self, frame: DataFrame, value: str, rows: int) -> DataFrame:
@@ -138,9 +136,7 @@ class Series:
         in_block = (
             f"sum({impulse} / pow({decay}, _step)) {self._over('_block')} * pow({decay}, _step)"
         )
-        block_ends = (
-            f"collect_list(IF(_step = {SMOOTHING_BLOCK}, _in_block, NULL)) {self._over()}"
-        )
+        block_ends = f"collect_list(IF(_step = {SMOOTHING_BLOCK}, _in_block, NULL)) {self._over()}"
         carried = (
             "aggregate(slice(_block_ends, 1, _block), 0D,"
             f" (sum, next) -> sum * pow({decay}, {SMOOTHING_BLOCK}) + next)"

@@ -41,7 +41,9 @@ class DailyMerge:
 
 
 @contextmanager
-def merging_days(warehouse: Warehouse, lines: DataFrame, registry: DataFrame) -> Iterator[DailyMerge]:
+def merging_days(
+    warehouse: Warehouse, lines: DataFrame, registry: DataFrame
+) -> Iterator[DailyMerge]:
     """Merge raw quote lines into the daily table, as the last act of a ``with`` block.
 
     The block updates whatever derives from that table. If the job stops before the end, the same
@@ -81,7 +83,8 @@ def merge_upload(warehouse: Warehouse, lines: DataFrame, registry: DataFrame) ->
             before, after = _affected_months(warehouse.read(table), merge)
             warehouse.upsert(table, after, removed=before.join(after, MONTH_KEY, "left_anti"))
         else:
-            after = warehouse.publish(table, trends.monthly_trends(daily.daily_returns(merge.merged)))
+            months = trends.monthly_trends(daily.daily_returns(merge.merged))
+            after = warehouse.publish(table, months)
             before = after.where("false")
     return month_changes(before, after)
 

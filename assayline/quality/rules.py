@@ -1,7 +1,7 @@
 """Row-level rules: a name, a SQL condition, and what to do with rows that break it.
 
 A row passes only if the condition is true. A condition that may see nulls and tolerates them has
-to say so itself. Drop rules judge every row; warn and fail rules judge the rows that are kept.
+to say so itself. Drop rules check every row; warn and fail rules check the rows that are kept.
 """
 
 from __future__ import annotations
@@ -140,8 +140,8 @@ def _counters(rules: Sequence[Rule]) -> list[Column]:
     kept = _all_hold(rules, Action.DROP)
 
     def failures(condition: str, action: Action) -> str:
-        judged = "true" if action is Action.DROP else kept
-        return f"count_if({judged} AND ({condition}) IS NOT TRUE)"
+        checked = "true" if action is Action.DROP else kept
+        return f"count_if({checked} AND ({condition}) IS NOT TRUE)"
 
     return named(
         rows_read="count(*)",

@@ -42,13 +42,13 @@ def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehou
 
     The coefficients, the track records and the area under the ROC curve are published.
     """
-    spark = warehouse.spark
+    spark, publish = warehouse.spark, warehouse.publish
     orders = materialize(_checkouts(deliveries))
     parcels = materialize(_parcels(rollup, orders))
     sellers, states, usual_rate = run_together(
         spark,
-        lambda: warehouse.publish(tables.LATE_RISK_SELLERS, _track_records(parcels, "seller_id")),
-        lambda: warehouse.publish(tables.LATE_RISK_STATES, _track_records(orders, "customer_state")),
+        lambda: publish(tables.LATE_RISK_SELLERS, _track_records(parcels, "seller_id")),
+        lambda: publish(tables.LATE_RISK_STATES, _track_records(orders, "customer_state")),
         lambda: orders.selectExpr("(sum(label) + 1) / (count(label) + 2)").first()[0],
     )
 
@@ -62,8 +62,8 @@ def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehou
     )
     run_together(
         spark,
-        lambda: warehouse.publish(tables.LATE_RISK_MODEL, model_frame(spark, model)),
-        lambda: warehouse.publish(tables.LATE_RISK_QUALITY, _quality(scores)),
+        lambda: publish(tables.LATE_RISK_MODEL, model_frame(spark, model)),
+        lambda: publish(tables.LATE_RISK_QUALITY, _quality(scores)),
     )
     return scores
 
@@ -94,7 +94,8 @@ def _parcels(rollup: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _track_records(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(*named(orders_seen="count(label)", orders_late="count_if(label = 1)"))
+    counts = named(orders_seen="count(label)", orders_late="count_if(label = 1)")
+    return rows.groupBy(key).agg(*counts)
 
 
 def _log_odds(usual_rate: float) -> str:
@@ -129,7 +130,9 @@ def _quality(scores: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve; null unless the test period has both outcomes."""
     labelled = scores.where("is_late IS NOT NULL")
     late, punctual = labelled.selectExpr("count_if(is_late = 1)", "count_if(is_late = 0)").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="is_late")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="late_probability", labelCol="is_late"
+    )
     area = evaluator.evaluate(labelled) if late and punctual else None
     LOG.info("Late-delivery risk: ROC area %s on %d late, %d punctual orders", area, late, punctual)
     schema = "late_orders BIGINT, punctual_orders BIGINT, area_under_roc DOUBLE"

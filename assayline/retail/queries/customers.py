@@ -98,7 +98,7 @@ def customer_order_history(
 ) -> DataFrame:
     """All orders of one person; by default of the one with the most checkout identities."""
     retail = RetailFrames(spark, data_dir)
-    who = customer_reports.most_frequent_buyer(retail.customers) if person is None else F.lit(person)
+    who = F.lit(person) if person else customer_reports.most_frequent_buyer(retail.customers)
     return customer_reports.order_history(
         who, retail.customers, retail.orders, retail.items, retail.bronze("raw_order_payments")
     )

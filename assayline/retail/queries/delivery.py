@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayline.operators.lineage import materialize
 from assayline.retail import delivery, delivery_marts, geography, late_risk, tables
 from assayline.retail.frames import RetailFrames
 from assayline.sources.warehouse import Warehouse, publish_result
@@ -119,8 +120,10 @@ def review_scores_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How likely each order of the last 90 days was to be late, as judged at checkout."""
+    """How likely each order of the last 90 days was to be late, as seen from checkout."""
     retail = RetailFrames(spark, data_dir)
+    # Customers and sellers are located in separate steps, which should share one lookup.
+    retail.zips = materialize(retail.zips)
     return late_risk.train_and_score(
         retail.delivery_fact, retail.rollup, Warehouse(spark, output_dir)
     )

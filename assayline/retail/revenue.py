@@ -7,7 +7,6 @@ thus never multiply each other, and an order of any size is a single row in ever
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from assayline.functions.columns import named, one_of
 from assayline.functions.dates import utc_date

@@ -91,8 +91,8 @@ def sampled_revenue(
 ) -> DataFrame:
     """Monthly revenue scaled up from random samples of orders, one sample per percentage."""
     draws = [
-        F.struct(*named(sample_pct=F.lit(percent), drawn=in_sample("order_id", percent / 100, seed)))
-        for percent in percents
+        F.struct(*named(sample_pct=F.lit(pct), drawn=in_sample("order_id", pct / 100, seed)))
+        for pct in percents
     ]
     drawn_revenue = money_sum("IF(drawn, revenue_total, 0)")
     return (

@@ -36,6 +36,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among a glob's matches; the others stay in the JVM."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -43,7 +48,7 @@ class Files:
     def create_text(self, path: str, text: str) -> None:
         """Create a new file in one step: readers see all of it or nothing."""
         target = self._path(path)
-        draft = self._path(f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}")
+        draft = self._path(f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._system.exists(target) or not self._system.rename(draft, target):

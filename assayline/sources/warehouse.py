@@ -85,10 +85,10 @@ class Warehouse:
 
         ``inputs`` are inspections that the rows were built from; their counts are recorded too.
         """
-        audit = Inspection(rows, table.rules)
+        record, audit = self._latest(table), Inspection(rows, table.rules)
         with self._staging(table, _stamped(table, audit.rows), audit) as (folder, staged):
             tallies = [*(inspection.tally() for inspection in inputs), staged.tally]
-        self._commit(table, [folder.name], staged.rows.schema, tallies)
+        self._commit(table, record, [folder.name], staged.rows.schema, tallies)
         return staged
 
     def publish(self, table: Table, rows: DataFrame, *inputs: Inspection) -> DataFrame:
@@ -127,13 +127,13 @@ class Warehouse:
         folders = record["folders"] if record else []
         if not folders or staged.tally.rows_kept or not staged.rows.isEmpty():
             folders.append(folder.name)
-        self._commit(table, folders, written.schema, tallies)
+        self._commit(table, record, folders, written.schema, tallies)
         if len(folders) > MAX_PENDING_UPSERTS:
             self.replace(Table(table.layer, table.name, key=table.key), self.read(table))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been published."""
-        return bool(self._records(table))
+        return self._latest(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The frame keeps that content even if the table changes later."""
@@ -173,7 +173,8 @@ class Warehouse:
         """``layer``, ``table_name`` and ``row_count`` of each table, counted from storage."""
         names = [(number, table.layer, table.name) for number, table in enumerate(tables)]
         rows = union_all(
-            self.read(table).selectExpr(f"{number} AS number") for number, table in enumerate(tables)
+            self.read(table).selectExpr(f"{number} AS number")
+            for number, table in enumerate(tables)
         )
         return (
             small_frame(self.spark, names, "number INT, layer STRING, table_name STRING")
@@ -196,14 +197,9 @@ class Warehouse:
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _records(self, table: Table) -> list[str]:
-        return self._files.names_in(f"{self._folder(table)}/published")
-
     def _latest(self, table: Table) -> dict | None:
-        records = self._records(table)
-        if not records:
-            return None
-        return json.loads(self._files.read_text(f"{self._folder(table)}/published/{records[-1]}"))
+        path = self._files.last_match(f"{self._folder(table)}/published/*.json")
+        return json.loads(self._files.read_text(path)) if path else None
 
     @contextmanager
     def _staging(
@@ -221,9 +217,17 @@ class Warehouse:
             raise
 
     def _commit(
-        self, table: Table, folders: list[str], schema: StructType, tallies: list[Tally]
+        self,
+        table: Table,
+        previous: dict | None,
+        folders: list[str],
+        schema: StructType,
+        tallies: list[Tally],
     ) -> None:
+        """Create the record after ``previous``; it fails if another writer got there first."""
+        number = previous["number"] + 1 if previous else 1
         record = {
+            "number": number,
             "run_id": self.run_id,
             "published_at": datetime.now(UTC).isoformat(),
             "layer": table.layer,
@@ -233,8 +237,6 @@ class Warehouse:
             "schema": schema.jsonValue(),
             "rules": [entry for tally in tallies for entry in _report(table, tally)],
         }
-        records = self._records(table)
-        number = int(records[-1].removesuffix(".json")) + 1 if records else 1
         path = f"{self._folder(table)}/published/{number:010d}.json"
         self._files.create_text(path, json.dumps(record))
         LOG.info("Wrote %d row(s) to %s", tallies[-1].rows_kept, self._folder(table))

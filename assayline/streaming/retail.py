@@ -1,7 +1,8 @@
 """Streams of order lines, payments and orders, aggregated in Spark's state store.
 
 Exports deliver rows months late and all of them must count, so there is no watermark. Each stream
-applies the same builders and rules as the batch job and ends in the same figures.
+applies the same builders and rules as the batch job and ends in the same figures. Spark does not
+split hot keys in a stateful query, so the size of a micro-batch is what bounds a join's tasks.
 """
 
 from __future__ import annotations

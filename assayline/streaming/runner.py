@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -41,4 +42,4 @@ def keep_totals_current(
     The rows are running totals from Spark's state rather than increments, so a repeated batch
     writes the same values again and counts nothing twice.
     """
-    return start_stream(totals, warehouse, table, lambda rows: warehouse.upsert(table, rows), interval)
+    return start_stream(totals, warehouse, table, partial(warehouse.upsert, table), interval)

@@ -13,6 +13,7 @@ from tests.support import day, index, instant, quote
 
 BAD_NUMBERS = [None, "", "-", "NaN", "Infinity", "1e999", "1,204.55", "0x1p3", "7d", "\t5", "5\n"]
 ODD_NUMBERS = [" 101.5  ", "+1.02e2", "99.", ".5E2", "0", "-3"]
+TIE_BREAKING_CELLS = ["volume", "turnover", "pe", "pb"]
 BAD_DATES = [None, "", " ", "-", "Date", "2023-02-30", "2023-1-5", " 2023-03-01", "01/03/2023"]
 TEXTS = [None, "", "  ", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "é😀", "#1"]
 STATES = ["AA", "AA", "AA", " aa  ", "BB", "bb", "C", "DDD", "", None]
@@ -52,8 +53,8 @@ def market_tables(random: Random) -> dict[str, list[dict]]:
 
     twins = walk()
     series = {name: walk() for name in ("CORE 50", "WIDE", "SMALL", "ODD KIND", "SPARSE", "ENDED")}
-    series |= {"A+B 100% & C, LTD": walk(), "twin one": twins, "Twin two": twins, "STRANGER": walk()}
-    series["FLAT"] = [50.0] * len(days)
+    series |= {"A+B 100% & C, LTD": walk(), "twin one": twins, "Twin two": twins}
+    series |= {"STRANGER": walk(), "FLAT": [50.0] * len(days)}
 
     lines = []
     for name, closes in series.items():
@@ -68,7 +69,7 @@ def market_tables(random: Random) -> dict[str, list[dict]]:
                 continue
             steady = name in ("twin one", "Twin two", "FLAT")
             for _ in range(pick([1, 1, 2, 4])):
-                cells = {cell: pick([None, "-", 1, 2]) for cell in ("volume", "turnover", "pe", "pb")}
+                cells = {cell: pick([None, "-", 1, 2]) for cell in TIE_BREAKING_CELLS}
                 if not steady:
                     cells |= {"high": close + pick([-1, 0, 2]), "low": close - pick([0, 0, 1])}
                     if random.random() < 0.12:
@@ -109,7 +110,8 @@ def retail_tables(random: Random) -> dict[str, list[dict]]:
     people = [*ids("u", 70), *["reseller"] * 14]
     categories = [*(f"kind{number}" for number in range(14)), " kind1 ", "KIND1", "unknown", None]
     zips = [100, 100, 100, 200, 200, 300, 999, 0, -1, None]
-    zip_texts = ["100", "00100", " 100  ", "+200", "300", "1.0", "n/a", "4471-200", "3000000000", None]
+    zip_texts = ["100", "00100", " 100  ", "+200", "300"]
+    zip_texts += ["1.0", "n/a", "4471-200", "3000000000", None]
     bought = [
         instant(text)
         for text in (
@@ -131,7 +133,8 @@ def retail_tables(random: Random) -> dict[str, list[dict]]:
         gap = pick([*days, *days, None])
         return None if gap is None else start + timedelta(gap, hours=pick([0, 0, 23]))
 
-    statuses = ["delivered"] * 12 + ["DELIVERED", " delivered ", " Canceled", "unavailable", "x", None]
+    statuses = ["delivered"] * 12
+    statuses += ["DELIVERED", " delivered ", " Canceled", "unavailable", "x", None]
     orders = []
     for order_id in order_ids:
         start = pick(bought)

@@ -12,6 +12,9 @@ from assayline.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import sample_dir, write_raw_tables
 
+# Tiny inputs never pay back the work of the JVM's optimising compiler.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # Tiny inputs never pay back the optimising compiler's work.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             # Far from UTC, to expose any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -30,7 +30,8 @@ def test_decimal_number(read):
 
 def test_whole_number(read):
     readable = {"7": 7, " 00100 ": 100, "-3": -3, "+3": 3, "2147483647": 2**31 - 1}
-    expected = readable | dict.fromkeys([None, "", "1a", "1.0", "4471-200", "2147483648", "\t1", "٣"])
+    corrupt = [None, "", "1a", "1.0", "4471-200", "2147483648", "\t1", "٣"]
+    expected = readable | dict.fromkeys(corrupt)
     assert read(parsing.whole_number, expected) == expected
 
 
@@ -82,8 +83,8 @@ def test_money_adds_up_to_the_cent(frame):
 def test_a_difference_of_exactly_five_percent_does_not_reconcile(frame):
     cases = [(1, -1.0, 20.2), (2, 1.01, 20.2), (3, 0.04, 0.0), (4, 0.05, 0.0)]
     rows = frame(cases, "n INT, gap DOUBLE, revenue DOUBLE")
-    judged = rows.select("n", *named(fine=money.reconciles("gap", "revenue")))
-    assert values(judged, "fine", "n") == [True, False, True, False]
+    checked = rows.select("n", *named(fine=money.reconciles("gap", "revenue")))
+    assert values(checked, "fine", "n") == [True, False, True, False]
 
 
 def test_aggregates_on_ties_and_nulls(frame):

@@ -8,7 +8,7 @@ from tests.support import index, write_raw_tables
 
 @pytest.fixture
 def market(spark, tmp_path):
-    """``market(quotes)``; unless a registry is given, the benchmark is broad and the rest sectors."""
+    """``market(quotes)``; without a registry, the benchmark is broad and the rest are sectors."""
 
     def build(quotes, registry=None, vix=()):
         names = {line["source_file"].removesuffix(".csv") for line in quotes}

@@ -56,7 +56,7 @@ def test_every_line_is_accounted_for_and_rejects_keep_their_text(market):
     ]
     frames = market(lines, [index("A"), index("SILENT")])
     files = audit.file_audit(frames.index_lines, frames.registry)
-    assert {name: tuple(row.values())[1:] for name, row in by_key(files, "source_file").items()} == {
+    assert {row.source_file: row[1:] for row in files.collect()} == {
         "A.csv": (True, 4, 0, 1, 1, 1, 1, day("2024-01-01"), day("2024-01-01")),
         "STRAY.csv": (False, 1, 1, 0, 0, 0, 0, None, None),
         "SILENT.csv": (True, 0, 0, 0, 0, 0, 0, None, None),

@@ -83,8 +83,10 @@ def test_feature_spans_are_parameters(market):
 
 def test_equal_returns_have_no_shape_and_no_sharpe_ratio(market):
     year = only_row(distributions.return_distribution(market(closes("A", [1, 2, 4, 8])).returns))
-    assert (year["n_trading_days"], year["stddev_daily_return"], year["percentile_5th"]) == (3, 0, 100)
-    assert {year["skewness_daily_return"], year["kurtosis_daily_return"], year["sharpe_proxy"]} == {None}
+    assert (year["stddev_daily_return"], year["percentile_5th"]) == (0, 100)
+    assert year["n_trading_days"] == 3
+    for figure in ("skewness_daily_return", "kurtosis_daily_return", "sharpe_proxy"):
+        assert year[figure] is None
 
 
 def test_beta_of_a_doubled_and_of_a_flat_index(market):

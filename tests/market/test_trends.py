@@ -47,7 +47,7 @@ def test_strength_and_rank_include_broad_indices_but_the_lists_do_not(market):
     assert values(ranked, "sector_rank_in_month", MONTH) == [1, 1, 1, 2, 3]
 
     listed = rotation.leaders_and_laggards(ranked.where("trade_month = 1"), count=2)
-    assert {label: row["index_name"] for label, row in by_key(listed, "position_label").items()} == {
+    assert dict(listed.select("position_label", "index_name").collect()) == {
         "leader_1": "A",
         "leader_2": "B",
         "laggard_1": "D",

@@ -29,7 +29,8 @@ def noisy(count, null_share=0.0):
 
 
 def spans(xs, rows):
-    return [[x for x in xs[max(0, end - rows) : end] if x is not None] for end in range(1, len(xs) + 1)]
+    windows = (xs[max(0, end - rows) : end] for end in range(1, len(xs) + 1))
+    return [[x for x in window if x is not None] for window in windows]
 
 
 def assert_close(got, expected, tolerance):

@@ -43,7 +43,8 @@ def test_uploads_out_of_order_end_in_the_full_build(spark, awkward_dir, warehous
 
 
 def test_inserts_updates_and_deletes_are_reported_once(merge, warehouse):
-    merge(quote("A", "2024-01-02", 100), quote("A", "2024-02-01", 100), quote("A", "2024-03-01", 55))
+    closes = {"2024-01-02": 100, "2024-02-01": 100, "2024-03-01": 55}
+    merge(*(quote("A", on, close) for on, close in closes.items()))
     upload = [
         quote("A", "2024-01-20", 110),
         quote("A", "2024-02-01", 101, open="-"),
@@ -69,4 +70,5 @@ def test_a_merge_stopped_between_its_two_tables_is_finished_by_repeating_it(merg
     assert values(warehouse.read(tables.INDEX_DAILY), "close", "trade_date") == [100]
     merge(quote("A", "2024-01-03", 120))
     assert values(warehouse.read(tables.INDEX_DAILY), "close", "trade_date") == [100, 120]
-    assert values(warehouse.read(tables.MONTHLY_TRENDS), "monthly_return_pct", "trade_month") == [20]
+    monthly = warehouse.read(tables.MONTHLY_TRENDS)
+    assert values(monthly, "monthly_return_pct", "trade_month") == [20]

@@ -48,7 +48,7 @@ def test_published_table_holds_the_stated_rows(refreshed, awkward_dir, table):
     warehouse, (market_counts, retail_counts) = refreshed
     stored, expected = warehouse.read(table), run_sql(statement(table.name), awkward_dir)
     assert_same_rows(stored.drop(INGESTION_STAMP, SUMMARY_STAMP), expected)
-    assert (market_counts | retail_counts)[table.layer, table.name]["row_count"] == expected.num_rows
+    assert (market_counts | retail_counts)[table.layer, table.name]["row_count"] == len(expected)
     assert (SUMMARY_STAMP in stored.columns) == table.name.endswith("_summary")
 
 
@@ -90,7 +90,7 @@ def test_an_empty_source_stops_the_refresh_before_anything_is_written(spark, tmp
     assert warehouse.tables() == []
 
 
-def test_a_broken_fail_rule_stops_the_tables_built_on_it(spark, awkward_dir, warehouse, monkeypatch):
+def test_a_broken_fail_rule_stops_dependent_tables(spark, awkward_dir, warehouse, monkeypatch):
     strict = replace(retail_tables.RECENT_ORDERS, rules=(fail("priced", "total_price > 0"),))
     monkeypatch.setattr(retail_tables, "RECENT_ORDERS", strict)
     bronze = {name: RetailFrames(spark, awkward_dir).bronze(name) for name in SOURCES}
@@ -111,10 +111,11 @@ def test_the_ingest_summary_accounts_for_every_row(spark, landing_dir, awkward_d
 
 def test_text_landing_drops_nothing_and_profiles_every_column(spark, landing_dir, warehouse):
     profile = land_retail_text(spark, landing_dir, warehouse.root).collect()
+    columns = {name: raw_table(name, TABLES[name]).to_pydict() for name in SOURCES}
     expected = [
         (name, column, position, len(cells), sum(cell not in (None, "") for cell in cells), 1)
         for name in SOURCES
-        for position, (column, cells) in enumerate(raw_table(name, TABLES[name]).to_pydict().items(), 1)
+        for position, (column, cells) in enumerate(columns[name].items(), 1)
     ]
     assert sorted(profile) == sorted(expected)
 

@@ -9,5 +9,6 @@ def test_every_variant_is_timed(spark, awkward_dir):
     variants = ["sample_10_pct", "sample_50_pct", "full", "cached"]
     tenth, half, full, cached = (timings[name, "revenue_monthly"]["rows_in"] for name in variants)
     assert 0 < tenth < half < full == cached
-    assert {name for name, _ in timings} == {*variants, "catalog_shuffled", "catalog_broadcast_if_small"}
+    joins = ["catalog_shuffled", "catalog_broadcast_if_small"]
+    assert {name for name, _ in timings} == {*variants, *joins}
     assert all(row["seconds"] > 0 for row in timings.values())

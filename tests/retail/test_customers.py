@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from assayline.retail import customer_reports, customers
 from assayline.retail.customers import PERSON
 from tests.retail.rows import customer, item, order, payment
-from tests.support import by_key, only_row, values
+from tests.support import only_row, values
 
 
 def test_the_twelve_months_open_at_midnight_even_from_a_leap_day(retail):
@@ -18,7 +18,8 @@ def test_the_twelve_months_open_at_midnight_even_from_a_leap_day(retail):
         order("padded", "2025-01-01", " delivered "),
         order("undated", None),
     ]
-    assert values(retail(orders=orders).recent_orders, "order_id", "order_id") == ["anchor", "first"]
+    recent = retail(orders=orders).recent_orders
+    assert values(recent, "order_id", "order_id") == ["anchor", "first"]
 
 
 def test_value_tiers_begin_exactly_at_their_percentile(frame):
@@ -38,7 +39,8 @@ def test_every_pair_of_tiers_has_a_persona(frame):
     tiers = frame(
         [(str(n), None, 0.0, 0.0, value, 1, volume) for n, (value, volume) in enumerate(pairs)],
         f"{PERSON} STRING, total_price_unique_cust DOUBLE, spend_percentile DOUBLE,"
-        " spend_percentile_100 DOUBLE, value_segment STRING, order_volume INT, volume_segment STRING",
+        " spend_percentile_100 DOUBLE, value_segment STRING,"
+        " order_volume INT, volume_segment STRING",
     )
     casual, core = "Casual Buyer", "Core Customer"
     personas = values(customers.personas(tiers), "customer_persona", PERSON)
@@ -66,8 +68,9 @@ def test_a_history_follows_the_named_person_across_identities(retail):
         order_items=[item("1", 5.0, 1.0), item("1", 5.0, 1.0), item("3", 9.0)],
         order_payments=[payment("1", "boleto", amount) for amount in (12.0, -2.0, None)],
     )
+    payments = frames.raw("raw_order_payments")
     history = customer_reports.order_history(
-        F.lit("kim"), frames.customers, frames.orders, frames.items, frames.raw("raw_order_payments")
+        F.lit("kim"), frames.customers, frames.orders, frames.items, payments
     )
     figures = history.orderBy("order_id").select("n_items", "total_price", "n_payments", "net_paid")
     assert figures.collect() == [(2, 12, 3, 10), (0, None, 0, None)]

@@ -40,7 +40,8 @@ def test_every_status_bucket(retail):
     fact = by_key(deliveries, "order_id")
     assert fact.pop("no status")["delivery_status_bucket"] is None
     assert [row["delivery_status_bucket"] for row in fact.values()] == list(fact)
-    assert [fact[key]["is_late"] for key in ("on_time", "late_1_3_days", "not_delivered")] == [0, 1, None]
+    lateness = [fact[key]["is_late"] for key in ("on_time", "late_1_3_days", "not_delivered")]
+    assert lateness == [0, 1, None]
 
     summary = only_row(delivery_marts.delivery_summary(deliveries))
     assert tuple(summary.values()) == (5, 3.4, 3, 13.4, None, 10, 0.6, 0.4, 0.2, 0.2)
@@ -69,11 +70,11 @@ def test_states_with_equal_delay_share_a_rank(retail):
 
 
 def test_the_last_valid_review_counts_and_the_harshest_on_a_tie(retail):
-    answers = [(1, None), (5, "2024-02-01"), (4, "2024-02-02"), (3, "2024-02-02"), (10, "2024-02-03")]
+    answers = {1: None, 5: "2024-02-01", 4: "2024-02-02", 3: "2024-02-02", 10: "2024-02-03"}
     reviews = [
         {"review_id": "r", "order_id": "o", "review_score": score}
         | {"review_answer_timestamp": answered and instant(answered)}
-        for score, answered in answers
+        for score, answered in answers.items()
     ]
     frames = retail(orders=[order("o"), order("silent")], order_reviews=reviews)
     scores = delivery_marts.review_scores(frames.delivery_outcomes, frames.raw("raw_order_reviews"))

@@ -35,11 +35,16 @@ def test_ghosts_stay_out_and_lines_and_payments_do_not_multiply(retail):
     frames = retail(
         orders=[order("sold"), order("unpaid", status=" CANCELED "), order("empty")],
         order_items=[item("sold", 10.0, 0.1), item("sold", 10.0, 0.2), item("unpaid", 5.0)],
-        order_payments=[payment(key, "boleto", 10.15) for key in ("sold", "sold", "empty", "ghost")],
+        order_payments=[payment(key, None, 10.15) for key in ("sold", "sold", "empty", "ghost")],
         customers=[customer("sold")],
     )
     fact = by_key(frames.fact, "order_id")
-    figures = ("revenue_total", "n_payments", "payment_reconciliation_delta", "is_revenue_recognised")
+    figures = (
+        "revenue_total",
+        "n_payments",
+        "payment_reconciliation_delta",
+        "is_revenue_recognised",
+    )
     assert {key: [row[name] for name in figures] for key, row in fact.items()} == {
         "sold": [20.3, 2, 0, 1],
         "unpaid": [5, None, 5, 0],

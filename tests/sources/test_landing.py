@@ -88,7 +88,7 @@ def test_a_file_may_land_in_parts_and_more_than_once(read_indices):
 
 
 def test_registered_files_without_data_rows_are_refused(read_indices):
-    files = {"A.csv": SHORT_HEADER, "B.csv": "", "C.csv": SHORT_HEADER + "-,-\n", "UNLISTED.csv": ""}
+    files = {"A.csv": SHORT_HEADER, "B.csv": "", "C.csv": SHORT_HEADER + "-,-\n", "STRAY.csv": ""}
     with pytest.raises(EmptySourceError, match=r"in A\.csv, B\.csv$"):
         read_indices(files, index("A"), index("B"), index("C"))
 

@@ -82,6 +82,12 @@ def test_upserts_insert_update_and_remove_by_key_and_can_be_repeated(warehouse,
     assert content(warehouse)["c"] == 8
 
 
+def test_an_upsert_that_was_overtaken_fails_instead_of_undoing_the_other(warehouse, frame):
+    with pytest.raises(FileExistsError), warehouse.upserting(THINGS, frame([("a", 1)], SCHEMA)):
+        warehouse.upsert(THINGS, frame([("b", 2)], SCHEMA))
+    assert content(warehouse) == {"b": 2}
+
+
 def test_many_upserts_are_folded_into_one_folder(warehouse, frame, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
     for x in (1, 2, 3):
@@ -98,6 +104,14 @@ def test_published_tables_can_be_queried_in_sql(spark, warehouse, frame):
     assert spark.sql("SELECT x FROM silver_things").collect() == [(2,)]
 
 
+def test_the_last_of_many_files_is_found(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    assert files.last_match(f"{tmp_path}/absent/*.json") is None
+    for number in range(200):
+        (tmp_path / f"{number * 37 % 200:04}.json").touch()
+    assert files.last_match(f"{tmp_path}/*.json").endswith("/0199.json")
+
+
 def test_creating_a_file_never_replaces_one(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), str(tmp_path / "note.txt")
     files.create_text(path, "première")

@@ -79,7 +79,8 @@ def land_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
         if name != "index_quotes":
             columns = raw_table(name, []).column_names
-            write_csv(folder / sources[name].path, columns, ([*map(row.get, columns)] for row in rows))
+            lines = ([*map(row.get, columns)] for row in rows)
+            write_csv(folder / sources[name].path, columns, lines)
 
     with_volume, without_volume = sources["index_quotes"].layouts
     has_volume = {row["source_file"]: row["has_volume"] for row in tables.get("index_registry", [])}
@@ -101,10 +102,12 @@ def index(name: str, category: str = "sector", has_volume: bool = True) -> dict:
     }
 
 
-def quote(name: str, on: object, close: object, landed: str = "2024-01-01", **cells: object) -> dict:
+def quote(
+    name: str, on: object, close: object, landed: str = "2024-01-01", **cells: object
+) -> dict:
     """A quote line whose open, high and low equal its close unless they are given."""
     numbers = {"open": close, "high": close, "low": close, "close": close, "date": on} | cells
-    texts = {f"{cell}_text": value if value is None else str(value) for cell, value in numbers.items()}
+    texts = {f"{cell}_text": None if x is None else str(x) for cell, x in numbers.items()}
     return {"source_file": f"{name}.csv", "landed_at": instant(landed), **texts}
 
 
@@ -137,7 +140,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding error."""
-    got, want = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    got, want = (x.toArrow() if isinstance(x, DataFrame) else x for x in (actual, expected))
     assert _columns(got) == _columns(want), f"{_columns(got)} != {_columns(want)}"
     assert got.num_rows == want.num_rows, f"{got.num_rows} rows instead of {want.num_rows}"
     for got_row, want_row in zip(_sorted_rows(got), _sorted_rows(want), strict=True):

@@ -28,7 +28,8 @@ def test_a_published_report_can_be_queried_and_its_rules_looked_up(run, tmp_path
 
 
 def test_a_report_takes_its_own_parameters(run, awkward_dir):
-    _, out = run("report", "customer_order_history", "--data-dir", awkward_dir, "--person", "nobody")
+    options = ["--data-dir", awkward_dir, "--person", "nobody"]
+    _, out = run("report", "customer_order_history", *options)
     assert "net_paid" in out and "reseller" not in out
 
 
@@ -36,7 +37,8 @@ def test_merge_upload(run, tmp_path):
     data_dir = write_raw_tables(
         tmp_path / "raw", index_quotes=[quote("A", "2024-01-02", 1)], index_registry=[index("A")]
     )
-    assert "insert" in run("merge-upload", "--data-dir", data_dir, "--output-dir", tmp_path / "out")[1]
+    _, out = run("merge-upload", "--data-dir", data_dir, "--output-dir", tmp_path / "out")
+    assert "insert" in out
 
 
 def test_a_stream_catches_up_and_stops(run, tmp_path):

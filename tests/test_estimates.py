@@ -110,7 +110,8 @@ def test_sampled_revenue(spark, data_dir):
     months = defaultdict(list)
     for row in dated_revenue(data_dir):
         months[row["order_purchase_month"]].append(row["revenue_total"])
-    estimates = by_key(revenue_sample_estimate(spark, data_dir), "sample_pct", "order_purchase_month")
+    sampled = revenue_sample_estimate(spark, data_dir)
+    estimates = by_key(sampled, "sample_pct", "order_purchase_month")
 
     assert estimates.keys() == {(percent, month) for percent in (50, 10) for month in months}
     for (percent, month), row in estimates.items():
@@ -118,7 +119,8 @@ def test_sampled_revenue(spark, data_dir):
         count_error = math.sqrt(len(totals) * share * (1 - share))
         revenue_error = math.sqrt(sum(total**2 for total in totals) * (1 - share) / share)
         assert abs(row["sampled_orders"] - len(totals) * share) <= 5 * count_error + 5
-        assert abs(row["estimated_revenue"] - sum(totals)) <= 5 * (revenue_error + max(totals) / share)
+        miss = abs(row["estimated_revenue"] - sum(totals))
+        assert miss <= 5 * (revenue_error + max(totals) / share)
 
 
 def test_sampled_revenue_is_reproducible(spark, awkward_dir):

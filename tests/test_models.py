@@ -47,7 +47,8 @@ def test_next_day_forecast_is_the_ridge_solution(spark, data_dir, warehouse):
     predictors = days[list(RETURN_PREDICTORS)]
     usable = predictors.notna().all(axis=1) & (days[list(RECENT_RETURNS)].abs() <= 30).all(axis=1)
     test_year = days.trade_year.max()
-    training = usable & (following.daily_return_pct.abs() <= 30) & (following.trade_year < test_year)
+    has_target = following.daily_return_pct.abs() <= 30
+    training = usable & has_target & (following.trade_year < test_year)
     test = usable & (days.trade_year == test_year)
 
     # Ridge as plain least squares, with one extra equation per slope that pulls it to zero.
@@ -163,7 +164,9 @@ def test_late_delivery_risk_ignores_test_period_outcomes(spark, awkward_dir, tmp
     assert values(blind, "late_probability", "order_id") == pytest.approx(informed, abs=1e-6)
 
 
-@pytest.mark.parametrize(("received", "expected"), [(None, 0), ("2023-01-02", 0), ("2023-02-01", 1)])
+@pytest.mark.parametrize(
+    ("received", "expected"), [(None, 0), ("2023-01-02", 0), ("2023-02-01", 1)]
+)
 def test_late_delivery_risk_with_one_kind_of_outcome_or_none(spark, tmp_path, received, expected):
     orders = [
         {"order_id": "new", "order_purchase_timestamp": instant("2024-01-01")},

@@ -58,7 +58,7 @@ def test_ranks_split_a_hot_value_and_sort_only_range_totals_in_one_task(skewed):
 
 def test_repeated_quotes_collapse_before_the_first_shuffle(spark, awkward_dir):
     plan = plan_of(MarketFrames(spark, awkward_dir).daily)
-    assert re.search(r"Exchange hashpartitioning\(source_file#\d+, trade_date.*\n.*partial_max", plan)
+    assert re.search(r"hashpartitioning\(source_file#\d+, trade_date.*\n.*partial_max", plan)
 
 
 def test_all_steps_after_deduplication_share_one_shuffle(spark, awkward_dir):

@@ -16,7 +16,7 @@ STATED = sorted(JOBS.keys() & statement_files().keys())
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected jobs' results per data folder. Small jobs mostly wait, so several run at once."""
+    """The selected jobs' results per data folder. Tiny jobs mostly wait, so six run at once."""
     cases = (item for item in request.session.items if item.module is request.module)
     selected = sorted({item.callspec.params["name"] for item in cases if hasattr(item, "callspec")})
 

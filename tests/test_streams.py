@@ -38,7 +38,8 @@ def run_with_a_stop(spark, warehouse, tmp_path):
         def deliver(number):
             for name, parts in batches.items():
                 Path(tmp_path, name).mkdir(exist_ok=True)
-                pq.write_table(raw_table(name, parts[number]), tmp_path / name / f"{number}.parquet")
+                rows = raw_table(name, parts[number])
+                pq.write_table(rows, tmp_path / name / f"{number}.parquet")
 
         def drain(into):
             streams = (stream_raw(spark, str(tmp_path / name), name, 1) for name in batches)
@@ -68,7 +69,8 @@ def test_index_daily(spark, run_with_a_stop, warehouse, awkward_dir):
     run_with_a_stop(market.keep_index_daily_current, halves("index_quotes"), registry)
     stored = warehouse.read(market_tables.INDEX_DAILY).drop(INGESTION_STAMP)
     assert_same_rows(stored, run_sql(statement("market_index_daily"), awkward_dir))
-    assert warehouse.rule_log().where("rule_name = 'positive_close' AND rows_failed > 0").count() == 3
+    counted_batches = warehouse.rule_log().where("rule_name = 'positive_close' AND rows_failed > 0")
+    assert counted_batches.count() == 3
 
 
 def test_risk_snapshot(spark, run_with_a_stop, warehouse, awkward_dir):
@@ -98,9 +100,8 @@ def test_risk_snapshot_reaches_back_when_a_day_turns_into_a_stub(spark, run_with
 
 def test_category_revenue(spark, run_with_a_stop, warehouse, awkward_dir):
     static = RetailFrames(spark, awkward_dir)
-    run_with_a_stop(
-        retail.keep_category_revenue_current, halves("raw_order_items"), static.orders, static.catalog
-    )
+    items = halves("raw_order_items")
+    run_with_a_stop(retail.keep_category_revenue_current, items, static.orders, static.catalog)
     stored = warehouse.read(retail_tables.LIVE_CATEGORY_REVENUE).drop("n_items")
     mart = run_sql(statement("revenue_by_category_month"), awkward_dir)
     assert_same_rows(stored, mart.select(stored.columns))
@@ -113,7 +114,7 @@ def test_reconciliation_whichever_side_comes_first(run_with_a_stop, warehouse):
             [item("lines first", 10.0, 0.1), item("money first", 5.0), item("ghost", -1.0)],
         ],
         "raw_order_payments": [
-            [payment("money first", None, 5.0), payment("ghost", None, 3.0), payment(None, None, 1.0)],
+            [payment("money first", "", 5.0), payment("ghost", "", 3.0), payment(None, "", 1.0)],
             [payment("lines first", None, 19.2), payment("short", None, 19.19)],
         ],
     }
