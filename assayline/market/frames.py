@@ -52,7 +52,8 @@ class MarketFrames:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return daily.index_daily(keep_valid(self.index_quotes, QUOTE_RULES), self.registry)
+        # A day's best close is positive if any is, and filtering first would parse closes twice.
+        return keep_valid(daily.index_daily(self.index_quotes, self.registry), QUOTE_RULES)
 
     @cached_property
     def returns(self) -> DataFrame:

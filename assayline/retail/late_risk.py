@@ -28,6 +28,8 @@ LOG = logging.getLogger(__name__)
 
 TEST_DAYS = 90
 PREDICTORS = ("log_promised_days", "distance_km", "seller_log_odds", "state_log_odds")
+IS_TRAINING = "label IS NOT NULL"
+DEFAULTS_SCHEMA = "term STRING, value DOUBLE"
 
 # A track record starts from this many imagined orders of average lateness.
 PRIOR_ORDERS = 20
@@ -40,7 +42,8 @@ MAX_DISTANCE_KM = 4000
 def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehouse) -> DataFrame:
     """``late_probability`` for every order of the test period; 0 if there is nothing to learn from.
 
-    The coefficients, the track records and the area under the ROC curve are published.
+    All that scoring needs is published: coefficients, track records, and the defaults that stand
+    in for missing values. So is the area under the ROC curve.
     """
     spark, publish = warehouse.spark, warehouse.publish
     orders = materialize(_checkouts(deliveries))
@@ -52,17 +55,21 @@ def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehou
         lambda: orders.selectExpr("(sum(label) + 1) / (count(label) + 2)").first()[0],
     )
 
-    model, probability = None, F.lit(0.0)
+    model, defaults, probability = None, {}, F.lit(0.0)
     if usual_rate is not None:
-        orders = _predictors(orders, parcels, sellers, states, usual_rate)
-        model = fit_logistic(orders.where("label IS NOT NULL"), PREDICTORS, "label")
+        orders = materialize(_predictors(orders, parcels, sellers, states, usual_rate))
+        defaults = _training_means(orders)
+        orders = orders.fillna(defaults)
+        model = fit_logistic(orders.where(IS_TRAINING), PREDICTORS, "label")
         probability = model.probability()
     scores = orders.where("is_test").select(
         "order_id", "is_late", probability.alias("late_probability")
     )
+    stand_ins = [("usual_late_rate", usual_rate), *defaults.items()]
     run_together(
         spark,
         lambda: publish(tables.LATE_RISK_MODEL, model_frame(spark, model)),
+        lambda: publish(tables.LATE_RISK_DEFAULTS, small_frame(spark, stand_ins, DEFAULTS_SCHEMA)),
         lambda: publish(tables.LATE_RISK_QUALITY, _quality(scores)),
     )
     return scores
@@ -109,21 +116,22 @@ def _log_odds(usual_rate: float) -> str:
 def _predictors(
     orders: DataFrame, parcels: DataFrame, sellers: DataFrame, states: DataFrame, usual_rate: float
 ) -> DataFrame:
-    """Orders with all predictors. The riskiest parcel counts, and gaps get the training mean."""
+    """Orders with their predictors, in which the farthest parcel and the worst seller count."""
     routes = (
         lookup_join(parcels, sellers, "seller_id")
         .groupBy("order_id")
         .agg(*named(distance_km="max(km)", seller_log_odds=f"max({_log_odds(usual_rate)})"))
     )
-    examples = materialize(
+    return (
         lookup_join(orders.join(routes, "order_id", "left"), states, "customer_state")
         .selectExpr("*", f"{_log_odds(usual_rate)} AS state_log_odds")
         .select("order_id", "is_late", "is_test", "label", *PREDICTORS)
     )
-    means = examples.where("label IS NOT NULL").selectExpr(
-        *(f"coalesce(avg({name}), 0) AS {name}" for name in PREDICTORS)
-    )
-    return examples.fillna(means.first().asDict())
+
+
+def _training_means(orders: DataFrame) -> dict[str, float]:
+    means = (f"coalesce(avg({name}), 0) AS {name}" for name in PREDICTORS)
+    return orders.where(IS_TRAINING).selectExpr(*means).first().asDict()
 
 
 def _quality(scores: DataFrame) -> DataFrame:

@@ -70,6 +70,12 @@ def product_catalog(products: DataFrame, translations: DataFrame) -> DataFrame:
     )
 
 
+def with_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the category of each row's product; 'unknown' for a product that isn't catalogued."""
+    categories = catalog.select("product_id", "product_category_en")
+    return lookup_join(rows, categories, "product_id").fillna(UNKNOWN, "product_category_en")
+
+
 def valued_lines(items: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Order lines valued at price plus freight, with their category if a catalogue is given.
 
@@ -77,8 +83,7 @@ def valued_lines(items: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """
     category = []
     if catalog is not None:
-        items = lookup_join(items, catalog, "product_id")
-        category = named(product_category_en=f"coalesce(product_category_en, '{UNKNOWN}')")
+        items, category = with_category(items, catalog), ["product_category_en"]
     return items.select(
         "order_id",
         whole_number("order_item_id").alias("order_item_id"),

@@ -151,6 +151,7 @@ LIVE_LATE_DELIVERIES = Table(
 EXPECTATION_REPORT = Table(QUALITY, "retail_expectation_report", stamp=SUMMARY_STAMP)
 
 LATE_RISK_MODEL = Table(MODELS, "late_delivery_risk", stamp=SUMMARY_STAMP)
+LATE_RISK_DEFAULTS = Table(MODELS, "late_delivery_risk_defaults")
 LATE_RISK_SELLERS = Table(MODELS, "late_delivery_seller_records")
 LATE_RISK_STATES = Table(MODELS, "late_delivery_state_records")
 LATE_RISK_QUALITY = Table(MODELS, "late_delivery_risk_quality", stamp=SUMMARY_STAMP)

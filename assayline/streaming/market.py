@@ -19,7 +19,7 @@ def keep_index_daily_current(
 ) -> StreamingQuery:
     """Merge each batch into the daily table, where a quote replaces only one that it beats."""
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         with merging_days(warehouse, batch, registry):
             pass
 
@@ -35,7 +35,7 @@ def keep_risk_snapshot_current(
     """
     table = tables.RISK_SNAPSHOT
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         with merging_days(warehouse, batch, registry) as merge:
             if warehouse.exists(table):
                 days = merge.days_from(_span_starts(merge.changed, warehouse.read(table)))

@@ -1,8 +1,7 @@
-"""Streams of order lines, payments and orders, aggregated in Spark's state store.
+"""Streams of order lines, payments and orders.
 
 Exports deliver rows months late and all of them must count, so there is no watermark. Each stream
-applies the same builders and rules as the batch job and ends in the same figures. Spark does not
-split hot keys in a stateful query, so the size of a micro-batch is what bounds a join's tasks.
+applies the same builders and rules as the batch job and ends in the same figures.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from assayline.retail.frames import screened
 from assayline.retail.revenue_marts import MONTH, RECOGNISED
 from assayline.session import temporary_settings
 from assayline.sources.warehouse import Warehouse
-from assayline.streaming.runner import keep_totals_current
+from assayline.streaming.runner import add_batch, keep_totals_current, start_stream
 
 MONITOR_WINDOW, MONITOR_SLIDE = "7 days", "1 day"
 
@@ -35,9 +34,8 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def _valid_lines(items: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    lines = revenue.valued_lines(screened(items, "raw_order_items"), catalog)
-    return keep_valid(lines, tables.LINES.rules)
+def _valid_lines(items: DataFrame) -> DataFrame:
+    return keep_valid(revenue.valued_lines(screened(items, "raw_order_items")), tables.LINES.rules)
 
 
 def keep_category_revenue_current(
@@ -47,14 +45,24 @@ def keep_category_revenue_current(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Recognised revenue per month and category, from a stream of raw order lines."""
+    """Recognised revenue per month and category, from a stream of raw order lines.
+
+    One order or product can hold much of a batch, and Spark splits no hot key within a stateful
+    query. Each batch is therefore joined and summed as a batch job, and added to the table.
+    """
+    table = tables.LIVE_CATEGORY_REVENUE
     earning = revenue.order_headers(orders).where(RECOGNISED)
-    totals = (
-        lookup_join(_valid_lines(items, catalog), earning, "order_id", how="inner")
-        .groupBy(MONTH, "product_category_en")
-        .agg(*named(n_items="count(*)", total_revenue=money_sum("item_total_revenue")))
-    )
-    return keep_totals_current(totals, warehouse, tables.LIVE_CATEGORY_REVENUE, interval)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        products = (
+            lookup_join(_valid_lines(batch), earning, "order_id", how="inner")
+            .groupBy(MONTH, "product_id")
+            .agg(*named(n_items="count(*)", total_revenue=money_sum("item_total_revenue")))
+        )
+        sums = {"n_items": "sum(n_items)", "total_revenue": money_sum("total_revenue")}
+        add_batch(warehouse, table, revenue.with_category(products, catalog), number, **sums)
+
+    return start_stream(items, warehouse, table, on_batch, interval)
 
 
 def keep_reconciliation_current(
@@ -63,7 +71,7 @@ def keep_reconciliation_current(
     """Per order, whether the streamed payments match the streamed lines so far.
 
     The two streams are stacked and summed instead of joined. Either side may thus come first,
-    neither multiplies the other, and the state is one row per order.
+    neither multiplies the other, and Spark's state store holds one row per order.
     """
     paid = keep_valid(screened(payments, "raw_order_payments"), tables.PAYMENTS.rules)
     amounts = union_all(
@@ -98,7 +106,10 @@ def keep_reconciliation_current(
 def keep_late_deliveries_current(
     orders: DataFrame, addresses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Late deliveries per customer state over sliding weeks, from a stream of raw orders."""
+    """Late deliveries per customer state over sliding weeks, from a stream of raw orders.
+
+    Every checkout gets a new customer id, so the join with the addresses has no hot key.
+    """
     week = F.window("order_delivered_customer_ts", MONITOR_WINDOW, MONITOR_SLIDE)
     windows = (
         delivery.deliveries_to(screened(orders, "raw_orders"), addresses)

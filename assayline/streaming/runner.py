@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from assayline.functions.columns import Expression, named
+from assayline.operators.frames import union_all
 from assayline.sources.warehouse import Table, Warehouse
 
 
@@ -15,10 +16,10 @@ def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    on_batch: Callable[[DataFrame], None],
+    on_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``on_batch``.
+    """Hand each micro-batch's new or changed rows, and its number, to ``on_batch``.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running; without one it works off
     what has arrived and ends. Started again on the same warehouse, it resumes where it stopped and
@@ -28,7 +29,7 @@ def start_stream(
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{table.name}")
-        .foreachBatch(lambda batch, _: on_batch(batch))
+        .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
     )
@@ -42,4 +43,26 @@ def keep_totals_current(
     The rows are running totals from Spark's state rather than increments, so a repeated batch
     writes the same values again and counts nothing twice.
     """
-    return start_stream(totals, warehouse, table, partial(warehouse.upsert, table), interval)
+
+    def on_batch(changed: DataFrame, _: int) -> None:
+        warehouse.upsert(table, changed)
+
+    return start_stream(totals, warehouse, table, on_batch, interval)
+
+
+def add_batch(
+    warehouse: Warehouse, table: Table, rows: DataFrame, number: int, **sums: Expression
+) -> None:
+    """Add a batch's rows to the stored totals, combining each key's values by the ``sums``.
+
+    Every stored row notes the ``last_batch`` it includes, so a repeated batch adds nothing.
+    """
+    parts = [rows.selectExpr("*", f"bigint({number}) AS new_batch", "bigint(-1) AS last_batch")]
+    if warehouse.exists(table):
+        parts.append(warehouse.read(table))
+    totals = (
+        union_all(parts)
+        .groupBy(*table.key)
+        .agg(*named(**sums, last_batch="max(new_batch)", batch_before="max(last_batch)"))
+    )
+    warehouse.upsert(table, totals.where("last_batch > batch_before").drop("batch_before"))

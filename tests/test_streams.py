@@ -15,9 +15,20 @@ from assayline.retail.frames import RetailFrames
 from assayline.sources.raw import read_raw, stream_raw
 from assayline.sources.warehouse import INGESTION_STAMP, Warehouse
 from assayline.streaming import market, retail
+from assayline.streaming.runner import start_stream
 from tests.awkward_tables import awkward_tables
 from tests.retail.rows import item, payment
-from tests.support import assert_same_rows, by_key, day, index, quote, raw_table, run_sql, values
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    day,
+    index,
+    plan_of,
+    quote,
+    raw_table,
+    run_sql,
+    values,
+)
 
 TABLES = awkward_tables(seed=7)
 
@@ -102,11 +113,25 @@ def test_category_revenue(spark, run_with_a_stop, warehouse, awkward_dir):
     static = RetailFrames(spark, awkward_dir)
     items = halves("raw_order_items")
     run_with_a_stop(retail.keep_category_revenue_current, items, static.orders, static.catalog)
-    stored = warehouse.read(retail_tables.LIVE_CATEGORY_REVENUE).drop("n_items")
+    stored = warehouse.read(retail_tables.LIVE_CATEGORY_REVENUE).drop("n_items", "last_batch")
     mart = run_sql(statement("revenue_by_category_month"), awkward_dir)
     assert_same_rows(stored, mart.select(stored.columns))
 
 
+def test_the_joins_within_a_batch_are_planned_adaptively(spark, run_with_a_stop):
+    plans = []
+
+    def start(items, into):
+        def on_batch(batch, _):
+            plans.append(plan_of(batch.join(batch.groupBy("order_id").count(), "order_id")))
+            into.publish(retail_tables.LIVE_RECONCILIATION, batch)
+
+        return start_stream(items, into, retail_tables.LIVE_RECONCILIATION, on_batch, None)
+
+    run_with_a_stop(start, halves("raw_order_items"))
+    assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_reconciliation_whichever_side_comes_first(run_with_a_stop, warehouse):
     batches = {
         "raw_order_items": [
