@@ -6,45 +6,40 @@ and ``2024-1`` as a date. Each reader therefore checks the cell's shape before c
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayline.functions.columns import Expression, as_column
-
 DECIMAL_SHAPE = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 INTEGER_SHAPE = r"\A *+[+-]?+\d++ *+\z"
 ISO_DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def _read(text: Expression, shape: str, data_type: str) -> Column:
-    cell = as_column(text)
-    return F.when(cell.rlike(shape), cell.try_cast(data_type))
+def _read(cell: str, shape: str, data_type: str) -> str:
+    return f"IF({cell} RLIKE r'{shape}', try_cast({cell} AS {data_type}), NULL)"
 
 
-def decimal_number(text: Expression) -> Column:
+def decimal_number(cell: str) -> Column:
     """A finite decimal number; sign, exponent and outer spaces are allowed."""
     # The remainder keeps a finite number and makes NaN of an overflow such as 1e999. Unlike a
     # comparison it names the number only once, so the cell is not parsed twice.
-    return F.nanvl(_read(text, DECIMAL_SHAPE, "double") % math.inf, F.lit(None))
+    return F.expr(f"nanvl({_read(cell, DECIMAL_SHAPE, 'DOUBLE')} % double('Infinity'), NULL)")
 
 
-def whole_number(text: Expression) -> Column:
+def whole_number(cell: str) -> Column:
     """A 32-bit integer; sign, leading zeros and outer spaces are allowed."""
-    return _read(text, INTEGER_SHAPE, "int")
+    return F.expr(_read(cell, INTEGER_SHAPE, "INT"))
 
 
-def iso_date(text: Expression) -> Column:
+def iso_date(cell: str) -> Column:
     """A real calendar day written exactly as yyyy-MM-dd."""
-    return _read(text, ISO_DATE_SHAPE, "date")
+    return F.expr(_read(cell, ISO_DATE_SHAPE, "DATE"))
 
 
-def lower_trimmed(text: Expression) -> Column:
+def lower_trimmed(cell: str) -> Column:
     """The standard form of statuses, payment types and cities."""
-    return F.lower(F.trim(as_column(text)))
+    return F.lower(F.trim(cell))
 
 
-def upper_trimmed(text: Expression) -> Column:
+def upper_trimmed(cell: str) -> Column:
     """The standard form of state codes."""
-    return F.upper(F.trim(as_column(text)))
+    return F.upper(F.trim(cell))

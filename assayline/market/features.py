@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.dates import cyclical_encoding
@@ -17,6 +17,25 @@ MONTHS_PER_YEAR = 12
 TRADING_DAYS_PER_WEEK = 5
 
 
+def lagged_returns(lags: Sequence[int] = LAG_DAYS) -> dict[str, Column]:
+    """Columns ``lag_return_<n>d``: the index's daily return n traded days earlier."""
+    return {f"lag_return_{days}d": INDEX_DAYS.lag("daily_return_pct", days) for days in lags}
+
+
+def rolling_means(spans: Sequence[int] = MEAN_DAYS) -> dict[str, Column]:
+    """Columns ``rolling_mean_<n>d``: the mean of the index's last n closes."""
+    mean_close = F.avg("close")
+    return {f"rolling_mean_{days}d": mean_close.over(INDEX_DAYS.trailing(days)) for days in spans}
+
+
+def seasonality() -> list[Column]:
+    """Sine and cosine of the month within the year and of the weekday within the trading week."""
+    return [
+        *cyclical_encoding("trade_month", MONTHS_PER_YEAR, "month"),
+        *cyclical_encoding("day_of_week", TRADING_DAYS_PER_WEEK, "dow"),
+    ]
+
+
 def forecast_features(
     returns: DataFrame,
     vix: DataFrame,
@@ -25,11 +44,7 @@ def forecast_features(
     volatility_days: Sequence[int] = VOLATILITY_DAYS,
 ) -> DataFrame:
     """Lagged returns, rolling statistics, calendar encodings and valuation per traded day."""
-    lags = {f"lag_return_{days}d": INDEX_DAYS.lag("daily_return_pct", days) for days in lag_days}
-    means = {
-        f"rolling_mean_{days}d": F.avg("close").over(INDEX_DAYS.trailing(days))
-        for days in mean_days
-    }
+    lags, means = lagged_returns(lag_days), rolling_means(mean_days)
     days = with_rolling_volatility(with_ranges(returns).withColumns(lags | means), volatility_days)
     return with_vix_close(days, vix).select(
         "trade_date",
@@ -47,8 +62,7 @@ def forecast_features(
         "day_of_week",
         "is_month_end",
         "is_quarter_end",
-        *cyclical_encoding("trade_month", MONTHS_PER_YEAR, "month"),
-        *cyclical_encoding("day_of_week", TRADING_DAYS_PER_WEEK, "dow"),
+        *seasonality(),
         "vix_close",
         "pe",
         "pb",

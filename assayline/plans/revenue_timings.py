@@ -65,10 +65,10 @@ def _time_marts(variant: str, fact: DataFrame, lines: DataFrame) -> Iterator[Tim
 
 def _time_cached_marts(fact: DataFrame, lines: DataFrame) -> Iterator[Timing]:
     try:
-        for name, frame in {"fill_order_cache": fact, "fill_line_cache": lines}.items():
+        for name, frame in {tables.REVENUE_FACT.name: fact, tables.LINES.name: lines}.items():
             started = time.perf_counter()
             rows = frame.persist().count()
-            yield "cached", name, rows, time.perf_counter() - started
+            yield "cache_fill", name, rows, time.perf_counter() - started
         yield from _time_marts("cached", fact, lines)
     finally:
         fact.unpersist()

@@ -87,7 +87,9 @@ def keep_valid(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 class Inspection:
     """Applies drop rules and counts every rule while the rows flow past, without a second scan.
 
-    Run one action that reads ``rows`` once, then call ``tally``.
+    Run one action that reads ``rows`` once, then call ``tally``. Counts taken in the action's last
+    stage, such as a table's own, are exact. Counts taken before a shuffle can run high if a lost
+    executor makes Spark repeat finished tasks, so they are for logs and never decide anything.
     """
 
     def __init__(self, frame: DataFrame, rules: Sequence[Rule]):

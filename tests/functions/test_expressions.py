@@ -30,12 +30,14 @@ def test_decimal_number(read):
 
 def test_whole_number(read):
     readable = {"7": 7, " 00100 ": 100, "-3": -3, "+3": 3, "2147483647": 2**31 - 1}
+    # Made-up corrupt cells.
     corrupt = [None, "", "1a", "1.0", "4471-200", "2147483648", "\t1", "٣"]
     expected = readable | dict.fromkeys(corrupt)
     assert read(parsing.whole_number, expected) == expected
 
 
 def test_iso_date(read):
+    # Made-up corrupt dates.
     unreadable = [None, "2023-02-29", "2024-2-9", "2024-02-29 ", "29/02/2024", "2024", "0000-01-01"]
     expected = {"2024-02-29": day("2024-02-29")} | dict.fromkeys(unreadable)
     assert read(parsing.iso_date, expected) == expected

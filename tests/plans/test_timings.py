@@ -10,5 +10,5 @@ def test_every_variant_is_timed(spark, awkward_dir):
     tenth, half, full, cached = (timings[name, "revenue_monthly"]["rows_in"] for name in variants)
     assert 0 < tenth < half < full == cached
     joins = ["catalog_shuffled", "catalog_broadcast_if_small"]
-    assert {name for name, _ in timings} == {*variants, *joins}
+    assert {name for name, _ in timings} == {*variants, "cache_fill", *joins}
     assert all(row["seconds"] > 0 for row in timings.values())

@@ -1,6 +1,7 @@
 """Publishing is all or nothing, and upserts can be repeated."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from assayline.quality.rules import RuleViolation, drop, fail, warn
@@ -50,6 +51,18 @@ def test_a_write_that_dies_halfway_leaves_the_earlier_content(spark, warehouse,
     assert content(warehouse) == {"a": 1}
 
 
+def test_a_retried_task_doubles_neither_rows_nor_counts(spark, warehouse):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    rows = spark.range(60_000, numPartitions=2).selectExpr("'a' AS name", "int(id % 2) AS x")
+    stored = warehouse.replace(THINGS, rows.mapInArrow(die_at_the_end_of_the_first_attempt, SCHEMA))
+    assert (stored.tally.rows_read, stored.tally.rows_dropped) == (60_000, 30_000)
+    assert stored.rows.count() == 30_000
+
+
 def test_reading_an_unpublished_table_fails(warehouse):
     with pytest.raises(FileNotFoundError, match="things"):
         warehouse.read(THINGS)
