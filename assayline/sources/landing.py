@@ -15,12 +15,16 @@ from assayline.sources.manifest import Source
 
 # RFC 4180 quoting, in which a backslash is an ordinary character. Spark reads a cell that equals
 # nullValue as null; naming a value no feed holds keeps a quoted empty cell as empty text.
-CSV_DIALECT = {"escape": '"', "nullValue": "\ufdd0", "timeZone": "UTC"}
+CSV_DIALECT = {"quote": '"', "escape": '"', "nullValue": "\ufdd0", "timeZone": "UTC"}
 
 # A file too large for one piece lands as a folder of parts, named as Spark's partitionBy does.
 PARTS_FOLDER = r"/source_file=([^/]*)/[^/]*\z"
 
+# Scheme and host, which Spark does not spell the same way everywhere.
+URI_PREFIX = r"\A[^/]*(//[^/]*)?"
+
 FILE_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_size AS bytes")
+LARGE_FILE_BYTES = 128 * 1024 * 1024
 LONGEST_HEADER_BYTES = 4096
 NAMES_PER_ERROR = 20
 
@@ -32,11 +36,27 @@ class EmptySourceError(Exception):
         super().__init__(f"No data rows in {', '.join(names)}")
 
 
-def _reader(spark: SparkSession, source: Source) -> DataFrameReader:
-    reader = spark.read.format(source.format)
+def _reader(spark: SparkSession, source: Source, location: str) -> DataFrameReader:
+    options = dict(source.options)
     if source.format == "csv":
-        reader = reader.options(header=source.header, sep=source.delimiter, **CSV_DIALECT)
-    return reader.options(**source.options)
+        options = {"header": source.header, "sep": source.delimiter, **CSV_DIALECT, **options}
+        if options.get("multiLine") and _is_worth_splitting(spark, location, options):
+            options["multiLine"] = False
+    return spark.read.format(source.format).options(**options)
+
+
+def _is_worth_splitting(spark: SparkSession, location: str, options: dict) -> bool:
+    """Whether a source has a file too large for one task, and no line break within any cell.
+
+    A file whose cells may hold line breaks has to be read from its start by a single task. Such a
+    cell leaves a line with an odd number of quotes, and that can be searched for in parallel.
+    """
+    lines = spark.read.text(location, recursiveFileLookup=True)
+    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
+        return False
+    unquoted = F.replace("value", F.lit(options["quote"]))
+    is_open = (F.length("value") - F.length(unquoted)) % 2 == 1
+    return options["escape"] == options["quote"] and lines.where(is_open).isEmpty()
 
 
 def read_typed(spark: SparkSession, source: Source, landing_dir: str) -> DataFrame:
@@ -45,7 +65,7 @@ def read_typed(spark: SparkSession, source: Source, landing_dir: str) -> DataFra
     Raises ``EmptySourceError`` if the source has no data rows.
     """
     location = source.location(landing_dir)
-    rows = _reader(spark, source).schema(source.schema).load(location)
+    rows = _reader(spark, source, location).schema(source.schema).load(location)
     if rows.isEmpty():
         raise EmptySourceError([location])
     return rows
@@ -53,7 +73,8 @@ def read_typed(spark: SparkSession, source: Source, landing_dir: str) -> DataFra
 
 def read_as_text(spark: SparkSession, source: Source, landing_dir: str) -> DataFrame:
     """A source with the header's column names, all as text, and each row's ``source_file``."""
-    rows = _reader(spark, source).option("header", True).load(source.location(landing_dir))
+    location = source.location(landing_dir)
+    rows = _reader(spark, source, location).option("header", True).load(location)
     return rows.selectExpr("*", "_metadata.file_path AS source_file")
 
 
@@ -85,7 +106,7 @@ def read_registered_files(
     location = source.location(landing_dir)
     width = max(len(layout.cells) for layout in source.layouts)
     lines = (
-        _reader(spark, source)
+        _reader(spark, source, location)
         .schema(", ".join(f"cell_{position} STRING" for position in range(width)))
         .load(location, recursiveFileLookup=True)
         .selectExpr("*", *FILE_COLUMNS)
@@ -137,8 +158,9 @@ def _require_rows_in_each(
     filled = lines.where(is_short).select("uri").distinct()
     filled = filled.union(files.where(f"NOT {is_short}").select("uri"))
 
-    name = _upload_name("uri").alias("source_file")
-    empty = landed.select(name).subtract(filled.select(name)).join(registry, "source_file")
-    examples = empty.orderBy("source_file").take(NAMES_PER_ERROR)
+    path = F.regexp_replace("uri", URI_PREFIX, "").alias("uri")
+    empty = landed.select(path).subtract(filled.select(path))
+    named_empty = empty.withColumn("source_file", _upload_name("uri")).join(registry, "source_file")
+    examples = named_empty.orderBy("source_file").take(NAMES_PER_ERROR)
     if examples:
         raise EmptySourceError([row.source_file for row in examples])

@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from assayline.session import temporary_settings
+from assayline.sources import landing
 from assayline.sources.landing import (
     EmptySourceError,
     read_as_text,
@@ -46,6 +48,19 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert values(read_typed(spark, NOTES, str(tmp_path)), "text", "n") == texts
 
 
+@pytest.mark.parametrize("last_text", ['say "hi", twice', "two\nlines", "old\rbreak"])
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(
+    spark, tmp_path, monkeypatch, last_text
+):
+    texts = ["", None, " padded "] * 2000 + [last_text]
+    write_csv(tmp_path / "notes.csv", ["n", "text"], enumerate(texts))
+    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 10_000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_typed(spark, NOTES, str(tmp_path))
+        assert values(rows, "text", "n") == texts
+        assert (rows.rdd.getNumPartitions() > 1) == last_text.isprintable()
+
+
 def test_a_bad_cell_is_null_and_the_rest_of_its_row_stays(spark, tmp_path):
     (tmp_path / "feed.txt").write_text("-;2024-03-10 02:30:00\n")
     source = Source("feed", "feed.txt", "n INT, at TIMESTAMP", header=False, delimiter=";")
@@ -93,6 +108,12 @@ def test_registered_files_without_data_rows_are_refused(read_indices):
         read_indices(files, index("A"), index("B"), index("C"))
 
 
+def test_an_earlier_upload_does_not_excuse_an_empty_one(read_indices):
+    files = {"A.csv": SHORT_HEADER + "2024-01-02,1,1,1,1\n" * 500, "later/A.csv": SHORT_HEADER}
+    with pytest.raises(EmptySourceError, match=r"in A\.csv$"):
+        read_indices(files, index("A"))
+
+
 @pytest.mark.parametrize(
     "text",
     [
