@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.columns import Expression, named
 from assayline.functions.stats import nearest_rank, share_where, sketched_quantiles, without_noise
-from assayline.market.daily import BENCHMARK
+from assayline.market.daily import BENCHMARK, INDEX_DAYS
 from assayline.market.volatility import TRADING_DAYS_PER_YEAR
 from assayline.operators.ranking import share_within
 
@@ -96,14 +96,19 @@ def returns_by_regime(volatility: DataFrame) -> DataFrame:
 
 
 def return_tails(returns: DataFrame) -> DataFrame:
-    """Approximate percentiles of all returns of a category and year, from mergeable sketches."""
+    """Approximate percentiles of all returns of a category and year, from mergeable sketches.
+
+    An index is counted on its first return of a year. A distinct count would make Spark build, and
+    then merge, one sketch per index.
+    """
     pooled = (
         returns.where(_HAS_RETURN)
+        .withColumn("year_of_previous", INDEX_DAYS.lag("trade_year"))
         .groupBy("index_category", "trade_year")
         .agg(
             *named(
                 n_returns="count(*)",
-                n_indices="count(DISTINCT index_name)",
+                n_indices="count_if(year_of_previous IS DISTINCT FROM trade_year)",
                 quantiles=sketched_quantiles("daily_return_pct", list(TAIL_QUANTILES.values())),
             )
         )

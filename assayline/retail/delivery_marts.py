@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.columns import Expression, named
 from assayline.functions.geo import great_circle_km
 from assayline.functions.stats import lower_median, share_where
+from assayline.operators.joins import null_safe_join
 from assayline.operators.lineage import materialize
 from assayline.operators.ranking import dense_rank_within, with_dense_rank
 from assayline.retail.delivery import HAS_OUTCOME, IS_LATE, IS_SEVERELY_LATE
@@ -20,6 +19,16 @@ DISTANCE_BAND_KM = 250
 LAST_BAND_START_KM = 2000
 HIGHEST_LOW_SCORE = 2
 
+# What both monthly shipment marts read, besides the columns of their own.
+SHIPMENT_COLUMNS = (
+    MONTH,
+    "order_id",
+    "seller_id",
+    "seller_state",
+    "delivery_delta_days",
+    "order_seller_freight_value",
+)
+
 Measures = dict[str, Expression]
 
 
@@ -37,13 +46,6 @@ def _late_rates() -> Measures:
     }
 
 
-def _reach() -> Measures:
-    return {
-        "total_orders": "count(DISTINCT order_id)",
-        "active_sellers": "count(DISTINCT seller_id)",
-    }
-
-
 def _order_performance() -> Measures:
     return {
         "total_delivered_orders": "count(*)",
@@ -58,57 +60,64 @@ def _order_performance() -> Measures:
     }
 
 
-def _league_table(
-    rows: DataFrame, period: Sequence[str], places: Sequence[str], measures: Measures, rank: str
-) -> DataFrame:
-    """Measures per period and known place, ranked within the period with the worst delay first."""
-    known = " AND ".join([HAS_OUTCOME, *(f"{place} IS NOT NULL" for place in places)])
-    return (
-        rows.where(known)
-        .groupBy(*period, *places)
-        .agg(*named(**measures))
-        .withColumn(rank, dense_rank_within("avg_delivery_delta_days", *period))
+def _located(rows: DataFrame, *places: str) -> DataFrame:
+    return rows.where(" AND ".join([HAS_OUTCOME, *(f"{place} IS NOT NULL" for place in places)]))
+
+
+def _ranked_by_delay(report: DataFrame, rank: str, *period: str) -> DataFrame:
+    return report.withColumn(rank, dense_rank_within("avg_delivery_delta_days", *period))
+
+
+def _shipment_months(shipments: DataFrame, *places: str, **means: Expression) -> DataFrame:
+    """Distinct orders and sellers, delay, ``means`` and late rates per month and place.
+
+    The distinct counts are an aggregation of their own. Mixed with the median, they would carry an
+    empty histogram along for every order and seller, which takes three times as long.
+    """
+    keys = [MONTH, *places]
+    groups = _located(shipments, *places).groupBy(*keys)
+    reach = named(
+        total_orders="count(DISTINCT order_id)", active_sellers="count(DISTINCT seller_id)"
     )
+    performance = named(**_delay(), **means, **_late_rates())
+    return null_safe_join(groups.agg(*reach), groups.agg(*performance), keys, "inner")
 
 
 def by_customer_state(deliveries: DataFrame) -> DataFrame:
-    """Lead times and lateness per month and customer state."""
-    return _league_table(
-        deliveries, [MONTH], ["customer_state"], _order_performance(), "state_delay_rank_in_month"
-    )
+    """Lead times and lateness per month and customer state, with the worst delay ranked first."""
+    months = _located(deliveries, "customer_state").groupBy(MONTH, "customer_state")
+    report = months.agg(*named(**_order_performance()))
+    return _ranked_by_delay(report, "state_delay_rank_in_month", MONTH)
 
 
 def by_seller_state(shipments: DataFrame) -> DataFrame:
-    """Lateness and parcel values per month and seller state; each shipment weighs the same."""
-    measures = {
-        **_reach(),
-        **_delay(),
-        "avg_order_seller_item_value": "avg(order_seller_item_value)",
-        "avg_order_seller_freight_value": "avg(order_seller_freight_value)",
-        **_late_rates(),
-    }
-    return _league_table(
-        shipments, [MONTH], ["seller_state"], measures, "seller_state_delay_rank_in_month"
+    """Lateness and parcel values per month and seller state. Reads the shipments twice."""
+    report = _shipment_months(
+        shipments,
+        "seller_state",
+        avg_order_seller_item_value="avg(order_seller_item_value)",
+        avg_order_seller_freight_value="avg(order_seller_freight_value)",
     )
+    return _ranked_by_delay(report, "seller_state_delay_rank_in_month", MONTH)
 
 
 def by_corridor(shipments: DataFrame) -> DataFrame:
-    """Lateness and freight per month and route from seller state to customer state."""
-    measures = {
-        **_reach(),
-        **_delay(),
-        "avg_purchase_to_delivery_days": "avg(purchase_to_delivery_days)",
-        "avg_freight_value": "avg(order_seller_freight_value)",
-        **_late_rates(),
-    }
-    route = ["seller_state", "customer_state"]
-    return _league_table(shipments, [MONTH], route, measures, "corridor_delay_rank_in_month")
+    """Lateness and freight per month and route between states. Reads the shipments twice."""
+    report = _shipment_months(
+        shipments,
+        "seller_state",
+        "customer_state",
+        avg_purchase_to_delivery_days="avg(purchase_to_delivery_days)",
+        avg_freight_value="avg(order_seller_freight_value)",
+    )
+    return _ranked_by_delay(report, "corridor_delay_rank_in_month", MONTH)
 
 
 def hotspots(deliveries: DataFrame) -> DataFrame:
     """Customer states ranked by their mean delay over all time."""
-    measures = {"total_delivered_orders": "count(*)", **_delay(), **_late_rates()}
-    return _league_table(deliveries, [], ["customer_state"], measures, "hotspot_rank")
+    states = _located(deliveries, "customer_state").groupBy("customer_state")
+    report = states.agg(*named(total_delivered_orders="count(*)", **_delay(), **_late_rates()))
+    return _ranked_by_delay(report, "hotspot_rank")
 
 
 def delivery_summary(deliveries: DataFrame) -> DataFrame:

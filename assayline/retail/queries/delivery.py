@@ -67,7 +67,8 @@ def delivery_by_seller_state_month(
     """How punctually the sellers of each state delivered in each month."""
     retail = RetailFrames(spark, data_dir)
     shipments = delivery.shipments(retail.addressed_rollup, retail.delivery_outcomes)
-    rows = delivery_marts.by_seller_state(shipments)
+    needed = shipments.select(*delivery_marts.SHIPMENT_COLUMNS, "order_seller_item_value")
+    rows = delivery_marts.by_seller_state(materialize(needed))
     return publish_result(tables.DELIVERY_BY_SELLER_STATE, rows, output_dir)
 
 
@@ -77,7 +78,9 @@ def delivery_by_corridor_month(
     """Routes between states ranked by delay in each month, to show where parcels get stuck."""
     retail = RetailFrames(spark, data_dir)
     shipments = delivery.shipments(retail.addressed_rollup, retail.addressed_deliveries)
-    rows = delivery_marts.by_corridor(shipments)
+    own_columns = ("customer_state", "purchase_to_delivery_days")
+    needed = shipments.select(*delivery_marts.SHIPMENT_COLUMNS, *own_columns)
+    rows = delivery_marts.by_corridor(materialize(needed))
     return publish_result(tables.DELIVERY_BY_CORRIDOR, rows, output_dir)
 
 

@@ -50,6 +50,7 @@ def test_return_tails_stay_accurate_when_many_sketches_merge(spark):
     returns = spark.range(count, numPartitions=16).selectExpr(
         "'sector' AS index_category",
         "2024 AS trade_year",
+        "date_add('2024-01-01', int(id % 250)) AS trade_date",
         "string(id DIV 250) AS index_name",
         f"double(id * 7919 % {count}) AS daily_return_pct",
     )
