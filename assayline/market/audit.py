@@ -1,4 +1,4 @@
-"""Where every landed quote line ended up, and how often each rule was broken."""
+"""Where every landed quote line ended up, which days never came, and how often rules broke."""
 
 from __future__ import annotations
 
@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from assayline.functions.columns import named
 from assayline.functions.parsing import decimal_number
 from assayline.market import tables
-from assayline.market.daily import daily_returns, with_trade_date
+from assayline.market.daily import (
+    BENCHMARK,
+    INDEX_DAYS,
+    daily_returns,
+    traded_days,
+    with_trade_date,
+)
 from assayline.market.rotation import rotation_bars
 from assayline.market.trends import month_bars
 from assayline.market.volatility import daily_volatility
 from assayline.operators.frames import union_all
 from assayline.operators.joins import broadcast_if_small, lookup_join
+from assayline.operators.series import Series
 from assayline.quality.rules import Rule, count_violations
 
+ALL_DAYS = Series((), "trade_date")
+
 
 def _with_defect(lines: DataFrame) -> DataFrame:
     """Add ``trade_date`` and ``defect``: ``bad_date``, ``bad_close``, or null for a valid line."""
@@ -78,6 +87,28 @@ def rejected_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(daily: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """Each gap in an index's history, with the number of days the benchmark traded within it.
+
+    Returns and rolling spans count rows, so they silently stretch across such a gap. Every date is
+    numbered by the benchmark's days up to it, which turns a gap's length into a subtraction.
+    """
+    days = traded_days(daily).select("index_name", "trade_date")
+    is_session = F.max((F.col("index_name") == benchmark).cast("int")).alias("is_session")
+    calendar = days.groupBy("trade_date").agg(is_session)
+    calendar = calendar.withColumn("sessions", F.sum("is_session").over(ALL_DAYS.so_far))
+    # The calendar bounds this side: it has one row per day.
+    numbered = days.join(F.broadcast(calendar), "trade_date")
+    return numbered.select(
+        "index_name",
+        *named(
+            last_date_before=INDEX_DAYS.lag("trade_date"),
+            first_date_after="trade_date",
+            missed_days=F.expr("sessions - is_session") - INDEX_DAYS.lag("sessions"),
+        ),
+    ).where("missed_days > 0")
+
+
 def expectation_report(
     registered_quotes: DataFrame, bronze_rules: Sequence[Rule], daily: DataFrame, vix: DataFrame
 ) -> DataFrame:

@@ -221,6 +221,11 @@ def market_file_audit(
     return files.drop(SUMMARY_STAMP)
 
 
+def market_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in each index's history, measured in days on which the benchmark traded."""
+    return audit.missing_days(MarketFrames(spark, data_dir).daily)
+
+
 def market_expectation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.market import tables
 from assayline.market.daily import daily_returns
 from assayline.market.volatility import risk_snapshot
-from assayline.plans.market_incremental import merging_days
+from assayline.operators.lineage import materialized
+from assayline.plans.market_incremental import DailyMerge, merging_days
 from assayline.sources.warehouse import Warehouse
 from assayline.streaming.runner import start_stream
 
@@ -38,15 +39,21 @@ def keep_risk_snapshot_current(
     def on_batch(batch: DataFrame, _: int) -> None:
         with merging_days(warehouse, batch, registry) as merge:
             if warehouse.exists(table):
-                days = merge.days_from(_span_starts(merge.changed, warehouse.read(table)))
-                snapshots = risk_snapshot(daily_returns(days))
-                warehouse.upsert(table, snapshots, removed=_never_traded(days))
+                _revise_snapshots(warehouse, merge)
             else:
                 warehouse.publish(table, risk_snapshot(daily_returns(merge.merged)))
 
     return start_stream(lines, warehouse, table, on_batch, interval)
 
 
+def _revise_snapshots(warehouse: Warehouse, merge: DailyMerge) -> None:
+    """Take the changed indices' snapshots anew; one that is left with only stubs has none."""
+    starts = _span_starts(merge.changed, warehouse.read(tables.RISK_SNAPSHOT))
+    with materialized(risk_snapshot(daily_returns(merge.days_from(starts)))) as snapshots:
+        gone = merge.changed.select("index_name").subtract(snapshots.select("index_name"))
+        warehouse.upsert(tables.RISK_SNAPSHOT, snapshots, removed=gone)
+
+
 def _span_starts(changed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each changed index, the day from which its snapshot has to be taken anew.
 
@@ -57,8 +64,3 @@ def _span_starts(changed: DataFrame, snapshots: DataFrame) -> DataFrame:
     return indices.join(snapshots, "index_name", "left").selectExpr(
         "index_name", "IF(got_stub, NULL, span_start) AS start"
     )
-
-
-def _never_traded(days: DataFrame) -> DataFrame:
-    indices = days.groupBy("index_name").agg(F.every("is_zero_ohlc").alias("only_stubs"))
-    return indices.where("only_stubs").select("index_name")
