@@ -70,8 +70,13 @@ def fit_ridge(
 def fit_logistic(
     rows: DataFrame, predictors: Sequence[str], label: str, penalty: float = 1e-4
 ) -> LinearModel:
-    """Logistic regression of a 0/1 label. The small penalty keeps separable data finite."""
+    """Logistic regression of a 0/1 label.
+
+    The small penalty is on the unscaled slopes. It keeps separable data finite, and keeps a
+    predictor that hardly varies from being blown up until its jitter explains the labels.
+    """
     examples = rows.select(array_to_vector(F.array(*predictors)).alias("features"), label)
-    fitted = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-4).fit(examples)
+    learner = LogisticRegression(labelCol=label, regParam=penalty, standardization=False, tol=1e-4)
+    fitted = learner.fit(examples)
     slopes = fitted.coefficients.toArray().tolist()
     return LinearModel(fitted.intercept, dict(zip(predictors, slopes, strict=True)))

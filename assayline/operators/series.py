@@ -128,34 +128,32 @@ class Series:
         """
         if rows < 2:
             raise ValueError("A smoothing span needs at least two rows.")
-        decay = f"({rows - 1} / {rows})"
-        impulse = (
-            f"CASE WHEN _row < {rows} THEN 0 WHEN _row = {rows} THEN _running ELSE {value} END"
-            f" / {rows}"
+        decay = (rows - 1) / rows
+        row, step = F.col("_row"), F.col("_step")
+        numbered = frame.withColumn("_row", F.row_number().over(self.so_far)).withColumns(
+            {
+                "_block": F.floor((row - 1) / SMOOTHING_BLOCK).cast("int"),
+                "_step": (row - 1) % SMOOTHING_BLOCK + 1,
+                "_impulse": F.when(row > rows, F.col(value) / rows)
+                .when(row == rows, F.avg(value).over(self.so_far))
+                .otherwise(0.0),
+            }
         )
-        in_block = (
-            f"sum({impulse} / pow({decay}, _step)) {self._over('_block')} * pow({decay}, _step)"
-        )
-        block_ends = f"collect_list(IF(_step = {SMOOTHING_BLOCK}, _in_block, NULL)) {self._over()}"
-        carried = (
-            "aggregate(slice(_block_ends, 1, _block), 0D,"
-            f" (sum, next) -> sum * pow({decay}, {SMOOTHING_BLOCK}) + next)"
+
+        faded = F.pow(decay, step)
+        block_so_far = Window.partitionBy(*self.keys, "_block").orderBy(self.time)
+        in_block = F.sum(F.col("_impulse") / faded).over(block_so_far) * faded
+        block_ends = F.collect_list(F.when(step == SMOOTHING_BLOCK, F.col("_in_block")))
+        carried = F.aggregate(
+            F.slice("_block_ends", 1, "_block"),
+            F.lit(0.0),
+            lambda earlier, block_end: earlier * decay**SMOOTHING_BLOCK + block_end,
         )
-        average = f"IF(_row >= {rows}, _in_block + {carried} * pow({decay}, _step), NULL)"
+        average = F.when(row >= rows, F.col("_in_block") + carried * faded)
         return (
-            frame.selectExpr(
-                "*",
-                f"row_number() {self._over()} AS _row",
-                f"sum({value}) {self._over()} AS _running",
-            )
-            .selectExpr(
-                "*",
-                f"int((_row - 1) DIV {SMOOTHING_BLOCK}) AS _block",
-                f"pmod(_row - 1, {SMOOTHING_BLOCK}) + 1 AS _step",
-            )
-            .selectExpr("*", f"{in_block} AS _in_block")
-            .selectExpr("*", f"{block_ends} AS _block_ends")
-            .selectExpr(*frame.columns, f"{average} AS {name}")
+            numbered.withColumn("_in_block", in_block)
+            .withColumn("_block_ends", block_ends.over(self.so_far))
+            .select(*frame.columns, average.alias(name))
         )
 
     def run_number(self, ends_run: str) -> Column:

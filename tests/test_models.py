@@ -15,6 +15,7 @@ from assayline.retail import tables as retail_tables
 from assayline.retail.queries.customers import customer_value_clusters
 from assayline.retail.queries.delivery import late_delivery_risk
 from tests.awkward_tables import awkward_tables
+from tests.retail.rows import customer
 from tests.support import (
     by_key,
     day,
@@ -164,6 +165,27 @@ def test_late_delivery_risk_ignores_test_period_outcomes(spark, awkward_dir, tmp
     assert values(blind, "late_probability", "order_id") == pytest.approx(informed, abs=1e-6)
 
 
+def test_late_delivery_risk_is_not_misled_when_all_orders_share_one_track_record(spark, tmp_path):
+    def order(number):
+        bought = instant("2023-01-01") + timedelta(number // 4)
+        is_rushed, late_in_ten = number % 2, (1, 6)[number % 2]
+        promised = bought + timedelta(5 if is_rushed else 20)
+        return {
+            "order_id": f"{is_rushed}-{number}",
+            "customer_id": "c",
+            "order_status": "delivered",
+            "order_purchase_timestamp": bought,
+            "order_estimated_delivery_date": promised,
+            "order_delivered_customer_date": promised + timedelta(number // 2 % 10 < late_in_ten),
+        }
+
+    orders = map(order, range(2000))
+    data_dir = write_raw_tables(tmp_path, raw_orders=orders, raw_customers=[customer("c")])
+    risks = late_delivery_risk(spark, data_dir)
+    relaxed, *_, rushed = values(risks, "late_probability", "order_id")
+    assert (relaxed, rushed) == pytest.approx((0.1, 0.6), abs=0.02)
+
+
 @pytest.mark.parametrize(
     ("received", "expected"), [(None, 0), ("2023-01-02", 0), ("2023-02-01", 1)]
 )
