@@ -1,4 +1,4 @@
-"""The shared folder, temporary settings and concurrent steps."""
+"""Session defaults, the shared folder, temporary settings and concurrent steps."""
 
 from types import SimpleNamespace
 
@@ -7,6 +7,11 @@ import pytest
 from assayline.session import new_folder, run_together, shared_folder, temporary_settings
 
 
+def test_defaults_apply_only_where_nothing_was_chosen(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_new_folders_are_distinct_and_lie_in_the_configured_folder(spark):
     first, second = (new_folder(spark, "test").path for _ in range(2))
     assert first != second
