@@ -2,6 +2,9 @@
 
 Exports deliver rows months late and all of them must count, so there is no watermark. Each stream
 applies the same builders and rules as the batch job and ends in the same figures.
+
+Spark splits no hot join key within a stateful query. The streams that join static tables therefore
+sum each batch as a batch job and add it to their table; the one without a join uses Spark's state.
 """
 
 from __future__ import annotations
@@ -45,11 +48,7 @@ def keep_category_revenue_current(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Recognised revenue per month and category, from a stream of raw order lines.
-
-    One order or product can hold much of a batch, and Spark splits no hot key within a stateful
-    query. Each batch is therefore joined and summed as a batch job, and added to the table.
-    """
+    """Recognised revenue per month and category, from a stream of raw order lines."""
     table = tables.LIVE_CATEGORY_REVENUE
     earning = revenue.order_headers(orders).where(RECOGNISED)
 
@@ -106,23 +105,25 @@ def keep_reconciliation_current(
 def keep_late_deliveries_current(
     orders: DataFrame, addresses: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Late deliveries per customer state over sliding weeks, from a stream of raw orders.
-
-    Every checkout gets a new customer id, so the join with the addresses has no hot key.
-    """
+    """Late deliveries per customer state over sliding weeks, from a stream of raw orders."""
+    table = tables.LIVE_LATE_DELIVERIES
     week = F.window("order_delivered_customer_ts", MONITOR_WINDOW, MONITOR_SLIDE)
-    windows = (
-        delivery.deliveries_to(screened(orders, "raw_orders"), addresses)
-        .where(f"{delivery.HAS_OUTCOME} AND customer_state IS NOT NULL")
-        .groupBy(week, "customer_state")
-        .agg(
-            *named(
-                delivered_orders="count(*)",
-                late_orders=f"count_if({delivery.IS_LATE})",
-                severe_orders=f"count_if({delivery.IS_SEVERELY_LATE})",
-            )
+    counts = {
+        "delivered_orders": "count(*)",
+        "late_orders": f"count_if({delivery.IS_LATE})",
+        "severe_orders": f"count_if({delivery.IS_SEVERELY_LATE})",
+    }
+    sums = {name: f"sum({name})" for name in counts}
+    sums["late_delivery_rate"] = "sum(late_orders) / sum(delivered_orders)"
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        windows = (
+            delivery.deliveries_to(screened(batch, "raw_orders"), addresses)
+            .where(f"{delivery.HAS_OUTCOME} AND customer_state IS NOT NULL")
+            .groupBy(week, "customer_state")
+            .agg(*named(**counts))
+            .withColumn("window_start", utc_date("window.start"))
         )
-        .select(utc_date("window.start").alias("window_start"), "*")
-        .selectExpr("* EXCEPT (window)", "late_orders / delivered_orders AS late_delivery_rate")
-    )
-    return keep_totals_current(windows, warehouse, tables.LIVE_LATE_DELIVERIES, interval)
+        add_batch(warehouse, table, windows, number, **sums)
+
+    return start_stream(orders, warehouse, table, on_batch, interval)
