@@ -23,6 +23,7 @@ from tests.support import (
     by_key,
     day,
     index,
+    only_row,
     plan_of,
     quote,
     raw_table,
@@ -153,6 +154,25 @@ def test_reconciliation_whichever_side_comes_first(run_with_a_stop, warehouse):
     ]
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    registry = spark.createDataFrame(raw_table("index_registry", [index("A")]))
+    lines = stream_raw(spark, str(inbox), "index_quotes", 1)
+    stream = market.keep_index_daily_current(lines, registry, warehouse, "100 milliseconds")
+    try:
+        for close, standing in [(100, 100), (120, 120), (110, 120)]:
+            upload = tmp_path / f"{close}.parquet"
+            pq.write_table(raw_table("index_quotes", [quote("A", "2024-01-02", close)]), upload)
+            upload.rename(inbox / upload.name)
+            # The first wait may be ended by a look at the inbox that began before the file came.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert only_row(warehouse.read(market_tables.INDEX_DAILY))["close"] == standing
+    finally:
+        stream.stop()
+
+
 def test_late_delivery_windows(spark, run_with_a_stop, warehouse, awkward_dir):
     addresses = RetailFrames(spark, awkward_dir).addresses
     run_with_a_stop(retail.keep_late_deliveries_current, halves("raw_orders"), addresses)
