@@ -6,7 +6,8 @@ it. Here every labelled sentence that names a group is paired with the same sent
 other group of its kind and about no group, and the squared change of the logit is added to the
 loss (Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019).
 
-Weights are never negative, so harmless text around an insult cannot hide it, however long.
+Weights are never negative, so harmless text around an insult cannot hide it, however long. Each
+starts from what its feature alone proves, so one insult counts though they mostly come in company.
 
 Every row is scored on its whole text and nothing else; a null or empty text gets the lowest score.
 Labels other than 0 and 1, and those without an id or a document, are ignored. An id with both
@@ -47,13 +48,16 @@ IDENTITY_TERMS = (
 )
 NO_GROUP = "someone"
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 8)
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 
 # The G statistic of a feature that is as frequent in toxic texts by chance once in a thousand.
 MIN_EVIDENCE = 10.83
 
+# A weight is drawn towards its feature's log odds ratio less this many standard errors.
+CAUTION = 4
+
 # A made-up tenth of a harmless and a hundredth of a toxic example keep the intercept finite.
 PRIOR_EXAMPLES = (0.1, 0.01)
 
@@ -71,8 +75,8 @@ class Training:
     max_features: int = 2048
     fairness: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
-    l1: float = 0.1
-    l2: float = 0.02
+    l1: float = 0.05
+    l2: float = 0.2
     steps: int = 600
 
 
@@ -108,7 +112,7 @@ class ToxicityModel:
 def features(text: str) -> set[str]:
     """A text's case-folded words, and their beginnings marked with a hyphen."""
     found = set(WORD.findall(text.casefold()))
-    stems = {word[:length] for length in STEM_LENGTHS for word in found if len(word) >= length}
+    stems = {word[:length] for length in STEM_LENGTHS for word in found if len(word) > length}
     return found | {stem + "-" for stem in stems}
 
 
@@ -136,10 +140,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     groups = [line.casefold().split() for line in training.identity_terms]
     stand_ins = {term: sorted({*group, NO_GROUP} - {term}) for group in groups for term in group}
-    vocabulary = sorted(_telling_features(examples, training.max_features) | stand_ins.keys())
-    rows = _feature_rows(examples, vocabulary, stand_ins)
-    *weights, intercept = _minimize(rows, len(vocabulary), training).tolist()
-    learned = zip(vocabulary, weights, strict=True)
+    priors = _telling_features(examples, training.max_features) | dict.fromkeys(stand_ins, 0.0)
+    rows = _feature_rows(examples, list(priors), stand_ins)
+    *weights, intercept = _minimize(rows, np.array(list(priors.values())), training).tolist()
+    learned = zip(priors, weights, strict=True)
     return ToxicityModel(intercept, {feature: weight for feature, weight in learned if weight > 0})
 
 
@@ -157,8 +161,8 @@ def _decoded(raw: pa.Array) -> Iterator[str]:
     return (cell.as_py().decode(errors="replace") for cell in raw)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> set[str]:
-    """The features that are most surely more frequent in toxic texts, by the G-test."""
+def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The features most surely tied to toxic texts by the G-test, with their prior weights."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, SHARD_BYTES):
@@ -172,7 +176,7 @@ def _telling_features(examples: DataFrame, limit: int) -> set[str]:
 
     n_toxic, n = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     if not 0 < n_toxic < n:
-        return set()
+        return {}
     counts = (
         examples.mapInArrow(count, "feature STRING, toxic LONG, texts LONG")
         .groupBy("feature")
@@ -186,7 +190,10 @@ def _telling_features(examples: DataFrame, limit: int) -> set[str]:
     toxic, having = F.col("toxic"), F.col("texts")
     evidence = surprise(toxic, having) + surprise(n_toxic - toxic, n - having)
     telling = counts.where((toxic * n > having * n_toxic) & (evidence >= MIN_EVIDENCE))
-    return {row.feature for row in telling.orderBy(evidence.desc(), "feature").head(limit)}
+    hits, misses = toxic + 2 * n_toxic / n, having - toxic + 2 * (n - n_toxic) / n
+    log_ratio = F.log(hits / misses * (n - n_toxic) / n_toxic)
+    prior = F.greatest(log_ratio - CAUTION * F.sqrt(1 / hits + 1 / misses), F.lit(0.0))
+    return dict(telling.orderBy(evidence.desc(), "feature").select("feature", prior).head(limit))
 
 
 def _feature_rows(
@@ -222,7 +229,7 @@ def _feature_rows(
     return described.groupBy(*key).agg(F.sum("n").alias("n")).orderBy(*key).toArrow()
 
 
-def _minimize(rows: pa.Table, width: int, training: Training) -> np.ndarray:
+def _minimize(rows: pa.Table, priors: np.ndarray, training: Training) -> np.ndarray:
     """The weights and, last, the intercept with the least penalised loss, by projected Adam."""
     has, lacks = (rows[name].combine_chunks() for name in ("has", "lacks"))
     row = np.concatenate([part.value_parent_indices().to_numpy() for part in (has, lacks)])
@@ -239,12 +246,13 @@ def _minimize(rows: pa.Table, width: int, training: Training) -> np.ndarray:
         total = np.bincount(row, sign * weights[column], len(n))
         error = sigmoid(total + intercept) - label
         slope = n * np.where(is_pair, 2 * training.fairness * total, error)
-        by_weight = np.bincount(column, sign * slope[row], width) + training.l2 * weights
+        by_weight = np.bincount(column, sign * slope[row], len(priors))
         by_intercept = slope[~is_pair].sum() + (harmless + toxic) * sigmoid(intercept) - toxic
-        return np.append(by_weight + training.l1, by_intercept)
+        return np.append(by_weight + training.l1 + training.l2 * (weights - priors), by_intercept)
 
-    point, momentum, scale = np.zeros((3, width + 1))
-    point[-1] = math.log((n[label == 1].sum() + toxic) / (n[label == 0].sum() + harmless))
+    odds = (n[label == 1].sum() + toxic) / (n[label == 0].sum() + harmless)
+    point = np.append(priors, math.log(odds))
+    momentum, scale = np.zeros((2, len(point)))
     for step in range(training.steps):
         slopes = gradient(point[:-1], point[-1])
         momentum += 0.2 * (slopes - momentum)
