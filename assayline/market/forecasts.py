@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayline.functions.columns import named
 from assayline.market.daily import INDEX_DAYS
 from assayline.operators.lineage import materialize
-from assayline.operators.regression import LinearModel, fit_ridge
+from assayline.operators.regression import LinearModel, fit_huber, fit_ridge
 
 # A larger daily move is a slipped decimal point rather than a market event.
 PLAUSIBLE_RETURN_PCT = 30
@@ -30,9 +30,11 @@ RETURN_PREDICTORS = (
 )
 
 VOLATILITY_HORIZON_DAYS = 21
-PLAUSIBLE_VOLATILITY_PCT = 15
 TYPICAL_VIX = 18
 
+# The error in log volatility up to which a training row has its full weight.
+ORDINARY_LOG_ERROR = 0.25
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -80,14 +82,17 @@ def next_day_returns(features: DataFrame) -> Forecast:
     return Forecast(rows, model)
 
 
-def next_month_volatility(features: DataFrame) -> Forecast:
+def next_month_volatility(
+    features: DataFrame, max_move_pct: float = PLAUSIBLE_RETURN_PCT
+) -> Forecast:
     """A log-linear model of the volatility over the coming 21 traded days.
 
     Volatility clusters and then reverts, so the predictors are the index's mean absolute return
-    lately and over its whole past, and the level of the volatility index. Implausible returns are
-    left out of those means; one of them inflates a plain rolling deviation for a month.
+    lately and over its whole past, and the level of the volatility index. Returns beyond
+    ``max_move_pct`` are left out of those means; one of them inflates a plain rolling deviation
+    for a month. The fit is robust, so every row with a finite target is trained on.
     """
-    move = F.expr(f"IF({_plausible('daily_return_pct')}, abs(daily_return_pct), NULL)")
+    move = F.when(F.abs("daily_return_pct") <= max_move_pct, F.abs("daily_return_pct"))
     usual_move = F.coalesce(F.avg(move).over(INDEX_DAYS.so_far), F.lit(0.0))
     recent_move = F.avg(move).over(INDEX_DAYS.trailing(VOLATILITY_HORIZON_DAYS))
     predictors = {
@@ -107,8 +112,8 @@ def next_month_volatility(features: DataFrame) -> Forecast:
         ),
     )
     training, test = (rows.where("rolling_vol_21d IS NOT NULL") for rows in _split(examples))
-    credible = training.where(f"target_vol <= {PLAUSIBLE_VOLATILITY_PCT}")
-    model = fit_ridge(credible, list(predictors), "log1p(target_vol)")
+    finite = training.where("target_vol < double('Infinity')")
+    model = fit_huber(finite, list(predictors), "log1p(target_vol)", ORDINARY_LOG_ERROR)
     predicted = F.greatest(F.expm1(model.score()), F.lit(0.0)) if model else "rolling_vol_21d"
     rows = test.select(
         "index_name", "trade_date", "rolling_vol_21d", "target_vol", *named(predicted_vol=predicted)

@@ -47,16 +47,20 @@ def stored_model(frame: DataFrame) -> LinearModel | None:
 
 
 def fit_ridge(
-    rows: DataFrame, predictors: Sequence[str], target: str, penalty: float = 1.0
+    rows: DataFrame,
+    predictors: Sequence[str],
+    target: str,
+    penalty: float = 1.0,
+    weight: str = "1D",
 ) -> LinearModel | None:
-    """Minimise squared errors plus ``penalty`` times the squared slopes; None without rows.
+    """Minimise weighted squared errors plus ``penalty`` times the squared slopes; None without rows.
 
     One aggregation sums the products of all pairs of columns, which is all that the normal
     equations need. Predictors are not scaled, and the intercept is not penalised.
     """
     terms = ["1D", *predictors, target]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = rows.selectExpr(*(f"sum({terms[i]} * {terms[j]})" for i, j in pairs)).first()
+    sums = rows.selectExpr(*(f"sum({weight} * {terms[i]} * {terms[j]})" for i, j in pairs)).first()
     if sums[0] is None:
         return None
     products = np.empty((len(terms), len(terms)))
@@ -67,6 +71,22 @@ def fit_ridge(
     return LinearModel(intercept, dict(zip(predictors, slopes, strict=True)))
 
 
+def fit_huber(
+    rows: DataFrame, predictors: Sequence[str], target: str, tolerance: float, rounds: int = 3
+) -> LinearModel | None:
+    """``fit_ridge`` in which errors beyond ``tolerance`` count by their size, not its square.
+
+    Every row takes part, but an outlier cannot drag the fit along. Each round is one more
+    aggregation, with the rows weighted by their errors in the round before.
+    """
+    model = fit_ridge(rows, predictors, target)
+    for _ in range(rounds if model else 0):
+        error = F.greatest(F.abs(F.expr(target) - model.score()), F.lit(tolerance))
+        weighted = rows.withColumn("_weight", tolerance / error)
+        model = fit_ridge(weighted, predictors, target, weight="_weight")
+    return model
+
+
 def fit_logistic(
     rows: DataFrame, predictors: Sequence[str], label: str, penalty: float = 1e-4
 ) -> LinearModel:

@@ -94,6 +94,15 @@ def test_volatility_forecast_beats_expecting_no_change(spark, warehouse):
     assert reported["naive_error"] == pytest.approx(errors.rolling_vol_21d)
 
 
+def test_volatility_forecast_learns_from_a_wild_index(spark, tmp_path, warehouse):
+    lines = [quote("A", day("2023-06-01") + timedelta(n), 100 + 25 * (n % 2)) for n in range(280)]
+    data_dir = write_raw_tables(tmp_path / "raw", index_quotes=lines, index_registry=[index("A")])
+    forecast = volatility_forecast(spark, data_dir, warehouse.root).dropna().toPandas()
+    assert stored_model(warehouse.read(market_tables.VOLATILITY_MODEL)) is not None
+    assert forecast.target_vol.min() > 15
+    np.testing.assert_allclose(forecast.predicted_vol, forecast.target_vol, rtol=0.02)
+
+
 def test_volatility_forecast_does_not_look_ahead(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=7)
     tables["index_quotes"] = [
