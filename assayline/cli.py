@@ -10,11 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.market import queries as market_queries
-from assayline.plans import market_incremental, retail_checks, revenue_timings
-from assayline.plans.market_refresh import ingest_index_files, refresh_market
+from assayline.market.feeds import BlockedRefresh, require_open
+from assayline.plans import (
+    market_benchmark,
+    market_incremental,
+    market_refresh,
+    retail_checks,
+    revenue_timings,
+)
 from assayline.plans.retail_ingest import ingest_retail, land_retail_text
 from assayline.plans.retail_refresh import refresh_retail
 from assayline.quality.rules import RuleViolation
+from assayline.retail import dashboard
 from assayline.retail.frames import RetailFrames
 from assayline.retail.queries import audit, customers, delivery, revenue
 from assayline.session import build_session
@@ -28,13 +35,21 @@ from assayline.streaming import retail as retail_streams
 LOG = logging.getLogger(__name__)
 
 LANDING_JOBS = {
-    "refresh-market": refresh_market,
     "refresh-retail": refresh_retail,
-    "ingest-market": ingest_index_files,
+    "ingest-market": market_refresh.ingest_index_files,
     "ingest-retail": ingest_retail,
     "land-retail-text": land_retail_text,
 }
 
+REFUSALS = (
+    ManifestError,
+    EmptySourceError,
+    RuleViolation,
+    FileNotFoundError,
+    BlockedRefresh,
+    market_benchmark.UnknownBenchmark,
+)
+
 STREAMS = ("index-daily", "risk-snapshot", "category-revenue", "reconciliation", "late-deliveries")
 
 
@@ -48,6 +63,7 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
     ]
     jobs += [
         market_incremental.market_incremental_refresh,
+        market_benchmark.market_benchmark_restatement,
         retail_checks.retail_publish_gate,
         revenue_timings.revenue_build_timings,
     ]
@@ -61,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return arguments.run(build_session(arguments.master), arguments) or 0
-    except (ManifestError, EmptySourceError, RuleViolation, FileNotFoundError) as error:
+    except REFUSALS as error:
         LOG.error("%s", error)
         return 1
 
@@ -74,13 +90,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assayline", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one spark-submit names")
     parser.add_argument("--show", type=int, default=60, help="result rows to print")
+    parser.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
+    parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, purpose: str, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, *needed: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(run=run)
-        for folder in folders:
-            options.add_argument(folder, required=True)
+        for flag in needed:
+            options.add_argument(flag, required=True)
         return options
 
     for name, job in LANDING_JOBS.items():
@@ -88,12 +106,26 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--manifest", help="by default the standard manifest")
         options.set_defaults(job=job)
 
-    command("merge-upload", _merge_upload, _summary(_merge_upload), "--data-dir", "--output-dir")
+    purpose = _summary(market_refresh.refresh_market)
+    refresh = command("refresh-market", _refresh_market, purpose, "--landing-dir", "--output-dir")
+    refresh.add_argument("--strict", action="store_true", help="stop if check-feeds would fail")
+    gate = command("check-feeds", _check_feeds, _summary(_check_feeds), "--landing-dir")
+    for options in (refresh, gate):
+        options.add_argument("--manifest", help="by default the standard manifest")
+        options.add_argument("--benchmark", help="the index to measure the others against")
+
+    folders = ("--data-dir", "--output-dir")
+    merge = command("merge-upload", _merge_upload, _summary(_merge_upload), *folders)
+    merge.add_argument("--derive", action="store_true", help="rebuild the other tables too")
+    command("restate-benchmark", _restate, _summary(_restate), "--output-dir", "--benchmark")
+    command("dashboard", _dashboard, _summary(_dashboard), "--output-dir")
+    gold = command("gold-report", _gold_report, _summary(_gold_report), "--output-dir")
+    gold.add_argument("name", choices=dashboard.GOLD_REPORTS)
     command("check-revenue", _check_revenue, _summary(_check_revenue), "--output-dir")
     command("rule-log", _rule_log, _summary(_rule_log), "--output-dir")
     command("sql", _sql, _summary(_sql), "--output-dir").add_argument("statement")
 
-    stream = command("stream", _stream, _summary(_stream), "--data-dir", "--output-dir")
+    stream = command("stream", _stream, _summary(_stream), *folders)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=1000)
@@ -115,6 +147,8 @@ def _parameters(job: Callable) -> list[str]:
 
 
 def _show(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.save:
+        result.write.save(arguments.save, arguments.format, header=True, escape='"')
     result.show(arguments.show, truncate=False)
 
 
@@ -123,9 +157,44 @@ def _load_landed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(result, arguments)
 
 
+def _refresh_market(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    places = arguments.landing_dir, arguments.output_dir, arguments.manifest
+    counts = market_refresh.refresh_market(spark, *places, arguments.benchmark, arguments.strict)
+    _show(counts, arguments)
+
+
+def _check_feeds(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Report the landed market feeds, blocking ones first, then fail if any blocks a refresh."""
+    feeds = market_refresh.check_landed_feeds(
+        spark, arguments.landing_dir, arguments.manifest, arguments.benchmark
+    )
+    for feed in feeds.orderBy(feeds.blocks_refresh.desc(), "index_name").toLocalIterator():
+        print(f"{feed.status:13}{feed.index_name or feed.feed_role}: last day {feed.last_date}")
+    require_open(feeds)
+
+
+def _restate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Move the published market tables to another benchmark, and show the signals that change."""
+    warehouse = Warehouse(spark, arguments.output_dir)
+    _show(market_benchmark.restate_benchmark(warehouse, arguments.benchmark), arguments)
+
+
+def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show every row of the revenue dashboard's tiles, from the published gold tables."""
+    tiles = dashboard.dashboard_tiles(Warehouse(spark, arguments.output_dir))
+    arguments.show = tiles.count()
+    _show(tiles, arguments)
+
+
+def _gold_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build a revenue report from the published gold tables, without any raw data."""
+    _show(dashboard.gold_report(Warehouse(spark, arguments.output_dir), arguments.name), arguments)
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build one table or report from raw Parquet tables."""
-    given = {name: getattr(arguments, name) for name in _parameters(arguments.job)}
+    offered = {name: getattr(arguments, name) for name in _parameters(arguments.job)}
+    given = {name: value for name, value in offered.items() if value is not None}
     _show(arguments.job(spark, **given), arguments)
 
 
@@ -135,6 +204,10 @@ def _merge_upload(spark: SparkSession, arguments: argparse.Namespace) -> None:
     registry = read_raw(spark, arguments.data_dir, "index_registry")
     warehouse = Warehouse(spark, arguments.output_dir)
     _show(market_incremental.merge_upload(warehouse, lines, registry), arguments)
+    if arguments.derive:
+        market_refresh.refresh_derived(warehouse)
+    else:
+        LOG.warning("The other market tables lack this upload until --derive or a refresh runs.")
 
 
 def _check_revenue(spark: SparkSession, arguments: argparse.Namespace) -> int:

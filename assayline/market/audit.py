@@ -72,19 +72,13 @@ def file_audit(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame, audit: DataFrame) -> DataFrame:
-    """The lines that are unregistered or invalid, unchanged, with their ``outcome``.
-
-    ``audit`` is the stored file audit. Its unregistered files are usually far fewer than the
-    registered ones, so the lines rarely have to be shuffled to meet them.
-    """
-    strangers = audit.where("NOT is_registered").selectExpr(
-        "source_file", "'unregistered' AS stranger"
-    )
-    marked = lookup_join(_with_defect(lines), broadcast_if_small(strangers), "source_file")
-    return marked.selectExpr(*lines.columns, "coalesce(stranger, defect) AS outcome").where(
-        "outcome IS NOT NULL"
-    )
+def rejected_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """The lines that are unregistered or invalid, unchanged, with their ``outcome``."""
+    files = broadcast_if_small(registry.selectExpr("source_file", "true AS is_registered"))
+    cells = [name for name in lines.columns if name.endswith("_text")]
+    outcome = "IF(is_registered, defect, 'unregistered') AS outcome"
+    marked = lookup_join(_with_defect(lines), files, "source_file")
+    return marked.selectExpr("source_file", *cells, "landed_at", outcome).dropna(subset="outcome")
 
 
 def missing_days(daily: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

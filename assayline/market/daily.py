@@ -9,6 +9,7 @@ from assayline.functions.columns import named
 from assayline.functions.dates import calendar_parts
 from assayline.functions.parsing import decimal_number, iso_date
 from assayline.functions.stats import percent_change
+from assayline.operators.joins import lookup_join
 from assayline.operators.series import Series
 
 BENCHMARK = "CORE 50"
@@ -61,26 +62,24 @@ def index_daily(quotes: DataFrame, registry: DataFrame, zero_is_stub: bool = Fal
     ``is_zero_ohlc`` marks a stub: a day whose open, high or low is missing, or with
     ``zero_is_stub`` also zero.
 
-    A file that is re-sent again and again can hold most of the lines. Its repeats collapse before
-    the shuffle, and the registry is joined afterwards, when no file has more rows than days. The
-    file's layout is unknown until then, so a winner is kept for either layout. Prices have their
-    own winner, which spares a job that needs only prices from reading the other cells.
+    The registry is joined first, so a job on some categories discards the other lines at the scan.
+    A file that is re-sent again and again can hold most of the lines; its repeats collapse before
+    the shuffle. Prices have their own winner, which spares a job that needs only prices from
+    reading the other cells.
     """
-
-    def greatest(*cells: str) -> str:
-        return f"max(struct({', '.join(cells)}))"
-
-    days = quotes.groupBy("source_file", "trade_date").agg(
+    registered = lookup_join(quotes, registry, "source_file", how="inner").withColumns(
+        {cell: F.when(F.col("has_volume"), F.col(cell)) for cell in VOLUME_CELLS}
+    )
+    days = registered.groupBy("index_name", "trade_date", "index_category").agg(
         *named(
-            prices=greatest(*PRICE_CELLS),
-            with_volume=greatest(*QUOTE_PRECEDENCE),
-            without_volume=greatest(*PRICE_CELLS, *VALUATION_CELLS),
+            prices=F.max(F.struct(*PRICE_CELLS)),
+            quote=F.max(F.struct(*QUOTE_PRECEDENCE)),
             ingestion_ts="max(ingestion_ts)",
         )
     )
     absent = "coalesce(prices.{}, 0) = 0" if zero_is_stub else "prices.{} IS NULL"
     is_stub = " OR ".join(absent.format(cell) for cell in ("open", "high", "low"))
-    return days.join(registry, "source_file").selectExpr(
+    return days.selectExpr(
         "trade_date",
         "index_name",
         "index_category",
@@ -88,11 +87,7 @@ def index_daily(quotes: DataFrame, registry: DataFrame, zero_is_stub: bool = Fal
         "prices.high",
         "prices.low",
         "prices.close",
-        *(f"IF(has_volume, with_volume.{cell}, NULL) AS {cell}" for cell in VOLUME_CELLS),
-        *(
-            f"IF(has_volume, with_volume.{cell}, without_volume.{cell}) AS {cell}"
-            for cell in VALUATION_CELLS
-        ),
+        *(f"quote.{cell}" for cell in (*VOLUME_CELLS, *VALUATION_CELLS)),
         f"{is_stub} AS is_zero_ohlc",
         "ingestion_ts",
     )

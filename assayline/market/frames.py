@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from assayline.market import daily, features, volatility
 from assayline.market.tables import QUOTE_RULES
-from assayline.quality.rules import keep_valid
+from assayline.operators.joins import lookup_join
+from assayline.quality.rules import Inspection, keep_valid
 from assayline.sources.raw import read_raw
 from assayline.sources.warehouse import INGESTION_STAMP
 
@@ -23,6 +24,12 @@ def dated_quotes(lines: DataFrame) -> DataFrame:
     return daily.with_trade_date(daily.read_numbers(lines)).withColumn(INGESTION_STAMP, ingested)
 
 
+def inspected_quotes(lines: DataFrame, registry: DataFrame) -> Inspection:
+    """The lines of registered files under the quote rules; other lines are not even counted."""
+    registered = lookup_join(lines, registry, "source_file", how="left_semi")
+    return Inspection(dated_quotes(registered), QUOTE_RULES)
+
+
 class MarketFrames:
     """Each attribute is a plan over the tables in ``data_dir``; nothing is read until it runs."""
 

@@ -14,18 +14,21 @@ from assayline.market import (
     audit,
     daily,
     distributions,
+    feeds,
     forecasts,
     rotation,
     tables,
     trends,
     volatility,
 )
-from assayline.market.frames import MarketFrames
+from assayline.market.daily import BENCHMARK
+from assayline.market.frames import MarketFrames, inspected_quotes
 from assayline.operators.joins import lookup_join
 from assayline.operators.lineage import materialize
 from assayline.operators.regression import model_frame
 from assayline.quality.rules import Inspection
 from assayline.sources.manifest import standard_manifest
+from assayline.sources.raw import read_raw
 from assayline.sources.warehouse import SUMMARY_STAMP, Warehouse, publish_result
 
 LOG = logging.getLogger(__name__)
@@ -36,7 +39,7 @@ def market_index_daily(
 ) -> DataFrame:
     """All index files as one series, with the highest close standing for each index and day."""
     market = MarketFrames(spark, data_dir)
-    quotes = Inspection(market.index_quotes, tables.QUOTE_RULES)
+    quotes = inspected_quotes(market.index_lines, market.registry)
     rows = daily.index_daily(quotes.rows, market.registry)
     return publish_result(tables.INDEX_DAILY, rows, output_dir, quotes)
 
@@ -73,10 +76,10 @@ def market_yearly_trends(
 
 
 def market_trends_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """One row with this year's best and worst index and the benchmark's latest valuation."""
-    row = trends.trends_summary(MarketFrames(spark, data_dir).returns)
+    row = trends.trends_summary(MarketFrames(spark, data_dir).returns, benchmark)
     return publish_result(tables.TRENDS_SUMMARY, row, output_dir)
 
 
@@ -98,10 +101,10 @@ def market_monthly_volatility(
 
 
 def market_volatility_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """One row with the wildest and calmest index now, the current regime and all-time extremes."""
-    row = volatility.volatility_summary(MarketFrames(spark, data_dir).volatility)
+    row = volatility.volatility_summary(MarketFrames(spark, data_dir).volatility, benchmark)
     return publish_result(tables.VOLATILITY_SUMMARY, row, output_dir)
 
 
@@ -116,39 +119,43 @@ def market_drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_monthly_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Monthly return, strength against the benchmark and rank of sector and broad indices."""
-    rows = rotation.sector_months(MarketFrames(spark, data_dir).daily)
+    rows = rotation.sector_months(MarketFrames(spark, data_dir).daily, benchmark)
     return publish_result(tables.SECTOR_MONTHS, rows, output_dir)
 
 
-def sector_momentum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sector_momentum(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Sector months with rolling relative strength and one of four momentum signals."""
-    months = rotation.sector_months(MarketFrames(spark, data_dir).daily)
+    months = rotation.sector_months(MarketFrames(spark, data_dir).daily, benchmark)
     return publish_result(tables.SECTOR_MOMENTUM, rotation.with_momentum(months), output_dir)
 
 
 def sector_leaders_laggards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Each month's three best and three worst sectors, one labelled row apiece."""
-    months = rotation.sector_months(MarketFrames(spark, data_dir).daily)
+    months = rotation.sector_months(MarketFrames(spark, data_dir).daily, benchmark)
     rows = rotation.leaders_and_laggards(months)
     return publish_result(tables.LEADERS_LAGGARDS, rows, output_dir)
 
 
 def sector_rotation_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """One row with the strongest and weakest sector of the last month and of the year."""
-    months = rotation.relative_strengths(MarketFrames(spark, data_dir).daily)
+    months = rotation.relative_strengths(MarketFrames(spark, data_dir).daily, benchmark)
     return publish_result(tables.ROTATION_SUMMARY, rotation.rotation_summary(months), output_dir)
 
 
-def sector_momentum_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_momentum_transitions(
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+) -> DataFrame:
     """The month-to-month transition table of the sectors' momentum signals."""
-    months = rotation.relative_strengths(MarketFrames(spark, data_dir).daily)
+    months = rotation.relative_strengths(MarketFrames(spark, data_dir).daily, benchmark)
     return rotation.momentum_transitions(rotation.with_momentum(months))
 
 
@@ -183,30 +190,33 @@ def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.return_tails(MarketFrames(spark, data_dir).returns)
 
 
-def market_benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_benchmark_beta(
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+) -> DataFrame:
     """How closely, and with what leverage, each index followed the benchmark in each year."""
-    return distributions.benchmark_beta(MarketFrames(spark, data_dir).returns)
+    return distributions.benchmark_beta(MarketFrames(spark, data_dir).returns, benchmark)
 
 
 def next_day_return_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A linear baseline's forecasts of the next daily return; its coefficients are published."""
+    """A linear baseline's forecasts of the next daily return; they and the model are published."""
+    warehouse = Warehouse(spark, output_dir)
     forecast = forecasts.next_day_returns(MarketFrames(spark, data_dir).features)
-    Warehouse(spark, output_dir).publish(tables.RETURN_MODEL, model_frame(spark, forecast.model))
-    return forecast.rows
+    warehouse.publish(tables.RETURN_MODEL, model_frame(spark, forecast.model))
+    return warehouse.publish(tables.RETURN_FORECAST, forecast.rows)
 
 
 def volatility_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecasts of next month's volatility; the model and its errors are published."""
+    """Forecasts of next month's volatility; they, the model and its errors are published."""
     warehouse = Warehouse(spark, output_dir)
     forecast = forecasts.next_month_volatility(MarketFrames(spark, data_dir).features)
     warehouse.publish(tables.VOLATILITY_MODEL, model_frame(spark, forecast.model))
     errors = warehouse.publish(tables.VOLATILITY_ERRORS, forecasts.volatility_errors(forecast.rows))
     LOG.info("Volatility forecast: %s", errors.drop(SUMMARY_STAMP).first().asDict())
-    return forecast.rows
+    return warehouse.publish(tables.VOLATILITY_FORECAST, forecast.rows)
 
 
 def market_file_audit(
@@ -217,13 +227,30 @@ def market_file_audit(
     files = warehouse.publish(
         tables.FILE_AUDIT, audit.file_audit(market.index_lines, market.registry)
     )
-    warehouse.publish(tables.QUARANTINE, audit.rejected_lines(market.index_lines, files))
+    warehouse.publish(tables.QUARANTINE, audit.rejected_lines(market.index_lines, market.registry))
     return files.drop(SUMMARY_STAMP)
 
 
-def market_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every rejected quote line as it landed, with the reason, to be mended and sent again."""
+    market = MarketFrames(spark, data_dir)
+    rows = audit.rejected_lines(market.index_lines, market.registry)
+    return publish_result(tables.QUARANTINE, rows, output_dir)
+
+
+def market_feed_gate(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Which feeds are absent, unusable or stale, and whether a refresh may start."""
+    market, vix_lines = MarketFrames(spark, data_dir), read_raw(spark, data_dir, "vix_quotes")
+    return feeds.feed_status(market.index_lines, market.registry, vix_lines, benchmark)
+
+
+def market_missing_days(
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+) -> DataFrame:
     """The gaps in each index's history, measured in days on which the benchmark traded."""
-    return audit.missing_days(MarketFrames(spark, data_dir).daily)
+    return audit.missing_days(MarketFrames(spark, data_dir).daily, benchmark)
 
 
 def market_expectation_report(

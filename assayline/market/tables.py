@@ -9,6 +9,7 @@ from assayline.sources.warehouse import (
     QUALITY,
     SILVER,
     SUMMARY_STAMP,
+    Partitioning,
     Table,
 )
 
@@ -35,6 +36,7 @@ INDEX_DAILY = Table(
     "market_index_daily",
     rules=(_NAMED_INDEX, warn("ohlc_sanity", "is_zero_ohlc OR close BETWEEN low AND high")),
     key=("index_name", "trade_date"),
+    partitioning=Partitioning("month", "date_format(trade_date, 'yyyy-MM')"),
 )
 DAILY_RETURNS = Table(
     SILVER,
@@ -71,6 +73,7 @@ MONTHLY_TRENDS = Table(
     "market_monthly_trends",
     rules=(warn("monthly_return_range", _PLAUSIBLE_MONTH),),
     key=("index_name", "trade_month_date"),
+    partitioning=Partitioning("year", "year(trade_month_date)"),
 )
 YEARLY_TRENDS = Table(GOLD, "market_yearly_trends")
 TRENDS_SUMMARY = Table(GOLD, "market_trends_summary", stamp=SUMMARY_STAMP)
@@ -86,12 +89,17 @@ LEADERS_LAGGARDS = Table(
 ROTATION_SUMMARY = Table(GOLD, "sector_rotation_summary", stamp=SUMMARY_STAMP)
 FORECAST_FEATURES = Table(GOLD, "market_forecast_features")
 RETURN_DISTRIBUTION = Table(GOLD, "market_return_distribution")
-RISK_SNAPSHOT = Table(GOLD, "market_risk_snapshot", key=("index_name",))
+RISK_SNAPSHOT = Table(GOLD, "market_risk_snapshot")
 
 QUARANTINE = Table(QUALITY, "market_quarantine", stamp=INGESTION_STAMP)
+MONTH_CHANGES = Table(QUALITY, "market_month_changes")
+SIGNAL_CHANGES = Table(QUALITY, "market_signal_changes")
+CHOSEN_BENCHMARK = Table(QUALITY, "market_benchmark")
 FILE_AUDIT = Table(QUALITY, "market_file_audit", stamp=SUMMARY_STAMP)
 EXPECTATION_REPORT = Table(QUALITY, "market_expectation_report", stamp=SUMMARY_STAMP)
 
 RETURN_MODEL = Table(MODELS, "next_day_return", stamp=SUMMARY_STAMP)
 VOLATILITY_MODEL = Table(MODELS, "volatility", stamp=SUMMARY_STAMP)
 VOLATILITY_ERRORS = Table(MODELS, "volatility_errors", stamp=SUMMARY_STAMP)
+RETURN_FORECAST = Table(GOLD, "next_day_return_forecast")
+VOLATILITY_FORECAST = Table(GOLD, "volatility_forecast")

@@ -34,6 +34,11 @@ def broadcast_if_small(narrow: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT)
     return F.broadcast(narrow) if narrow.count() <= row_limit else narrow
 
 
+def narrowed_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The dimension's rows whose key the facts hold. Few facts filter it without a shuffle."""
+    return dimension.join(broadcast_if_small(facts.select(key).distinct()), key, "left_semi")
+
+
 def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Non-null keys of ``children`` that ``parents`` lacks, as ``orphan_id`` with a ``row_count``.
 

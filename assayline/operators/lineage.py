@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 
 from assayline.session import new_folder
@@ -21,13 +18,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = scratch.store(frame)
     scratch.discard_on_exit()
     return stored
-
-
-@contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the copy goes with the block, so a stream piles none up."""
-    scratch = new_folder(frame.sparkSession, "scratch")
-    try:
-        yield scratch.store(frame)
-    finally:
-        scratch.discard()

@@ -57,16 +57,15 @@ def with_dense_rank(frame: DataFrame, value: str, group: Sequence[str], name: st
     return null_safe_join(frame, ranks, [*group, value], "inner")
 
 
-def with_percent_rank(frame: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the share of all other rows that hold a strictly lower number; nulls are lowest.
+def with_percent_rank(frame: DataFrame, value: str, name: str, *group: str) -> DataFrame:
+    """Add the share of the group's other rows that hold a strictly lower number; nulls are lowest.
 
     The frame is read more than once, so pass a stored or materialized one.
     """
-    levels = _ordered_levels(frame, value, [], "ASC", weight="count(*)")
+    levels = _ordered_levels(frame, value, group, "ASC", weight="count(*)")
     percent_rank = "coalesce(try_divide(_ahead, _total - 1), 0)"
-    return null_safe_join(
-        frame, levels.select(value, *named(**{name: percent_rank})), [value], "inner"
-    )
+    ranks = levels.select(*group, value, *named(**{name: percent_rank}))
+    return null_safe_join(frame, ranks, [*group, value], "inner")
 
 
 def _ordered_levels(

@@ -2,70 +2,58 @@
 
 Earlier raw lines are never read again. The best quote of a day is the best of its stored row and
 the newcomers, so any split of the lines into uploads, in any order and with any repeats, ends in
-the same tables as one build from all of them.
+the same tables as one build from all of them. The daily table is partitioned by month, and an
+upload rewrites only the months that it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.columns import named
 from assayline.functions.dates import utc_midnight, utc_month
 from assayline.market import daily, tables, trends
-from assayline.market.frames import MarketFrames, dated_quotes
-from assayline.operators.joins import broadcast_if_small
-from assayline.operators.lineage import materialize, materialized
-from assayline.quality.rules import Inspection
-from assayline.sources.warehouse import Warehouse
+from assayline.market.frames import MarketFrames, inspected_quotes
+from assayline.operators.frames import union_all
+from assayline.sources.warehouse import Change, Warehouse
 
 DAY_KEY = list(tables.INDEX_DAILY.key)
 MONTH_KEY = list(tables.MONTHLY_TRENDS.key)
+BY_MONTH = tables.INDEX_DAILY.partitioning
+MONTH_OF_DAY = "trunc(trade_date, 'month') AS trade_month_date"
 
 
 @dataclass(frozen=True)
 class DailyMerge:
-    """``changed`` holds the days that are new or beat their stored row; ``merged`` holds all."""
+    """The daily table during a merge; ``changed`` are the days that are new or beat their row."""
 
+    warehouse: Warehouse
     changed: DataFrame
-    merged: DataFrame
 
-    def days_from(self, starts: DataFrame) -> DataFrame:
-        """The merged days of the indices in ``starts``, each from its ``start`` if it has one."""
-        days = self.merged.join(broadcast_if_small(starts), "index_name")
-        return days.where("start IS NULL OR trade_date >= start")
+    def days(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The changed days, and the stored ones that stand: of the given partitions, or of all."""
+        if not self.warehouse.exists(tables.INDEX_DAILY):
+            return self.changed
+        stored = self.warehouse.read(tables.INDEX_DAILY, months)
+        return self.changed.unionByName(stored.join(self.changed, DAY_KEY, "left_anti"))
 
 
-@contextmanager
-def merging_days(
-    warehouse: Warehouse, lines: DataFrame, registry: DataFrame
-) -> Iterator[DailyMerge]:
-    """Merge raw quote lines into the daily table, as the last act of a ``with`` block.
-
-    The block updates whatever derives from that table. If the job stops before the end, the same
-    lines still show the same changed days next time, so repeating them finishes the work.
-    """
-    table, quotes = tables.INDEX_DAILY, Inspection(dated_quotes(lines), tables.QUOTE_RULES)
+def merge_days(change: Change, lines: DataFrame, registry: DataFrame) -> DailyMerge:
+    """Stage the daily table with raw quote lines merged into it."""
+    table, warehouse = tables.INDEX_DAILY, change.warehouse
+    quotes = inspected_quotes(lines, registry)
     days = daily.index_daily(quotes.rows, registry)
-    if not warehouse.exists(table):
-        with warehouse.upserting(table, days, quotes) as changed:
-            yield DailyMerge(changed, changed)
-        return
-    stored = warehouse.read(table)
-    with (
-        materialized(days) as newcomers,
-        warehouse.upserting(table, _winning_newcomers(newcomers, stored), quotes) as changed,
-    ):
-        untouched = stored.join(changed, DAY_KEY, "left_anti")
-        yield DailyMerge(changed, changed.unionByName(untouched))
+    if warehouse.exists(table):
+        newcomers = change.hold(days)
+        days = _winning_newcomers(newcomers, warehouse.read(table, BY_MONTH.values_in(newcomers)))
+    return DailyMerge(warehouse, change.upsert(table, days, quotes))
 
 
 def _winning_newcomers(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
-    # The semi join lets a small upload filter the stored table without shuffling it.
+    # The semi join lets a small upload filter the stored months without shuffling them.
     quote = f"struct({', '.join(daily.QUOTE_PRECEDENCE)})"
     rivals = stored.join(newcomers, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, f"{quote} AS rival")
     return (
@@ -76,40 +64,54 @@ def _winning_newcomers(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_upload(warehouse: Warehouse, lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Merge raw quote lines into the daily and monthly tables; return the months that changed."""
+    """Merge raw quote lines into the daily and monthly tables; return the months that changed.
+
+    Both tables and that report are published in one change. If an earlier merge was stopped while
+    publishing, it is finished first, and its months are reported too.
+    """
     table = tables.MONTHLY_TRENDS
-    with merging_days(warehouse, lines, registry) as merge:
+    reports = [warehouse.read(tables.MONTH_CHANGES)] if warehouse.resume(tables.MONTH_CHANGES) else []
+    with warehouse.changing(tables.INDEX_DAILY, table, tables.MONTH_CHANGES) as change:
+        merge = merge_days(change, lines, registry)
         if warehouse.exists(table):
-            before, after = _affected_months(warehouse.read(table), merge)
-            warehouse.upsert(table, after, removed=before.join(after, MONTH_KEY, "left_anti"))
+            before, after = _affected_months(change, merge)
+            change.upsert(table, after, removed=before.join(after, MONTH_KEY, "left_anti"))
         else:
-            months = trends.monthly_trends(daily.daily_returns(merge.merged))
-            after = warehouse.publish(table, months)
+            after = change.upsert(table, trends.monthly_trends(daily.daily_returns(merge.days())))
             before = after.where("false")
-    return month_changes(before, after)
+        change.replace(tables.MONTH_CHANGES, union_all([*reports, month_changes(before, after)]))
+    return warehouse.read(tables.MONTH_CHANGES)
 
 
-def _affected_months(stored: DataFrame, merge: DailyMerge) -> tuple[DataFrame, DataFrame]:
+def _affected_months(change: Change, merge: DailyMerge) -> tuple[DataFrame, DataFrame]:
     """The old and the new rows of each index from its first changed month on.
 
-    Earlier months are settled. Their stored figures feed the comparisons and rolling sums, and
-    only the days of the last one are read again, for the close that precedes the changed month.
+    Days are read only for a changed month and for the next one, whose first return starts from its
+    last close. Every other month lends its stored figures to the comparisons and rolling sums, and
+    stands in among the days with its close.
     """
-    is_affected = "trade_month_date >= first_changed"
-    changes = merge.changed.groupBy("index_name").agg(
-        *named(first_changed="trunc(min(trade_date), 'month')")
+    stored = change.warehouse.read(tables.MONTHLY_TRENDS)
+    changed = merge.changed.selectExpr("index_name", MONTH_OF_DAY, "true AS changed").distinct()
+    months = change.hold(
+        stored.join(changed, "index_name", "left_semi")
+        .join(changed, MONTH_KEY, "full")
+        .withColumn("redone", F.count("changed").over(daily.INDEX_MONTHS.trailing(2)) > 0)
+        .withColumn("affected", F.count("changed").over(daily.INDEX_MONTHS.so_far) > 0)
     )
-    history = stored.join(changes, "index_name")
-    settled = history.where(f"NOT {is_affected}")
-    starts = settled.groupBy("index_name").agg(*named(start="max(trade_month_date)"))
-
-    days = merge.days_from(changes.join(starts, "index_name", "left"))
-    fresh = trends.month_figures(daily.daily_returns(days).where("trade_date >= first_changed"))
-    figures = fresh.selectExpr("*", "true AS is_fresh").unionByName(
-        settled.selectExpr(*fresh.columns, "false AS is_fresh")
+    redone = months.where("redone").selectExpr(*MONTH_KEY, "trade_month_date AS trade_date")
+    settled = months.where("NOT redone")
+
+    days = merge.days(BY_MONTH.values_in(redone)).selectExpr("*", MONTH_OF_DAY)
+    closes = settled.selectExpr(
+        "index_name", "trade_month_date AS trade_date", "month_close AS close", "false is_zero_ohlc"
     )
-    after = trends.with_month_comparisons(figures).where("is_fresh").drop("is_fresh")
-    return history.where(is_affected).selectExpr(*stored.columns), materialize(after)
+    returns = daily.daily_returns(union_all([days.join(redone, MONTH_KEY, "left_semi"), closes]))
+    fresh = trends.month_figures(returns.dropna(subset="trade_month_date").drop("trade_month_date"))
+    figures = trends.with_month_comparisons(fresh.unionByName(settled.select(fresh.columns)))
+
+    affected = months.where("affected")
+    before = affected.where("total_trading_days IS NOT NULL").select(stored.columns)
+    return before, change.hold(figures.join(affected, MONTH_KEY, "left_semi"))
 
 
 def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def market_incremental_refresh(
     cut_off = lines.agg(F.max(utc_month("landed_at"))).first()[0]
     is_new = F.col("landed_at") >= utc_midnight(F.lit(cut_off))
 
-    quotes = Inspection(dated_quotes(lines.where(~is_new)), tables.QUOTE_RULES)
+    quotes = inspected_quotes(lines.where(~is_new), market.registry)
     days = warehouse.publish(
         tables.INDEX_DAILY, daily.index_daily(quotes.rows, market.registry), quotes
     )

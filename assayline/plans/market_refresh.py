@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.market import daily, distributions, features, rotation, tables, trends, volatility
+from assayline.market.feeds import feed_status, require_open
+from assayline.plans.market_benchmark import benchmark_choice, stored_benchmark
 from assayline.quality.rules import Inspection
 from assayline.session import run_together, temporary_settings
-from assayline.sources.landing import many_files_settings, read_registered_files, read_typed
+from assayline.sources.landing import (
+    NO_SURPLUS,
+    SURPLUS,
+    RegisteredFiles,
+    many_files_settings,
+    read_as_landed,
+    read_typed,
+)
 from assayline.sources.manifest import Source, load_manifest
 from assayline.sources.warehouse import Table, Warehouse
 
+LOG = logging.getLogger(__name__)
+
 PUBLISHED = (
     tables.INDEX_BRONZE,
     tables.VIX_BRONZE,
@@ -43,87 +55,122 @@ def ingest_index_files(
     registry = read_typed(spark, manifest["index_registry"], landing_dir)
     source = manifest["index_quotes"]
     with temporary_settings(spark, many_files_settings(spark)):
-        lines = read_registered_files(spark, source, landing_dir, registry)
+        files = RegisteredFiles(spark, source, landing_dir, registry)
+        files.check()
         return Warehouse(spark, output_dir).publish(
-            _under_rules_of(source, tables.INDEX_BRONZE), daily.read_numbers(lines)
+            _under_rules_of(source, tables.INDEX_BRONZE), daily.read_numbers(files.lines())
         )
 
 
+def check_landed_feeds(
+    spark: SparkSession,
+    landing_dir: str,
+    manifest_path: str | None = None,
+    benchmark: str | None = None,
+) -> DataFrame:
+    """The state of every configured feed, and whether a refresh may start."""
+    manifest = load_manifest(spark, "market", manifest_path)
+    benchmark = benchmark or manifest["index_registry"].benchmark or daily.BENCHMARK
+    registry = read_typed(spark, manifest["index_registry"], landing_dir).drop(SURPLUS)
+    vix_lines = read_as_landed(spark, manifest["vix_quotes"], landing_dir)
+    with temporary_settings(spark, many_files_settings(spark)):
+        files = RegisteredFiles(spark, manifest["index_quotes"], landing_dir, registry)
+        return feed_status(files.lines(), registry, vix_lines, benchmark)
+
+
 def refresh_market(
-    spark: SparkSession, landing_dir: str, output_dir: str | None, manifest_path: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None,
+    manifest_path: str | None = None,
+    benchmark: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild all market tables from the landed files, and return each table's row count.
 
-    Nothing is written if the manifest is unreadable or a file has no data rows. Every table is
-    built from the stored tables before it and replaced in one step, so after a stop the job is
-    simply run again.
+    Nothing is written if the manifest is unreadable or a file has no data rows. A registered file
+    that has not landed, or a benchmark without quotes, is logged; if ``strict``, either raises
+    ``BlockedRefresh`` instead. The benchmark defaults to the manifest's, then to the one last
+    chosen for the warehouse. Every table is built from the stored tables before it, so after a
+    stop the job is simply run again.
     """
-    manifest = load_manifest(spark, "market", manifest_path)
+    manifest, warehouse = load_manifest(spark, "market", manifest_path), Warehouse(spark, output_dir)
+    earlier_benchmark = stored_benchmark(warehouse)
+    benchmark = benchmark or manifest["index_registry"].benchmark or earlier_benchmark
+    if strict:
+        require_open(check_landed_feeds(spark, landing_dir, manifest_path, benchmark))
+
     indices, vix_source = manifest["index_quotes"], manifest["vix_quotes"]
-    registry = read_typed(spark, manifest["index_registry"], landing_dir)
+    registry = read_typed(spark, manifest["index_registry"], landing_dir).drop(SURPLUS)
     vix_lines = read_typed(spark, vix_source, landing_dir)
-    warehouse = Warehouse(spark, output_dir)
     with temporary_settings(spark, many_files_settings(spark)):
-        index_lines = read_registered_files(spark, indices, landing_dir, registry)
+        files = RegisteredFiles(spark, indices, landing_dir, registry)
+        files.check()
         bronze = warehouse.publish_together(
             {
-                _under_rules_of(indices, tables.INDEX_BRONZE): daily.read_numbers(index_lines),
+                _under_rules_of(indices, tables.INDEX_BRONZE): daily.read_numbers(files.lines()),
                 _under_rules_of(vix_source, tables.VIX_BRONZE): daily.read_numbers(vix_lines),
             }
         )
+    if benchmark != earlier_benchmark:
+        warehouse.publish(tables.CHOSEN_BENCHMARK, benchmark_choice(spark, benchmark))
 
     quotes, vix_quotes = (
         Inspection(daily.with_trade_date(rows), tables.QUOTE_RULES) for rows in bronze
     )
     publish = warehouse.publish
-    days, vix = run_together(
+    run_together(
         spark,
         lambda: publish(tables.INDEX_DAILY, daily.index_daily(quotes.rows, registry), quotes),
         lambda: publish(tables.VIX_DAILY, daily.vix_daily(vix_quotes.rows), vix_quotes),
     )
-    run_together(
-        spark,
-        lambda: _publish_return_tables(warehouse, days, vix),
-        lambda: _publish_rotation(warehouse, days),
-    )
+    refresh_derived(warehouse)
     return warehouse.row_counts(PUBLISHED)
 
 
-def _under_rules_of(source: Source, table: Table) -> Table:
-    return replace(table, rules=source.rules)
-
-
-def _publish_return_tables(warehouse: Warehouse, days: DataFrame, vix: DataFrame) -> None:
+def refresh_derived(warehouse: Warehouse) -> None:
+    """Rebuild all tables that derive from the stored daily ones, as is due after merged uploads."""
+    days, vix = map(warehouse.read, (tables.INDEX_DAILY, tables.VIX_DAILY))
+    benchmark = stored_benchmark(warehouse)
     publish = warehouse.publish
     returns = publish(tables.DAILY_RETURNS, daily.daily_returns(days))
     run_together(
         warehouse.spark,
-        lambda: _publish_volatility(warehouse, returns, vix),
-        lambda: _publish_trends(warehouse, returns),
+        lambda: _publish_volatility(warehouse, returns, vix, benchmark),
+        lambda: _publish_rotation(warehouse, returns, benchmark),
+        lambda: _publish_trends(warehouse, returns, benchmark),
         lambda: publish(tables.FORECAST_FEATURES, features.forecast_features(returns, vix)),
         lambda: publish(tables.RETURN_DISTRIBUTION, distributions.return_distribution(returns)),
     )
 
 
-def _publish_trends(warehouse: Warehouse, returns: DataFrame) -> None:
+def _under_rules_of(source: Source, table: Table) -> Table:
+    return replace(table, rules=(*source.rules, NO_SURPLUS), unstored=(SURPLUS,))
+
+
+def _publish_trends(warehouse: Warehouse, returns: DataFrame, benchmark: str) -> None:
     monthly = warehouse.publish(tables.MONTHLY_TRENDS, trends.monthly_trends(returns))
     warehouse.publish(tables.YEARLY_TRENDS, trends.yearly_trends(monthly))
-    warehouse.publish(tables.TRENDS_SUMMARY, trends.trends_summary(returns))
+    warehouse.publish(tables.TRENDS_SUMMARY, trends.trends_summary(returns, benchmark))
 
 
-def _publish_volatility(warehouse: Warehouse, returns: DataFrame, vix: DataFrame) -> None:
+def _publish_volatility(
+    warehouse: Warehouse, returns: DataFrame, vix: DataFrame, benchmark: str
+) -> None:
     risks = warehouse.publish(tables.DAILY_VOLATILITY, volatility.daily_volatility(returns, vix))
     warehouse.publish_together(
         {
             tables.GOLD_DAILY_VOLATILITY: risks,
             tables.MONTHLY_VOLATILITY: volatility.monthly_volatility(risks),
-            tables.VOLATILITY_SUMMARY: volatility.volatility_summary(risks),
+            tables.VOLATILITY_SUMMARY: volatility.volatility_summary(risks, benchmark),
         }
     )
 
 
-def _publish_rotation(warehouse: Warehouse, days: DataFrame) -> None:
-    months = warehouse.publish(tables.SECTOR_MONTHS, rotation.sector_months(days))
+def _publish_rotation(warehouse: Warehouse, days: DataFrame, benchmark: str) -> None:
+    months = warehouse.publish(tables.SECTOR_MONTHS, rotation.sector_months(days, benchmark))
+    if months.where("relative_strength IS NOT NULL").isEmpty():
+        LOG.warning("The benchmark %s has no monthly returns: no relative strength", benchmark)
     warehouse.publish_together(
         {
             tables.SECTOR_MOMENTUM: rotation.with_momentum(months),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayline.functions.columns import named, quoted
 from assayline.operators.frames import union_all
 from assayline.session import run_together
-from assayline.sources.landing import read_as_text, read_typed
+from assayline.sources.landing import NO_SURPLUS, SURPLUS, read_as_text, read_typed
 from assayline.sources.manifest import Manifest, Source, load_manifest
 from assayline.sources.warehouse import BRONZE, INGESTION_STAMP, Publication, Table, Warehouse
 
@@ -21,7 +21,8 @@ LINEAGE_COLUMNS = ("source_file", "ingest_ts")
 
 def bronze_table(source: Source) -> Table:
     """The bronze table of a source, under the source's name and rules."""
-    return Table(BRONZE, source.name, source.rules, stamp=INGESTION_STAMP)
+    rules = (*source.rules, NO_SURPLUS)
+    return Table(BRONZE, source.name, rules, stamp=INGESTION_STAMP, unstored=(SURPLUS,))
 
 
 def publish_bronze(
@@ -73,7 +74,7 @@ def land_retail_text(
     warehouse = Warehouse(spark, output_dir)
 
     def land(source: Source) -> DataFrame:
-        table = Table(TEXT_LAYER, source.name, stamp="ingest_ts")
+        table = Table(TEXT_LAYER, source.name, (NO_SURPLUS,), "ingest_ts", unstored=(SURPLUS,))
         stored = warehouse.publish(table, read_as_text(spark, source, landing_dir))
         return _column_profile(source.name, stored)
 

@@ -2,7 +2,8 @@
 
 A customer here is a person (``customer_unique_id``), who gets a new ``customer_id`` at every
 checkout. Everything per person is an aggregate rather than a window, so a reseller with millions
-of orders is summed up where its rows lie.
+of orders is summed up where its rows lie. Given ``snapshot`` columns, a builder segments each
+snapshot on its own.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from assayline.operators.ranking import with_percent_rank
 
 PERSON = "customer_unique_id"
 RECENT_MONTHS = 12
+IS_DELIVERED = "lower(order_status) = 'delivered'"
 
 # Where the upper tiers begin: by spend percentile for value, and by number of orders for volume.
 VALUE_TIER_FLOORS = {"Medium": 0.40, "High": 0.85}
@@ -34,7 +36,7 @@ def recent_delivered_orders(
     orders: DataFrame, totals: DataFrame, customers: DataFrame, months: int = RECENT_MONTHS
 ) -> DataFrame:
     """Delivered orders of the months before the latest of them, with their value and buyer."""
-    delivered = orders.where("lower(order_status) = 'delivered'")
+    delivered = orders.where(IS_DELIVERED)
     anchor = delivered.agg(F.max("order_purchase_timestamp")).scalar()
     opening = utc_midnight(F.add_months(utc_date("anchor_date"), -months))
     recent = delivered.withColumn("anchor_date", anchor).where(
@@ -45,16 +47,18 @@ def recent_delivered_orders(
     )
 
 
-def customer_activity(recent: DataFrame) -> DataFrame:
+def customer_activity(recent: DataFrame, *snapshot: str) -> DataFrame:
     """Each person's spend and number of orders."""
-    return recent.groupBy(PERSON).agg(
+    return recent.groupBy(*snapshot, PERSON).agg(
         *named(total_price_unique_cust=money_sum("total_price"), order_volume="count(*)")
     )
 
 
-def with_value_tier(people: DataFrame) -> DataFrame:
+def with_value_tier(people: DataFrame, *snapshot: str) -> DataFrame:
     """Add each person's exact spend percentile among all people, and the tier it falls in."""
-    ranked = with_percent_rank(materialize(people), "total_price_unique_cust", "spend_percentile")
+    ranked = with_percent_rank(
+        materialize(people), "total_price_unique_cust", "spend_percentile", *snapshot
+    )
     return ranked.select(
         "*",
         *named(
@@ -86,12 +90,12 @@ def volume_tiers(recent: DataFrame) -> DataFrame:
     return with_volume_tier(customer_activity(recent).drop("total_price_unique_cust"))
 
 
-def both_tiers(recent: DataFrame) -> DataFrame:
+def both_tiers(recent: DataFrame, *snapshot: str) -> DataFrame:
     """The columns of ``spend_tiers`` and ``volume_tiers`` together, without joining the two."""
-    return with_volume_tier(with_value_tier(customer_activity(recent)))
+    return with_volume_tier(with_value_tier(customer_activity(recent, *snapshot), *snapshot))
 
 
-def personas(tiers: DataFrame) -> DataFrame:
+def personas(tiers: DataFrame, *snapshot: str) -> DataFrame:
     """People with both tiers, and the persona that these add up to."""
     persona = """
         CASE WHEN value_segment = 'High' THEN 'VIP'
@@ -100,6 +104,7 @@ def personas(tiers: DataFrame) -> DataFrame:
              ELSE 'Casual Buyer'
         END"""
     return tiers.selectExpr(
+        *snapshot,
         PERSON,
         "total_price_unique_cust",
         "spend_percentile",

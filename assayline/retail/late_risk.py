@@ -39,15 +39,22 @@ MAX_PROMISED_DAYS = 90
 MAX_DISTANCE_KM = 4000
 
 
-def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehouse) -> DataFrame:
+def train_and_score(
+    deliveries: DataFrame,
+    rollup: DataFrame,
+    warehouse: Warehouse,
+    max_promised_days: int = MAX_PROMISED_DAYS,
+    max_distance_km: float = MAX_DISTANCE_KM,
+) -> DataFrame:
     """``late_probability`` for every order of the test period; 0 if there is nothing to learn from.
 
     All that scoring needs is published: coefficients, track records, and the defaults that stand
-    in for missing values. So is the area under the ROC curve.
+    in for missing values. So are the scores and the area under their ROC curve. A promise or a
+    route beyond its limit counts as missing; its order is trained on and scored all the same.
     """
     spark, publish = warehouse.spark, warehouse.publish
-    orders = materialize(_checkouts(deliveries))
-    parcels = materialize(_parcels(rollup, orders))
+    orders = materialize(_checkouts(deliveries, max_promised_days))
+    parcels = materialize(_parcels(rollup, orders, max_distance_km))
     sellers, states, usual_rate = run_together(
         spark,
         lambda: publish(tables.LATE_RISK_SELLERS, _track_records(parcels, "seller_id")),
@@ -65,6 +72,7 @@ def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehou
     scores = orders.where("is_test").select(
         "order_id", "is_late", probability.alias("late_probability")
     )
+    scores = publish(tables.LATE_RISK_SCORES, scores)
     stand_ins = [("usual_late_rate", usual_rate), *defaults.items()]
     run_together(
         spark,
@@ -75,7 +83,7 @@ def train_and_score(deliveries: DataFrame, rollup: DataFrame, warehouse: Warehou
     return scores
 
 
-def _checkouts(deliveries: DataFrame) -> DataFrame:
+def _checkouts(deliveries: DataFrame, max_promised_days: int) -> DataFrame:
     """What checkout knows of each dated order. Only training orders have a ``label``."""
     dated = deliveries.where("order_purchase_date IS NOT NULL")
     age = F.datediff(dated.agg(F.max("order_purchase_date")).scalar(), "order_purchase_date")
@@ -85,7 +93,7 @@ def _checkouts(deliveries: DataFrame) -> DataFrame:
         "is_late",
         "is_test",
         "IF(is_test, NULL, is_late) AS label",
-        f"IF({promised} BETWEEN 0 AND {MAX_PROMISED_DAYS}, log1p({promised}), NULL)"
+        f"IF({promised} BETWEEN 0 AND {max_promised_days}, log1p({promised}), NULL)"
         " AS log_promised_days",
         "customer_state",
         "customer_lat",
@@ -93,10 +101,10 @@ def _checkouts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _parcels(rollup: DataFrame, orders: DataFrame) -> DataFrame:
+def _parcels(rollup: DataFrame, orders: DataFrame, max_km: float) -> DataFrame:
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     return shipments(rollup, orders).select(
-        "order_id", "seller_id", "label", F.when(km <= MAX_DISTANCE_KM, km).alias("km")
+        "order_id", "seller_id", "label", F.when(km <= max_km, km).alias("km")
     )
 
 

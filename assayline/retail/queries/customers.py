@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from assayline.operators.lineage import materialize
 from assayline.quality.rules import Inspection
-from assayline.retail import customer_clusters, customer_reports, customers, tables
+from assayline.retail import (
+    customer_clusters,
+    customer_history,
+    customer_reports,
+    customers,
+    tables,
+)
 from assayline.retail.frames import RetailFrames
 from assayline.sources.warehouse import publish_result
 
@@ -51,6 +57,22 @@ def customer_personas(
     return publish_result(tables.CUSTOMER_PERSONAS, customers.personas(tiers), output_dir)
 
 
+def customer_persona_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How people move between personas from year to year; their yearly history is published."""
+    retail = RetailFrames(spark, data_dir)
+    totals = customers.order_totals(retail.items)
+    rows = customer_history.persona_history(retail.orders, totals, retail.customers)
+    history = publish_result(tables.PERSONA_HISTORY, rows, output_dir)
+    return customer_history.persona_migration(history)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly cohort of first-time buyers: how many return, and their revenue so far."""
+    return customer_history.cohort_value(RetailFrames(spark, data_dir).fact)
+
+
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personas redrawn by k-means on spend and order volume, instead of fixed thresholds."""
     tiers = customers.both_tiers(RetailFrames(spark, data_dir).buyers_orders)
@@ -98,7 +120,9 @@ def customer_order_history(
 ) -> DataFrame:
     """All orders of one person; by default of the one with the most checkout identities."""
     retail = RetailFrames(spark, data_dir)
-    who = F.lit(person) if person else customer_reports.most_frequent_buyer(retail.customers)
+    who = (
+        customer_reports.most_frequent_buyer(retail.customers) if person is None else F.lit(person)
+    )
     return customer_reports.order_history(
         who, retail.customers, retail.orders, retail.items, retail.bronze("raw_order_payments")
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.operators.lineage import materialize
-from assayline.retail import revenue, revenue_marts, revenue_reports, tables
+from assayline.retail import dashboard, revenue, revenue_marts, revenue_reports, tables
 from assayline.retail.frames import RetailFrames
-from assayline.sources.warehouse import publish_result
+from assayline.sources.warehouse import Warehouse, publish_result
 
 
 def payments_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,6 +101,24 @@ def revenue_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_result(tables.REVENUE_SUMMARY, row, output_dir)
 
 
+def revenue_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the five revenue gold tables, and serve the dashboard's tiles from them."""
+    retail, warehouse = RetailFrames(spark, data_dir), Warehouse(spark, output_dir)
+    fact = materialize(retail.fact.selectExpr(*revenue_marts.FACT_COLUMNS))
+    _, *breakdowns = warehouse.publish_together(
+        {
+            tables.REVENUE_MONTHLY: revenue_marts.revenue_monthly(fact),
+            tables.REVENUE_BY_CATEGORY: retail.revenue_by_category,
+            tables.REVENUE_BY_STATE: revenue_marts.revenue_by_state(fact),
+            tables.REVENUE_BY_PAYMENT: revenue_marts.revenue_by_payment(fact),
+        }
+    )
+    warehouse.publish(tables.REVENUE_SUMMARY, revenue_marts.revenue_summary(fact, *breakdowns))
+    return dashboard.dashboard_tiles(warehouse)
+
+
 def revenue_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and growth as a rounded report in calendar order."""
     monthly = revenue_marts.revenue_monthly(RetailFrames(spark, data_dir).anonymous_fact)
@@ -142,7 +160,9 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_sample_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue as estimated from reproducible samples of half and a tenth of the orders."""
-    return revenue_reports.sampled_revenue(RetailFrames(spark, data_dir).anonymous_fact)
+    retail = RetailFrames(spark, data_dir)
+    headers = revenue.order_headers(retail.orders)
+    return revenue_reports.sampled_revenue(headers, retail.uncategorised_lines)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from assayline.functions.columns import Expression, named
 from assayline.functions.money import money_sum
+from assayline.operators.frames import union_all
+from assayline.operators.joins import broadcast_if_small
+from assayline.operators.lineage import materialize
 from assayline.operators.ranking import top_overall
 from assayline.operators.sampling import DEFAULT_SEED, in_sample
 from assayline.operators.series import Series
+from assayline.retail.revenue import items_per_order
 from assayline.retail.revenue_marts import MONTH, dated_revenue
 
 TOP_LIST_LENGTH = 10
@@ -63,12 +67,13 @@ def payment_totals(by_payment: DataFrame) -> DataFrame:
 
 def _all_time(mart: DataFrame, member: str, **measures: Expression) -> DataFrame:
     totals = named(total_revenue=money_sum("total_revenue"), total_orders="sum(total_orders)")
-    return mart.groupBy(member).agg(*totals, *named(**measures))
+    members = mart.groupBy(member).agg(*totals, *named(**measures))
+    return members.orderBy(F.desc("total_revenue"), member)
 
 
 def rank_movement(by_category: DataFrame, ranks: int = LEADING_RANKS) -> DataFrame:
     """Each month's leading categories, with where they stood one calendar month before."""
-    return by_category.select(
+    standings = by_category.select(
         MONTH,
         "product_category_en",
         "category_rank_in_month",
@@ -76,7 +81,9 @@ def rank_movement(by_category: DataFrame, ranks: int = LEADING_RANKS) -> DataFra
             share_pct="revenue_share_of_month * 100",
             previous_rank=CATEGORY_MONTHS.months_earlier("category_rank_in_month", 1),
         ),
-    ).where(f"category_rank_in_month <= {ranks}")
+    )
+    leading = standings.where(f"category_rank_in_month <= {ranks}")
+    return leading.orderBy(MONTH, "category_rank_in_month", "product_category_en")
 
 
 def payment_mix(order_payments: DataFrame) -> DataFrame:
@@ -87,22 +94,44 @@ def payment_mix(order_payments: DataFrame) -> DataFrame:
 
 
 def sampled_revenue(
-    fact: DataFrame, percents: Sequence[int] = SAMPLE_PERCENTS, seed: int = DEFAULT_SEED
+    orders: DataFrame,
+    lines: DataFrame,
+    percents: Sequence[int] = SAMPLE_PERCENTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Monthly revenue scaled up from random samples of orders, one sample per percentage."""
+    """Monthly revenue scaled up from random samples of order headers, one sample per percentage.
+
+    Only for a month from which nothing was drawn are all lines consulted, to see if it sold at all.
+    """
+    estimates = materialize(drawn_revenue(orders, lines, percents, seed))
+    # The calendar bounds this side: it has one row per month and percentage.
+    undrawn = dated_revenue(orders).join(F.broadcast(estimates), MONTH, "left_anti")
+    if undrawn.isEmpty():
+        return estimates
+    sold = lines.join(broadcast_if_small(undrawn.select("order_id", MONTH)), "order_id")
+    months = sold.select(MONTH).distinct().withColumn("sample_pct", F.explode(F.lit(list(percents))))
+    return union_all([estimates, months]).fillna(0)
+
+
+def drawn_revenue(
+    orders: DataFrame, lines: DataFrame, percents: Sequence[int], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The estimates for months with a drawn order. Both scans keep only the largest sample."""
+    largest = in_sample("order_id", max(percents) / 100, seed)
     draws = [
         F.struct(*named(sample_pct=F.lit(pct), drawn=in_sample("order_id", pct / 100, seed)))
         for pct in percents
     ]
-    drawn_revenue = money_sum("IF(drawn, revenue_total, 0)")
+    revenue = money_sum("IF(drawn, revenue_total, 0)")
     return (
-        dated_revenue(fact)
+        dated_revenue(orders.where(largest))
+        .join(items_per_order(lines.where(largest)), "order_id")
         .select(MONTH, "revenue_total", F.inline(F.array(*draws)))
         .groupBy("sample_pct", MONTH)
         .agg(
             *named(
                 sampled_orders="count_if(drawn)",
-                estimated_revenue=drawn_revenue * F.expr("100 / sample_pct"),
+                estimated_revenue=revenue * F.expr("100 / sample_pct"),
             )
         )
     )

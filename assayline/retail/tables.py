@@ -3,7 +3,15 @@
 from assayline.functions.columns import one_of
 from assayline.functions.money import reconciles
 from assayline.quality.rules import drop, fail, warn
-from assayline.sources.warehouse import GOLD, MODELS, QUALITY, SILVER, SUMMARY_STAMP, Table
+from assayline.sources.warehouse import (
+    GOLD,
+    MODELS,
+    QUALITY,
+    SILVER,
+    SUMMARY_STAMP,
+    Partitioning,
+    Table,
+)
 
 # The values that the marketplace's systems are known to use.
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
@@ -139,13 +147,25 @@ DELIVERY_SUMMARY = Table(GOLD, "delivery_summary", stamp=SUMMARY_STAMP)
 CUSTOMER_PERSONAS = Table(
     GOLD, "customer_personas", rules=(fail("known_persona", one_of("customer_persona", PERSONAS)),)
 )
+PERSONA_HISTORY = Table(GOLD, "customer_persona_history")
 
 LIVE_CATEGORY_REVENUE = Table(
-    GOLD, "live_revenue_by_category", key=("order_purchase_month", "product_category_en")
+    GOLD,
+    "live_revenue_by_category",
+    key=("order_purchase_month", "product_category_en"),
+    partitioning=Partitioning("year", "year(order_purchase_month)"),
+)
+LIVE_RECONCILIATION = Table(
+    GOLD,
+    "live_payment_reconciliation",
+    key=("order_id",),
+    partitioning=Partitioning("day", "first_seen"),
 )
-LIVE_RECONCILIATION = Table(GOLD, "live_payment_reconciliation", key=("order_id",))
 LIVE_LATE_DELIVERIES = Table(
-    GOLD, "live_late_delivery_windows", key=("window_start", "customer_state")
+    GOLD,
+    "live_late_delivery_windows",
+    key=("window_start", "customer_state"),
+    partitioning=Partitioning("year", "year(window_start)"),
 )
 
 EXPECTATION_REPORT = Table(QUALITY, "retail_expectation_report", stamp=SUMMARY_STAMP)
@@ -155,3 +175,4 @@ LATE_RISK_DEFAULTS = Table(MODELS, "late_delivery_risk_defaults")
 LATE_RISK_SELLERS = Table(MODELS, "late_delivery_seller_records")
 LATE_RISK_STATES = Table(MODELS, "late_delivery_state_records")
 LATE_RISK_QUALITY = Table(MODELS, "late_delivery_risk_quality", stamp=SUMMARY_STAMP)
+LATE_RISK_SCORES = Table(GOLD, "late_delivery_risk")

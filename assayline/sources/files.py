@@ -19,6 +19,18 @@ def _file_system(spark: SparkSession, path: str) -> JavaObject:
     return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, those of no length included.
+
+    No scan returns a row for such a file. The listing exists already and never leaves the JVM.
+    """
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 class Files:
     """The Hadoop file system behind ``location``: a local disk, HDFS or an object store."""
 
@@ -29,6 +41,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether anything has this path or fits it as a glob."""
+        return self.exists(pattern) or bool(self._system.globStatus(self._path(pattern)))
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's visible entries; none if the folder is absent."""
         if not self.exists(folder):
@@ -36,11 +52,6 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among a glob's matches; the others stay in the JVM."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -55,6 +66,12 @@ class Files:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new path, which nothing may have yet."""
+        self._system.mkdirs(self._path(posixpath.dirname(target)))
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot move {path} to {target}.")
+
 
 class NewFolder:
     """A folder under ``parent`` with a random name, which therefore belongs to this run alone.
@@ -77,4 +94,5 @@ class NewFolder:
         self._system.delete(self._path, True)
 
     def discard_on_exit(self) -> None:
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

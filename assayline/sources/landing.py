@@ -1,21 +1,38 @@
-"""Readers for the files that a manifest describes."""
+"""Readers for the files that a manifest describes. How a file is read never depends on its size."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from assayline.functions.columns import named
-from assayline.operators.frames import small_frame
-from assayline.operators.lineage import materialize
+from assayline.functions.columns import named, quoted
+from assayline.operators.joins import broadcast_if_small, lookup_join
+from assayline.quality.rules import warn
+from assayline.sources.files import Files, listed_files
 from assayline.sources.manifest import Source
 
+LOG = logging.getLogger(__name__)
+
 # RFC 4180 quoting, in which a backslash is an ordinary character. Spark reads a cell that equals
-# nullValue as null; naming a value no feed holds keeps a quoted empty cell as empty text.
-CSV_DIALECT = {"quote": '"', "escape": '"', "nullValue": "\ufdd0", "timeZone": "UTC"}
+# nullValue as null; naming a value no feed holds keeps a quoted empty cell as empty text. With any
+# separator but a line feed, the parser would rewrite the line breaks inside cells, and with
+# pruning it would not see how many cells a record has.
+CSV_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\ufdd0",
+    "timeZone": "UTC",
+    "lineSep": "\n",
+    "columnPruning": False,
+}
+
+# Every reader adds this column: whether the record had more cells than its source has columns.
+SURPLUS = "_has_surplus_cells"
+NO_SURPLUS = warn("no_surplus_cells", f"NOT {SURPLUS}")
 
 # A file too large for one piece lands as a folder of parts, named as Spark's partitionBy does.
 PARTS_FOLDER = r"/source_file=([^/]*)/[^/]*\z"
@@ -23,59 +40,38 @@ PARTS_FOLDER = r"/source_file=([^/]*)/[^/]*\z"
 # Scheme and host, which Spark does not spell the same way everywhere.
 URI_PREFIX = r"\A[^/]*(//[^/]*)?"
 
-FILE_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_size AS bytes")
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-LONGEST_HEADER_BYTES = 4096
-NAMES_PER_ERROR = 20
+NAMES_PER_MESSAGE = 20
 
 
 class EmptySourceError(Exception):
-    """Something landed without a single data row, which points to a broken export."""
+    """Something yielded not a single data row, which points to a broken export."""
 
     def __init__(self, names: Sequence[str]):
         super().__init__(f"No data rows in {', '.join(names)}")
 
 
-def _reader(spark: SparkSession, source: Source, location: str) -> DataFrameReader:
-    options = dict(source.options)
-    if source.format == "csv":
-        options = {"header": source.header, "sep": source.delimiter, **CSV_DIALECT, **options}
-        if options.get("multiLine") and _is_worth_splitting(spark, location, options):
-            options["multiLine"] = False
-    return spark.read.format(source.format).options(**options)
-
-
-def _is_worth_splitting(spark: SparkSession, location: str, options: dict) -> bool:
-    """Whether a source has a file too large for one task, and no line break within any cell.
-
-    A file whose cells may hold line breaks has to be read from its start by a single task. Such a
-    cell leaves a line with an odd number of quotes, and that can be searched for in parallel.
-    """
-    lines = spark.read.text(location, recursiveFileLookup=True)
-    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
-        return False
-    unquoted = F.replace("value", F.lit(options["quote"]))
-    is_open = (F.length("value") - F.length(unquoted)) % 2 == 1
-    return options["escape"] == options["quote"] and lines.where(is_open).isEmpty()
-
-
 def read_typed(spark: SparkSession, source: Source, landing_dir: str) -> DataFrame:
     """A source under its explicit schema. A cell that does not fit its type becomes null.
 
     Raises ``EmptySourceError`` if the source has no data rows.
     """
-    location = source.location(landing_dir)
-    rows = _reader(spark, source, location).schema(source.schema).load(location)
+    rows = read_as_landed(spark, source, landing_dir)
     if rows.isEmpty():
-        raise EmptySourceError([location])
+        raise EmptySourceError([source.location(landing_dir)])
     return rows
 
 
+def read_as_landed(spark: SparkSession, source: Source, landing_dir: str) -> DataFrame:
+    """``read_typed`` without its guard: a source that is absent or empty has no rows."""
+    return _records(spark, source, landing_dir, StructType.fromDDL(source.schema)).drop("_uri")
+
+
 def read_as_text(spark: SparkSession, source: Source, landing_dir: str) -> DataFrame:
     """A source with the header's column names, all as text, and each row's ``source_file``."""
-    location = source.location(landing_dir)
-    rows = _reader(spark, source, location).option("header", True).load(location)
-    return rows.selectExpr("*", "_metadata.file_path AS source_file")
+    reader = spark.read.format(source.format).options(**_options(source))
+    header = reader.load(source.location(landing_dir), header=True).columns
+    schema = StructType([StructField(name.removesuffix("\r"), StringType()) for name in header])
+    return _records(spark, source, landing_dir, schema).withColumnRenamed("_uri", "source_file")
 
 
 def many_files_settings(spark: SparkSession) -> dict[str, str]:
@@ -91,37 +87,107 @@ def many_files_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def read_registered_files(
-    spark: SparkSession, source: Source, landing_dir: str, registry: DataFrame
-) -> DataFrame:
-    """The lines of all files in a source's folder whose name is a ``source_file`` of the registry.
-
-    One scan reads every file, however many there are, as positional text cells. The file's
-    registry row then selects the layout that names them; cells its layout lacks are null. Lines
-    find that row by the path they were read from, so a name that lands again and again is no hot
-    key.
+class RegisteredFiles:
+    """The files in a source's folder whose name is a ``source_file`` of the registry.
 
-    Raises ``EmptySourceError`` if a registered file has landed without data rows.
+    The folder is listed once, and one scan reads every file as positional text cells. The file's
+    registry row then selects the layout that names them; cells its layout lacks are null.
     """
-    location = source.location(landing_dir)
-    width = max(len(layout.cells) for layout in source.layouts)
-    lines = (
-        _reader(spark, source, location)
-        .schema(", ".join(f"cell_{position} STRING" for position in range(width)))
-        .load(location, recursiveFileLookup=True)
-        .selectExpr("*", *FILE_COLUMNS)
-    )
-    files = materialize(
-        spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-        .selectExpr(*FILE_COLUMNS)
-        .withColumn("source_file", _upload_name("uri"))
-        .join(registry, "source_file")
-        .hint("rebalance")
-    )
-    _require_rows_in_each(lines, files, registry, location)
 
-    cells = {name: _cell(source, name) for name in StructType.fromDDL(source.schema).names}
-    return lines.join(files, "uri").select("source_file", *named(**cells))
+    def __init__(self, spark: SparkSession, source: Source, landing_dir: str, registry: DataFrame):
+        self._source, self._location = source, source.location(landing_dir)
+        self._registry = registry.drop(SURPLUS)
+        self._width = max(len(layout.cells) for layout in source.layouts)
+        cells = StructType([StructField(f"cell_{at}", StringType()) for at in range(self._width)])
+        self._scan = _records(spark, source, landing_dir, cells, recursiveFileLookup=True)
+
+    def lines(self) -> DataFrame:
+        """``source_file`` and the source's columns for each line."""
+        names = StructType.fromDDL(self._source.schema).names
+        beyond_layout = (
+            f"({layout.condition}) AND cell_{position} IS NOT NULL"
+            for layout in self._source.layouts
+            for position in range(len(layout.cells), self._width)
+        )
+        lines = self._scan.withColumn("source_file", _upload_name("_uri"))
+        registry = broadcast_if_small(self._registry)
+        return lookup_join(lines, registry, "source_file", how="inner").select(
+            "source_file",
+            *named(**{name: _cell(self._source, name) for name in names}),
+            F.expr(" OR ".join([SURPLUS, *beyond_layout])).alias(SURPLUS),
+        )
+
+    def check(self) -> None:
+        """Raise ``EmptySourceError`` if a registered file has landed but yields no data rows.
+
+        A registered file that has not landed is logged.
+        """
+        path = F.regexp_replace("uri", URI_PREFIX, "").alias("uri")
+        filled = self._scan.select("_uri").distinct().toDF("uri")
+        landed = listed_files(self._scan).select(path).withColumn("source_file", _upload_name("uri"))
+        files = landed.join(filled.select(path, F.lit(True).alias("has_rows")), "uri", "left")
+        # Spark passes over a file whose name starts with a dot or an underscore.
+        failing = (
+            self._registry.select("source_file")
+            .join(files, "source_file", "left")
+            .where("has_rows IS NULL")
+            .select("source_file", *named(listed="uri IS NOT NULL", hidden="source_file RLIKE '^[._]'"))
+        )
+        worst_first = failing.distinct().orderBy(F.desc("listed"), F.desc("hidden"), "source_file")
+        examples = worst_first.take(NAMES_PER_MESSAGE)
+
+        system = Files(self._scan.sparkSession, self._location)
+        empty = [
+            name
+            for name, listed, hidden in examples
+            if listed or (hidden and system.exists(f"{self._location}/{name}"))
+        ]
+        if empty:
+            raise EmptySourceError(empty)
+        if examples:
+            if landed.isEmpty():
+                raise EmptySourceError([self._location])
+            names = ", ".join(row.source_file for row in examples)
+            LOG.warning("%d registered file(s) have not landed, such as %s", failing.count(), names)
+
+
+def _options(source: Source) -> dict[str, str | bool]:
+    if source.format != "csv":
+        return source.options
+    declared = {"header": source.header, "sep": source.delimiter, "multiLine": source.multi_line}
+    return CSV_DIALECT | declared | source.options
+
+
+def _records(
+    spark: SparkSession, source: Source, landing_dir: str, schema: StructType, **more: bool
+) -> DataFrame:
+    """The schema's columns, ``SURPLUS`` and the file's ``_uri``; no rows if nothing has landed."""
+    location, options = source.location(landing_dir), _options(source) | more
+    paths = [location] if Files(spark, location).matches(location) else []
+    reader = spark.read.format(source.format).options(**options)
+    uri = F.col("_metadata.file_path").alias("_uri")
+    if source.format != "csv":
+        return reader.schema(schema).load(paths).select("*", F.lit(False).alias(SURPLUS), uri)
+
+    *leading, last = schema.fields
+    as_read = StructType(leading).add("_last", "string").add("_misfit", "string")
+    records = reader.schema(as_read).load(paths, columnNameOfCorruptRecord="_misfit")
+    cell, misfit = F.col("_last"), F.col("_misfit")
+    if source.carriage_returns:
+        is_blank = cell.isNull() & misfit.isNotNull() & misfit.rlike(r"\A[\r\n]*\z")
+        records = records.where(~is_blank)
+        bare = F.when(cell != "\r", F.left(cell, F.length(cell) - 1))
+        cell = F.when(cell.endswith("\r"), bare).otherwise(cell)
+
+    per_record = {name: str(value) for name, value in options.items() if name != "header"}
+    if last.dataType != StringType():
+        cell = F.from_csv(cell, f"value {last.dataType.simpleString()}", per_record)["value"]
+    one_more = ", ".join(f"cell_{at} STRING" for at in range(len(schema) + 1))
+    surplus = F.from_csv(misfit, one_more, per_record)[f"cell_{len(schema)}"]
+    delimiters = F.length(misfit) - F.length(F.replace(misfit, F.lit(source.delimiter)))
+    has_surplus = misfit.isNotNull() & (delimiters >= len(schema)) & surplus.isNotNull()
+    kept = (F.col(quoted(field.name)) for field in schema.fields[:-1])
+    return records.select(*kept, cell.alias(last.name), has_surplus.alias(SURPLUS), uri)
 
 
 def _cell(source: Source, name: str) -> str:
@@ -143,24 +209,3 @@ def _upload_name(uri: str) -> Column:
 def _percent_decoded(text: Column) -> Column:
     # url_decode would take a plus sign for a space.
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _require_rows_in_each(
-    lines: DataFrame, files: DataFrame, registry: DataFrame, location: str
-) -> None:
-    """Only files short enough to be a bare header are opened for this."""
-    # A scan skips files of no length, so the names come from the reader's own listing.
-    listing = lines.inputFiles()
-    if not listing:
-        raise EmptySourceError([location])
-    landed = small_frame(lines.sparkSession, zip(listing), "uri STRING")
-    is_short = f"bytes <= {LONGEST_HEADER_BYTES}"
-    filled = lines.where(is_short).select("uri").distinct()
-    filled = filled.union(files.where(f"NOT {is_short}").select("uri"))
-
-    path = F.regexp_replace("uri", URI_PREFIX, "").alias("uri")
-    empty = landed.select(path).subtract(filled.select(path))
-    named_empty = empty.withColumn("source_file", _upload_name("uri")).join(registry, "source_file")
-    examples = named_empty.orderBy("source_file").take(NAMES_PER_ERROR)
-    if examples:
-        raise EmptySourceError([row.source_file for row in examples])

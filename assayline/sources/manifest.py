@@ -35,6 +35,11 @@ class Source:
     """One feed. ``path`` is a file or folder, relative to the landing folder unless absolute.
 
     ``schema`` is DDL that binds cells by position, and ``options`` go to Spark's reader.
+
+    With ``multi_line``, cells may hold line breaks, and each file is read by one task; without it,
+    large files are read in splits. With ``carriage_returns``, lines may end in CRLF as well as LF,
+    and a return that ends the last cell is taken for part of the line ending. On the index
+    registry, ``benchmark`` names the index against which the others are measured.
     """
 
     name: str
@@ -43,6 +48,9 @@ class Source:
     format: str = "csv"
     header: bool = True
     delimiter: str = ","
+    multi_line: bool = True
+    carriage_returns: bool = True
+    benchmark: str | None = None
     options: dict[str, str | bool] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     layouts: tuple[Layout, ...] = ()

@@ -1,35 +1,36 @@
-"""Write-audit-publish for Parquet tables.
+"""Write-audit-publish for plain Parquet tables.
 
-Rows are written to a new folder while their rules are counted. Only if no fail rule is broken
-does a small numbered record make that folder the table's content::
+A table is the folder ``<root>/<layer>/<table>``. It holds exactly the current rows, so any tool
+can read it. New content is first written to a stage while its rules are counted. Only if no fail
+rule is broken is it moved into place, as a whole table or as the partitions that changed::
 
-    <root>/<layer>/<table>/data/<random name>/part-*.parquet
-    <root>/<layer>/<table>/published/0000000001.json
+    <root>/work/staged/     content that is being written
+    <root>/work/pending/    a note per move under way, from which a stopped job finishes it
+    <root>/work/log/        the notes of finished moves, with their rule counts
+    <root>/work/retired/    what earlier runs had published, which is never removed here
 
-A job that stops at any point thus leaves every table whole, in its old state or its new one, and
-simply runs again. Published files are never changed or removed, so readers are never disturbed.
 Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayline.functions.columns import named
 from assayline.operators.frames import small_frame, union_all
 from assayline.operators.joins import null_safe_join
-from assayline.operators.ranking import top_per_group
 from assayline.quality.rules import Action, Inspection, Rule, RuleViolation, Tally
 from assayline.session import new_folder, run_together
 from assayline.sources.files import Files, NewFolder
@@ -39,24 +40,51 @@ LOG = logging.getLogger(__name__)
 BRONZE, SILVER, GOLD, QUALITY, MODELS = "bronze", "silver", "gold", "quality", "models"
 INGESTION_STAMP, SUMMARY_STAMP = "ingestion_ts", "kpi_generated_ts"
 
-# An upsert writes only its own rows. After this many, the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
+# Lets a partitioned table without rows be read. Parquet readers pass over such a name.
+SCHEMA_FILE = "_schema.json"
 
 RULE_LOG_SCHEMA = (
-    "run_id STRING, published_at TIMESTAMP, layer STRING, table_name STRING, rules ARRAY<STRUCT<"
-    "rule_name STRING, action STRING, rows_checked BIGINT, rows_failed BIGINT>>"
+    "run_id STRING, published_at TIMESTAMP, batch STRING, rules ARRAY<STRUCT<layer STRING, "
+    "table_name STRING, rule_name STRING, action STRING, rows_checked BIGINT, rows_failed BIGINT>>"
 )
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Subfolders ``<name>=<value>``, by a SQL expression with few values that a key never changes."""
+
+    name: str
+    expression: str
+
+    @property
+    def column(self) -> Column:
+        return F.expr(f"coalesce(string({self.expression}), 'none')").alias(self.name)
+
+    def values_in(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong to."""
+        return sorted(value for (value,) in rows.select(self.column).distinct().collect())
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's place and rules. ``stamp`` names a column that receives the time of writing."""
+    """A table's place and rules.
+
+    ``stamp`` names a column that receives the time of writing, and ``unstored`` columns that are
+    there for the rules only. Upserts need a ``key`` and a ``partitioning``.
+    """
 
     layer: str
     name: str
     rules: tuple[Rule, ...] = ()
     stamp: str | None = None
     key: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    unstored: tuple[str, ...] = ()
+
+    @property
+    def path(self) -> str:
+        """The table's folder within a warehouse."""
+        return f"{self.layer}/{self.name}"
 
     @property
     def warnings(self) -> list[Rule]:
@@ -72,24 +100,47 @@ class Publication:
 
 
 class Warehouse:
-    """The tables under one output location; a new folder in the shared folder if none is given."""
+    """The tables under one output location.
+
+    Without one they go to a new folder in the shared folder, which ends with the application.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        if not root:
+            own = new_folder(spark, "warehouse")
+            own.discard_on_exit()
+            root = own.path
         self.spark = spark
-        self.root = (root or new_folder(spark, "warehouse").path).rstrip("/")
+        self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex
-        self._files = Files(spark, self.root)
+        self.files = Files(spark, self.root)
+        self._work = f"{self.root}/work"
+
+    @contextmanager
+    def changing(self, *tables: Table, batch: str | None = None) -> Iterator[Change]:
+        """Stage new content for the tables; it is published together, and only if the block ends.
+
+        ``batch`` is a name for the change, by which ``has_batch`` knows it afterwards.
+        """
+        self.resume(*tables)
+        change = Change(self, NewFolder(self.spark, f"{self._work}/staged"))
+        try:
+            yield change
+            note = self._announce(tables, change, batch)
+        except Exception:
+            change.stage.discard()
+            raise
+        self._move_into_place(note)
+        change.stage.discard()
 
     def replace(self, table: Table, rows: DataFrame, *inputs: Inspection) -> Publication:
         """Make ``rows`` the table's whole content, or raise ``RuleViolation`` and change nothing.
 
         ``inputs`` are inspections that the rows were built from; their counts are recorded too.
         """
-        record, audit = self._latest(table), Inspection(rows, table.rules)
-        with self._staging(table, _stamped(table, audit.rows), audit) as (folder, staged):
-            tallies = [*(inspection.tally() for inspection in inputs), staged.tally]
-        self._commit(table, record, [folder.name], staged.rows.schema, tallies)
-        return staged
+        with self.changing(table) as change:
+            tally = change.replace(table, rows, *inputs)
+        return Publication(self.read(table), tally)
 
     def publish(self, table: Table, rows: DataFrame, *inputs: Inspection) -> DataFrame:
         """``replace``, for callers that only go on with the stored rows."""
@@ -100,67 +151,53 @@ class Warehouse:
         writes = (partial(self.publish, table, rows) for table, rows in contents.items())
         return run_together(self.spark, *writes)
 
-    def upsert(
-        self, table: Table, rows: DataFrame, *inputs: Inspection, removed: DataFrame | None = None
-    ) -> None:
-        """Insert or replace ``rows`` by the table's key, and delete the ``removed`` rows.
+    def publish_all_or_none(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables in one change; their rows may be built from their old content."""
+        with self.changing(*contents) as change:
+            writes = (partial(change.replace, table, rows) for table, rows in contents.items())
+            run_together(self.spark, *writes)
 
-        Each key may occur once. Doing the same upsert again leaves the same content.
-        """
-        with self.upserting(table, rows, *inputs, removed=removed):
-            pass
+    def resume(self, *tables: Table) -> bool:
+        """Finish what a stopped job had begun to move into these tables; whether there was any."""
+        notes = self._pending(tables)
+        for note in notes:
+            self._move_into_place(note)
+        return bool(notes)
 
-    @contextmanager
-    def upserting(
-        self, table: Table, rows: DataFrame, *inputs: Inspection, removed: DataFrame | None = None
-    ) -> Iterator[DataFrame]:
-        """An upsert whose rows are written at once, but take effect only if the block succeeds."""
-        record, audit = self._latest(table), Inspection(rows, table.rules)
-        changes = _stamped(table, audit.rows).withColumn("_removed", F.lit(False))
-        if record and removed is not None:
-            changes = union_all([changes, removed.withColumn("_removed", F.lit(True))])
-        with self._staging(table, changes, audit) as (folder, staged):
-            tallies = [*(inspection.tally() for inspection in inputs), staged.tally]
-            written = staged.rows.where("NOT _removed").drop("_removed")
-            yield written
-
-        folders = record["folders"] if record else []
-        if not folders or staged.tally.rows_kept or not staged.rows.isEmpty():
-            folders.append(folder.name)
-        self._commit(table, record, folders, written.schema, tallies)
-        if len(folders) > MAX_PENDING_UPSERTS:
-            self.replace(Table(table.layer, table.name, key=table.key), self.read(table))
+    def has_batch(self, batch: str) -> bool:
+        """Whether the change of that name has been published."""
+        return self.files.exists(f"{self._work}/log/{batch}.json")
+
+    def location(self, table: Table) -> str:
+        """The folder at which any Parquet reader finds the table."""
+        return f"{self.root}/{table.path}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been published."""
-        return self._latest(table) is not None
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. The frame keeps that content even if the table changes later."""
-        record = self._latest(table)
-        if record is None:
-            raise FileNotFoundError(f"{self._folder(table)} has not been published.")
-        schema = StructType.fromJson(record["schema"])
-        base, *upserts = (f"{self._folder(table)}/data/{name}" for name in record["folders"])
-        rows = self.spark.read.schema(schema).parquet(base)
-        if not upserts:
-            return rows
-        reader = self.spark.read.schema(StructType(schema.fields[:]).add("_removed", "boolean"))
-        changes = union_all(
-            reader.parquet(path).withColumn("_turn", F.lit(turn))
-            for turn, path in enumerate(upserts)
-        )
-        key = record["key"]
-        latest = top_per_group(changes, key, [F.desc("_turn")], 1).where("NOT _removed")
-        untouched = null_safe_join(rows, changes.select(*key), key, "left_anti")
-        return untouched.unionByName(latest.select(*schema.names))
+        return self.files.exists(f"{self.location(table)}/{SCHEMA_FILE}")
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values for which a partitioned table has rows."""
+        return [name.partition("=")[2] for name in self.files.names_in(self.location(table))]
+
+    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is until its next change; only the ``partitions`` given are listed."""
+        location = self.location(table)
+        if not self.exists(table):
+            raise FileNotFoundError(f"{location} has not been published.")
+        schema = StructType.fromJson(json.loads(self.files.read_text(f"{location}/{SCHEMA_FILE}")))
+        paths = [location]
+        if partitions is not None:
+            paths = [f"{location}/{table.partitioning.name}={value}" for value in partitions]
+        rows = self.spark.read.schema(schema).parquet(*filter(self.files.exists, paths))
+        return rows.drop(table.partitioning.name) if table.partitioning else rows
 
     def tables(self) -> list[Table]:
         """Layer and name of every table published here."""
         found = (
             Table(layer, name)
-            for layer in self._files.names_in(self.root)
-            for name in self._files.names_in(f"{self.root}/{layer}")
+            for layer in self.files.names_in(self.root)
+            for name in self.files.names_in(f"{self.root}/{layer}")
         )
         return [table for table in found if self.exists(table)]
 
@@ -184,65 +221,116 @@ class Warehouse:
 
     def rule_log(self) -> DataFrame:
         """The counts of every rule, for every write that was ever published here."""
-        records = self.spark.read.schema(RULE_LOG_SCHEMA).json(f"{self.root}/*/*/published")
+        records = self.spark.read.schema(RULE_LOG_SCHEMA).json(f"{self._work}/log")
         return records.selectExpr("* EXCEPT (rules)", "inline(rules)")
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Data folders that the table's content no longer needs, for a retention job to expire."""
-        record = self._latest(table)
-        in_use = record["folders"] if record else []
-        data = f"{self._folder(table)}/data"
-        return [f"{data}/{name}" for name in self._files.names_in(data) if name not in in_use]
-
-    def _folder(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
-
-    def _latest(self, table: Table) -> dict | None:
-        path = self._files.last_match(f"{self._folder(table)}/published/*.json")
-        return json.loads(self._files.read_text(path)) if path else None
+    def _pending(self, tables: Sequence[Table]) -> list[str]:
+        wanted, folder = set(map(_tag, tables)), f"{self._work}/pending"
+        names = self.files.names_in(folder)
+        return [f"{folder}/{name}" for name in names if wanted.intersection(name.split("+"))]
 
-    @contextmanager
-    def _staging(
-        self, table: Table, rows: DataFrame, audit: Inspection
-    ) -> Iterator[tuple[NewFolder, Publication]]:
-        """Write rows to a new folder, which goes again if the audit or the block fails."""
-        folder = NewFolder(self.spark, f"{self._folder(table)}/data")
-        try:
-            staged = Publication(folder.store(rows), audit.tally())
-            if staged.tally.rows_violating:
-                raise RuleViolation(table.name, staged.tally)
-            yield folder, staged
-        except Exception:
-            folder.discard()
-            raise
-
-    def _commit(
-        self,
-        table: Table,
-        previous: dict | None,
-        folders: list[str],
-        schema: StructType,
-        tallies: list[Tally],
-    ) -> None:
-        """Create the record after ``previous``; it fails if another writer got there first."""
-        number = previous["number"] + 1 if previous else 1
-        record = {
-            "number": number,
+    def _announce(self, tables: Sequence[Table], change: Change, batch: str | None) -> str:
+        """Write the note from which on the change counts as made, and return its path."""
+        note = {
             "run_id": self.run_id,
             "published_at": datetime.now(UTC).isoformat(),
-            "layer": table.layer,
-            "table_name": table.name,
-            "folders": folders,
-            "key": table.key,
-            "schema": schema.jsonValue(),
-            "rules": [entry for tally in tallies for entry in _report(table, tally)],
+            "batch": batch,
+            "stage": change.stage.name,
+            "filled": change.filled,
+            "emptied": change.emptied,
+            "rules": change.counts,
         }
-        path = f"{self._folder(table)}/published/{number:010d}.json"
-        self._files.create_text(path, json.dumps(record))
-        LOG.info("Wrote %d row(s) to %s", tallies[-1].rows_kept, self._folder(table))
+        path = f"{self._work}/pending/{'+'.join(map(_tag, tables))}"
+        self.files.create_text(path, json.dumps(note))
+        return path
+
+    def _move_into_place(self, note_path: str) -> None:
+        """Every step checks whether it is done already, so this can be repeated after a stop."""
+        files = self.files
+        note = json.loads(files.read_text(note_path))
+        stage, retired = (f"{self._work}/{kind}/{note['stage']}" for kind in ("staged", "retired"))
+        for path in [*note["filled"], *note["emptied"]]:
+            current, arrives = f"{self.root}/{path}", files.exists(f"{stage}/{path}")
+            if (arrives or path in note["emptied"]) and files.exists(current):
+                files.move(current, f"{retired}/{path}")
+            if arrives:
+                files.move(f"{stage}/{path}", current)
+        files.move(note_path, f"{self._work}/log/{note['batch'] or note['stage']}.json")
+
+
+class Change:
+    """The content that one ``Warehouse.changing`` block has staged, at most once per table."""
+
+    def __init__(self, warehouse: Warehouse, stage: NewFolder):
+        self.warehouse = warehouse
+        self.stage = stage
+        self.filled: list[str] = []
+        self.emptied: list[str] = []
+        self.counts: list[dict] = []
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for use within the block."""
+        return NewFolder(rows.sparkSession, self.stage.path).store(rows)
+
+    def replace(self, table: Table, rows: DataFrame, *inputs: Inspection) -> Tally:
+        """Stage the table's whole content, and return the outcome of its rules."""
+        audit = Inspection(rows, table.rules)
+        self._write(table, _as_stored(table, audit.rows))
+        self.filled.append(table.path)
+        return self._record(table, audit, inputs)
 
+    def upsert(
+        self, table: Table, rows: DataFrame, *inputs: Inspection, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Insert or replace ``rows`` by the table's key, and delete the ``removed`` rows.
 
-def _stamped(table: Table, rows: DataFrame) -> DataFrame:
+        Each key may occur once. Only the partitions of those rows are read and written again.
+        Returns the rows that passed the table's rules.
+        """
+        audit, partitioning = Inspection(rows, table.rules), table.partitioning
+        accepted = self.hold(_as_stored(table, audit.rows))
+        self._record(table, audit, inputs)
+        if not self.warehouse.exists(table):
+            self._write(table, accepted)
+            self.filled.append(table.path)
+            return accepted
+
+        touched = accepted if removed is None else union_all([accepted, self.hold(removed)])
+        if values := partitioning.values_in(touched):
+            stored = self.warehouse.read(table, values)
+            untouched = null_safe_join(stored, touched.select(*table.key), table.key, "left_anti")
+            self._write(table, untouched.unionByName(accepted))
+        written = self.warehouse.files.names_in(f"{self.stage.path}/{table.path}")
+        for folder in (f"{partitioning.name}={value}" for value in values):
+            (self.filled if folder in written else self.emptied).append(f"{table.path}/{folder}")
+        return accepted
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        path, partitioning = f"{self.stage.path}/{table.path}", table.partitioning
+        if partitioning:
+            gathered = rows.select("*", partitioning.column).hint("rebalance", partitioning.name)
+            gathered.write.partitionBy(partitioning.name).parquet(path)
+        else:
+            rows.write.parquet(path)
+        self.warehouse.files.create_text(f"{path}/{SCHEMA_FILE}", rows.schema.json())
+
+    def _record(self, table: Table, audit: Inspection, inputs: Sequence[Inspection]) -> Tally:
+        tally = audit.tally()
+        if tally.rows_violating:
+            raise RuleViolation(table.name, tally)
+        for each in [*(inspection.tally() for inspection in inputs), tally]:
+            self.counts.extend(_report(table, each))
+        LOG.info("Wrote %d row(s) for %s", tally.rows_kept, self.warehouse.location(table))
+        return tally
+
+
+def _tag(table: Table) -> str:
+    """A short name for a table, so that one file name can hold those of a whole change."""
+    return hashlib.blake2s(table.path.encode(), digest_size=8).hexdigest()
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    rows = rows.drop(*table.unstored) if table.unstored else rows
     return rows.withColumn(table.stamp, F.current_timestamp()) if table.stamp else rows
 
 
@@ -256,6 +344,8 @@ def _report(table: Table, tally: Tally) -> list[dict]:
             LOG.warning(message, table.name, failed, checked, rule.action, rule.name)
         entries.append(
             {
+                "layer": table.layer,
+                "table_name": table.name,
                 "rule_name": rule.name,
                 "action": rule.action,
                 "rows_checked": checked,

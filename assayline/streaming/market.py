@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from assayline.market import tables
 from assayline.market.daily import daily_returns
 from assayline.market.volatility import risk_snapshot
-from assayline.operators.lineage import materialized
-from assayline.plans.market_incremental import DailyMerge, merging_days
-from assayline.sources.warehouse import Warehouse
+from assayline.plans.market_incremental import DailyMerge, merge_days
+from assayline.sources.warehouse import Change, Warehouse
 from assayline.streaming.runner import start_stream
 
 
@@ -20,11 +19,10 @@ def keep_index_daily_current(
 ) -> StreamingQuery:
     """Merge each batch into the daily table, where a quote replaces only one that it beats."""
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        with merging_days(warehouse, batch, registry):
-            pass
+    def on_batch(batch: DataFrame, change: Change) -> None:
+        merge_days(change, batch, registry)
 
-    return start_stream(lines, warehouse, tables.INDEX_DAILY, on_batch, interval)
+    return start_stream(lines, warehouse, [tables.INDEX_DAILY], on_batch, interval)
 
 
 def keep_risk_snapshot_current(
@@ -36,22 +34,30 @@ def keep_risk_snapshot_current(
     """
     table = tables.RISK_SNAPSHOT
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        with merging_days(warehouse, batch, registry) as merge:
-            if warehouse.exists(table):
-                _revise_snapshots(warehouse, merge)
-            else:
-                warehouse.publish(table, risk_snapshot(daily_returns(merge.merged)))
+    def on_batch(batch: DataFrame, change: Change) -> None:
+        merge = merge_days(change, batch, registry)
+        if warehouse.exists(table):
+            _revise_snapshots(change, merge)
+        else:
+            change.replace(table, risk_snapshot(daily_returns(merge.days())))
 
-    return start_stream(lines, warehouse, table, on_batch, interval)
+    return start_stream(lines, warehouse, [table, tables.INDEX_DAILY], on_batch, interval)
 
 
-def _revise_snapshots(warehouse: Warehouse, merge: DailyMerge) -> None:
-    """Take the changed indices' snapshots anew; one that is left with only stubs has none."""
-    starts = _span_starts(merge.changed, warehouse.read(tables.RISK_SNAPSHOT))
-    with materialized(risk_snapshot(daily_returns(merge.days_from(starts)))) as snapshots:
-        gone = merge.changed.select("index_name").subtract(snapshots.select("index_name"))
-        warehouse.upsert(tables.RISK_SNAPSHOT, snapshots, removed=gone)
+def _revise_snapshots(change: Change, merge: DailyMerge) -> None:
+    """Take the changed indices' snapshots anew; one that is left with only stubs has none.
+
+    The table has one row per index, and a day's quotes change them all, so it is written whole.
+    """
+    stored = change.warehouse.read(tables.RISK_SNAPSHOT)
+    starts = change.hold(_span_starts(merge.changed, stored))
+    (earliest,) = starts.selectExpr("min(coalesce(date_format(start, 'yyyy-MM'), ''))").first()
+    if earliest is None:
+        return
+    months = [each for each in change.warehouse.partitions(tables.INDEX_DAILY) if each >= earliest]
+    days = merge.days(months).join(starts, "index_name").where("start IS NULL OR trade_date >= start")
+    unchanged = stored.join(starts, "index_name", "left_anti")
+    change.replace(tables.RISK_SNAPSHOT, risk_snapshot(daily_returns(days)).unionByName(unchanged))
 
 
 def _span_starts(changed: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ applies the same builders and rules as the batch job and ends in the same figure
 
 Spark splits no hot join key within a stateful query. The streams that join static tables therefore
 sum each batch as a batch job and add it to their table; the one without a join uses Spark's state.
+A static table is cut down to the batch's keys as it is scanned, so a small batch never shuffles it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from assayline.functions.columns import named
 from assayline.functions.dates import utc_date
 from assayline.functions.money import money_sum, reconciles
 from assayline.operators.frames import union_all
-from assayline.operators.joins import lookup_join
+from assayline.operators.joins import lookup_join, narrowed_to
 from assayline.quality.rules import keep_valid
 from assayline.retail import delivery, revenue, tables
 from assayline.retail.frames import screened
 from assayline.retail.revenue_marts import MONTH, RECOGNISED
 from assayline.session import temporary_settings
-from assayline.sources.warehouse import Warehouse
+from assayline.sources.warehouse import Change, Warehouse
 from assayline.streaming.runner import add_batch, keep_totals_current, start_stream
 
 MONITOR_WINDOW, MONITOR_SLIDE = "7 days", "1 day"
@@ -52,16 +53,18 @@ def keep_category_revenue_current(
     table = tables.LIVE_CATEGORY_REVENUE
     earning = revenue.order_headers(orders).where(RECOGNISED)
 
-    def on_batch(batch: DataFrame, number: int) -> None:
+    def on_batch(batch: DataFrame, change: Change) -> None:
+        lines = _valid_lines(batch)
         products = (
-            lookup_join(_valid_lines(batch), earning, "order_id", how="inner")
+            lookup_join(lines, narrowed_to(earning, lines, "order_id"), "order_id", how="inner")
             .groupBy(MONTH, "product_id")
             .agg(*named(n_items="count(*)", total_revenue=money_sum("item_total_revenue")))
         )
         sums = {"n_items": "sum(n_items)", "total_revenue": money_sum("total_revenue")}
-        add_batch(warehouse, table, revenue.with_category(products, catalog), number, **sums)
+        categorised = revenue.with_category(products, narrowed_to(catalog, lines, "product_id"))
+        add_batch(change, table, categorised, **sums)
 
-    return start_stream(items, warehouse, table, on_batch, interval)
+    return start_stream(items, warehouse, [table], on_batch, interval)
 
 
 def keep_reconciliation_current(
@@ -70,7 +73,8 @@ def keep_reconciliation_current(
     """Per order, whether the streamed payments match the streamed lines so far.
 
     The two streams are stacked and summed instead of joined. Either side may thus come first,
-    neither multiplies the other, and Spark's state store holds one row per order.
+    neither multiplies the other, and Spark's state store holds one row per order. The table is
+    partitioned by the day an order was ``first_seen``, so settled days are not written again.
     """
     paid = keep_valid(screened(payments, "raw_order_payments"), tables.PAYMENTS.rules)
     amounts = union_all(
@@ -87,13 +91,15 @@ def keep_reconciliation_current(
              ELSE 'mismatch'
         END"""
     orders = (
-        amounts.groupBy("order_id")
+        amounts.withColumn("seen", F.current_timestamp())
+        .groupBy("order_id")
         .agg(
             *named(
                 n_items="count(item_total_revenue)",
                 revenue_total=money_sum("item_total_revenue"),
                 n_payments="count(payment_value)",
                 total_payment_value=money_sum("payment_value"),
+                first_seen=F.min(utc_date("seen")),
             )
         )
         .withColumn("outcome", F.expr(outcome))
@@ -116,14 +122,15 @@ def keep_late_deliveries_current(
     sums = {name: f"sum({name})" for name in counts}
     sums["late_delivery_rate"] = "sum(late_orders) / sum(delivered_orders)"
 
-    def on_batch(batch: DataFrame, number: int) -> None:
+    def on_batch(batch: DataFrame, change: Change) -> None:
+        buyers = narrowed_to(addresses, batch, "customer_id")
         windows = (
-            delivery.deliveries_to(screened(batch, "raw_orders"), addresses)
+            delivery.deliveries_to(screened(batch, "raw_orders"), buyers)
             .where(f"{delivery.HAS_OUTCOME} AND customer_state IS NOT NULL")
             .groupBy(week, "customer_state")
             .agg(*named(**counts))
             .withColumn("window_start", utc_date("window.start"))
         )
-        add_batch(warehouse, table, windows, number, **sums)
+        add_batch(change, table, windows, **sums)
 
-    return start_stream(orders, warehouse, table, on_batch, interval)
+    return start_stream(orders, warehouse, [table], on_batch, interval)

@@ -1,35 +1,49 @@
-"""Starting a stream whose progress and state live beside the table it keeps current."""
+"""Starting a stream whose progress and state live beside the tables it keeps current."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from assayline.functions.columns import Expression, named
-from assayline.operators.frames import union_all
-from assayline.sources.warehouse import Table, Warehouse
+from assayline.operators.joins import null_safe_join
+from assayline.sources.warehouse import Change, Table, Warehouse
 
 
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
-    table: Table,
-    on_batch: Callable[[DataFrame, int], None],
+    tables: Sequence[Table],
+    on_batch: Callable[[DataFrame, Change], object],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows, and its number, to ``on_batch``.
+    """Hand each micro-batch's new or changed rows to ``on_batch``, with a change to the tables.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running; without one it works off
-    what has arrived and ends. Started again on the same warehouse, it resumes where it stopped and
-    may repeat its last batch, which ``on_batch`` therefore has to tolerate.
+    what has arrived and ends. Started again on the same warehouse, it resumes where it stopped.
+    Each change is named after its batch, so a batch that Spark repeats is applied and counted once.
     """
+    checkpoint = f"{warehouse.root}/streams/{tables[0].name}"
+
+    def once(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(warehouse.files.read_text(f"{checkpoint}/metadata"))["id"]
+        name = f"{stream_id}-{number:010d}"
+        warehouse.resume(*tables)
+        if warehouse.has_batch(name):
+            # Spark saves a batch's state only when its rows have been read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.changing(*tables, batch=name) as change:
+            on_batch(batch, change)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/streams/{table.name}")
-        .foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(once)
         .trigger(**trigger)
         .start()
     )
@@ -38,31 +52,22 @@ def start_stream(
 def keep_totals_current(
     totals: DataFrame, warehouse: Warehouse, table: Table, interval: str | None
 ) -> StreamingQuery:
-    """Upsert the groups of a streaming aggregation that each batch changed.
-
-    The rows are running totals from Spark's state rather than increments, so a repeated batch
-    writes the same values again and counts nothing twice.
-    """
-
-    def on_batch(changed: DataFrame, _: int) -> None:
-        warehouse.upsert(table, changed)
+    """Upsert the groups of a streaming aggregation that each batch changed."""
+    return start_stream(
+        totals, warehouse, [table], lambda changed, change: change.upsert(table, changed), interval
+    )
 
-    return start_stream(totals, warehouse, table, on_batch, interval)
 
+def add_batch(change: Change, table: Table, rows: DataFrame, **sums: Expression) -> None:
+    """Add a batch's rows to the stored totals, combining each key's values by the ``sums``."""
 
-def add_batch(
-    warehouse: Warehouse, table: Table, rows: DataFrame, number: int, **sums: Expression
-) -> None:
-    """Add a batch's rows to the stored totals, combining each key's values by the ``sums``.
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*table.key).agg(*named(**sums))
 
-    Every stored row notes the ``last_batch`` it includes, so a repeated batch adds nothing.
-    """
-    parts = [rows.selectExpr("*", f"bigint({number}) AS new_batch", "bigint(-1) AS last_batch")]
-    if warehouse.exists(table):
-        parts.append(warehouse.read(table))
-    totals = (
-        union_all(parts)
-        .groupBy(*table.key)
-        .agg(*named(**sums, last_batch="max(new_batch)", batch_before="max(last_batch)"))
-    )
-    warehouse.upsert(table, totals.where("last_batch > batch_before").drop("batch_before"))
+    totals = summed(rows)
+    if change.warehouse.exists(table):
+        added = change.hold(totals)
+        stored = change.warehouse.read(table, table.partitioning.values_in(added))
+        earlier = null_safe_join(stored, added.select(*table.key), table.key, "left_semi")
+        totals = summed(added.unionByName(earlier))
+    change.upsert(table, totals)

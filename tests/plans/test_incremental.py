@@ -9,11 +9,13 @@ from assayline.sources.raw import read_raw
 from assayline.sources.warehouse import INGESTION_STAMP
 from tests.support import (
     assert_same_rows,
+    data_files,
     day,
     index,
     quote,
     raw_table,
     run_sql,
+    stopping_after_moves,
     stopping_before,
     values,
 )
@@ -63,12 +65,31 @@ def test_inserts_updates_and_deletes_are_reported_once(merge, warehouse):
     assert values(monthly, "rolling_return_3m", "trade_month") == [10, 10, 10]
 
 
-def test_a_merge_stopped_between_its_two_tables_is_finished_by_repeating_it(merge, warehouse):
+@pytest.mark.parametrize("moves", [None, 3], ids=["before publishing", "while publishing"])
+def test_a_stopped_merge_is_finished_and_reported_by_repeating_it(merge, warehouse, moves):
     merge(quote("A", "2024-01-02", 100))
-    with stopping_before(tables.INDEX_DAILY):
+    with stopping_after_moves(moves) if moves else stopping_before(tables.INDEX_DAILY):
         merge(quote("A", "2024-01-03", 120))
-    assert values(warehouse.read(tables.INDEX_DAILY), "close", "trade_date") == [100]
-    merge(quote("A", "2024-01-03", 120))
+    assert merge(quote("A", "2024-01-03", 120)) == [(day("2024-01-01"), "update", 1, 2, 0, 20)]
     assert values(warehouse.read(tables.INDEX_DAILY), "close", "trade_date") == [100, 120]
     monthly = warehouse.read(tables.MONTHLY_TRENDS)
     assert values(monthly, "monthly_return_pct", "trade_month") == [20]
+
+
+def test_a_one_day_upload_reads_and_rewrites_one_month_of_days(merge, warehouse):
+    merge(*(quote("A", f"2024-0{month}-02", 100 * month) for month in (1, 2, 3)))
+    before = data_files(warehouse, tables.INDEX_DAILY)
+    for path in before:
+        if path.parent.name != "month=2024-03":
+            path.write_text("Spoilt on purpose: reading this month would fail.")
+    assert merge(quote("A", "2024-03-03", 330)) == [(day("2024-03-01"), "update", 1, 2, 0, 10)]
+    after = data_files(warehouse, tables.INDEX_DAILY)
+    assert {path.parent.name for path in before ^ after} == {"month=2024-03"}
+    monthly = warehouse.read(tables.MONTHLY_TRENDS)
+    assert values(monthly, "avg_daily_return_pct", "trade_month") == [None, 100, 30]
+
+
+def test_lines_of_unregistered_files_are_not_counted(merge, warehouse):
+    merge(quote("A", "2024-01-02", 1), quote("A", "2024-01-03", 0), quote("STRAY", "2024-01-03", 0))
+    counts = warehouse.rule_log().where("rule_name = 'positive_close'")
+    assert counts.select("rows_checked", "rows_failed").collect() == [(2, 1)]

@@ -10,6 +10,7 @@ from assayline.plans import market_refresh, retail_refresh
 from assayline.plans.retail_ingest import bronze_table, ingest_retail, land_retail_text
 from assayline.quality.rules import RuleViolation, fail
 from assayline.quality.statements import statement
+from assayline.retail import dashboard
 from assayline.retail import tables as retail_tables
 from assayline.retail.frames import RetailFrames
 from assayline.sources.landing import EmptySourceError
@@ -127,3 +128,13 @@ def test_the_revenue_check_reports_everything_and_then_fails(spark, refreshed, c
     (broken,) = (line for line in lines if line.startswith("BROKEN"))
     assert len(lines) == 8
     assert "unknown_rate" in broken
+
+
+def test_reports_are_served_from_the_refreshed_gold_tables(refreshed, awkward_dir):
+    tiles = dashboard.dashboard_tiles(refreshed[0])
+    assert_same_rows(tiles, run_sql(statement("revenue_dashboard"), awkward_dir))
+    places = [(dashboard.TILES.index(row.tile), row.place) for row in tiles.collect()]
+    assert places == sorted(places)
+    for name in dashboard.GOLD_REPORTS:
+        report = dashboard.gold_report(refreshed[0], name)
+        assert_same_rows(report, run_sql(statement(name), awkward_dir))

@@ -1,15 +1,16 @@
 """Manifests and the CSV readers. All file contents are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from assayline.session import temporary_settings
-from assayline.sources import landing
 from assayline.sources.landing import (
+    SURPLUS,
     EmptySourceError,
+    RegisteredFiles,
     read_as_text,
-    read_registered_files,
     read_typed,
 )
 from assayline.sources.manifest import (
@@ -22,7 +23,7 @@ from assayline.sources.manifest import (
 from tests.awkward_tables import TEXTS
 from tests.support import by_key, index, instant, only_row, values, write_csv
 
-NOTES = Source("notes", "notes.csv", "n INT, text STRING", options={"multiLine": True})
+NOTES = Source("notes", "notes.csv", "n INT, text STRING")
 INDICES = standard_manifest("market")["index_quotes"]
 SHORT_HEADER = "Date,Open,High,Low,Close,P/E,P/B,Div Yield %\n"
 
@@ -37,7 +38,9 @@ def read_indices(spark, frame, tmp_path):
             path.write_text(text)
         schema = standard_manifest("market")["index_registry"].schema
         registry = frame([row.values() for row in registered], schema)
-        return read_registered_files(spark, INDICES, str(tmp_path), registry)
+        landed = RegisteredFiles(spark, INDICES, str(tmp_path), registry)
+        landed.check()
+        return landed.lines()
 
     return read
 
@@ -45,27 +48,48 @@ def read_indices(spark, frame, tmp_path):
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     texts = [*TEXTS, '"', '\\"', "\r", "a\n\nb", "null", "word " * 50_000]
     write_csv(tmp_path / "notes.csv", ["any", "names"], enumerate(texts))
-    assert values(read_typed(spark, NOTES, str(tmp_path)), "text", "n") == texts
+    line_feeds_only = replace(NOTES, carriage_returns=False)
+    assert values(read_typed(spark, line_feeds_only, str(tmp_path)), "text", "n") == texts
 
 
-@pytest.mark.parametrize("last_text", ['say "hi", twice', "two\nlines", "old\rbreak"])
-def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(
-    spark, tmp_path, monkeypatch, last_text
-):
-    texts = ["", None, " padded "] * 2000 + [last_text]
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_the_manifest_alone_decides_whether_a_file_is_split(spark, tmp_path, multi_line):
+    texts = ["", None, " padded ", 'say "hi", twice'] * 2000
     write_csv(tmp_path / "notes.csv", ["n", "text"], enumerate(texts))
-    monkeypatch.setattr(landing, "LARGE_FILE_BYTES", 10_000)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        rows = read_typed(spark, NOTES, str(tmp_path))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        rows = read_typed(spark, replace(NOTES, multi_line=multi_line), str(tmp_path))
         assert values(rows, "text", "n") == texts
-        assert (rows.rdd.getNumPartitions() > 1) == last_text.isprintable()
+        assert (rows.rdd.getNumPartitions() == 1) == multi_line
+
+
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r\n", "\n"], ["\n", "\r\n"]])
+def test_cells_are_the_same_under_any_mix_of_line_endings(spark, tmp_path, endings):
+    lines = ["n,text", '1,"x\r\ny"', "2, bare ", "3,", "", '4,""', '5,"two\nlines"', '6,5" disk']
+    text = "".join(line + endings[at % len(endings)] for at, line in enumerate(lines))
+    (tmp_path / "notes.csv").write_bytes(text.encode())
+    expected = ["x\r\ny", " bare ", None, "", "two\nlines", '5" disk']
+    for read in (read_typed, read_as_text):
+        assert values(read(spark, NOTES, str(tmp_path)), "text", "n") == expected
+
+
+def test_stray_quotes_around_a_line_break_leave_one_row(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b'1,5" disk,"two\nlines",6" x,7\r\n')
+    source = Source("feed", "feed.csv", "a INT, b STRING, c STRING, d STRING, e INT", header=False)
+    (row,) = read_typed(spark, source, str(tmp_path)).collect()
+    assert row == (1, '5" disk', "two\nlines", '6" x', 7, False)
+
+
+def test_a_record_with_too_many_cells_is_marked(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('n,text\n1,a\n2,b,lost\n3\n-,"c,d"\n')
+    rows = read_typed(spark, NOTES, str(tmp_path)).collect()
+    assert rows == [(1, "a", False), (2, "b", True), (3, None, False), (None, "c,d", False)]
 
 
 def test_a_bad_cell_is_null_and_the_rest_of_its_row_stays(spark, tmp_path):
     (tmp_path / "feed.txt").write_text("-;2024-03-10 02:30:00\n")
     source = Source("feed", "feed.txt", "n INT, at TIMESTAMP", header=False, delimiter=";")
     row = only_row(read_typed(spark, source, str(tmp_path)))
-    assert row == {"n": None, "at": instant("2024-03-10 02:30:00")}
+    assert row == {"n": None, "at": instant("2024-03-10 02:30:00"), SURPLUS: False}
 
 
 def test_a_source_without_data_rows_is_refused(spark, tmp_path):
@@ -108,6 +132,23 @@ def test_registered_files_without_data_rows_are_refused(read_indices):
         read_indices(files, index("A"), index("B"), index("C"))
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_long_file_of_blank_lines_is_refused(read_indices, ending):
+    with pytest.raises(EmptySourceError, match=r"in A\.csv$"):
+        read_indices({"A.csv": SHORT_HEADER + ending * 5000}, index("A"))
+
+
+def test_a_registered_file_that_spark_would_hide_is_refused(read_indices):
+    files = dict.fromkeys(["A.csv", "_U.csv"], SHORT_HEADER + "2024-01-02,1,1,1,1\n")
+    with pytest.raises(EmptySourceError, match=r"in _U\.csv$"):
+        read_indices(files, index("A"), index("_U"))
+
+
+def test_a_file_that_never_landed_is_reported(read_indices, caplog):
+    assert read_indices({"A.csv": SHORT_HEADER + "-,-\n"}, index("A"), index("GONE")).count() == 1
+    assert "1 registered file(s) have not landed, such as GONE.csv" in caplog.text
+
+
 def test_an_earlier_upload_does_not_excuse_an_empty_one(read_indices):
     files = {"A.csv": SHORT_HEADER + "2024-01-02,1,1,1,1\n" * 500, "later/A.csv": SHORT_HEADER}
     with pytest.raises(EmptySourceError, match=r"in A\.csv$"):
@@ -136,10 +177,10 @@ def test_a_bad_manifest_is_refused(spark, tmp_path, text):
 def test_an_entry_overrides_the_defaults(spark, tmp_path):
     document = json.loads(standard_manifest_text("retail"))
     document["sources"]["raw_orders"] |= {"delimiter": "|", "path": "/elsewhere/orders"}
-    document["sources"]["raw_orders"]["options"] = {"multiLine": False}
+    document["sources"]["raw_orders"]["options"] = {"encoding": "ISO-8859-1"}
     (tmp_path / "manifest.json").write_text(json.dumps(document))
     manifest = load_manifest(spark, "retail", str(tmp_path / "manifest.json"))
     orders, sellers = manifest["raw_orders"], manifest["raw_sellers"]
     assert (orders.delimiter, orders.location("/landing")) == ("|", "/elsewhere/orders")
-    assert orders.options == sellers.options | {"multiLine": False}
+    assert orders.options == sellers.options | {"encoding": "ISO-8859-1"}
     assert (sellers.delimiter, sellers.location("/landing")) == (",", "/landing/sellers.csv")

@@ -1,14 +1,17 @@
 """Publishing is all or nothing, and upserts can be repeated."""
 
+from dataclasses import replace
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from assayline.quality.rules import RuleViolation, drop, fail, warn
-from assayline.sources import warehouse as warehouse_module
 from assayline.sources.files import Files
-from assayline.sources.warehouse import Table, Warehouse
-from tests.support import by_key
+from assayline.sources.warehouse import Partitioning, Table, Warehouse
+from tests.support import by_key, data_files, stopping_after_moves
 
 SCHEMA = "name STRING, x INT"
 THINGS = Table(
@@ -16,21 +19,34 @@ THINGS = Table(
     "things",
     rules=(drop("positive", "x > 0"), warn("small", "x < 10"), fail("not_thirteen", "x <> 13")),
     key=("name",),
+    partitioning=Partitioning("initial", "left(name, 1)"),
 )
 
 
+def upsert(warehouse, rows, removed=None):
+    with warehouse.changing(THINGS) as change:
+        change.upsert(THINGS, rows, removed=removed)
+
+
 def content(warehouse):
     return {name: row["x"] for name, row in by_key(warehouse.read(THINGS), "name").items()}
 
 
-def test_publishing_replaces_the_content_but_spares_earlier_readers(warehouse, frame):
-    assert not warehouse.exists(THINGS)
-    earlier = warehouse.publish(THINGS, frame([("a", 1), ("dropped", 0)], SCHEMA))
-    warehouse.publish(THINGS, frame([("b", 20)], SCHEMA))
-    assert content(Warehouse(warehouse.spark, warehouse.root)) == {"b": 20}
-    assert earlier.collect() == [("a", 1)]
-    (unused,) = warehouse.unused_folders(THINGS)
-    assert unused in earlier.inputFiles()[0]
+@pytest.mark.parametrize("table", [THINGS, replace(THINGS, partitioning=None)])
+def test_any_reader_finds_exactly_the_current_rows_at_one_path(spark, warehouse, frame, table):
+    assert not warehouse.exists(table)
+    warehouse.publish(table, frame([("a", 1), ("dropped", 0)], SCHEMA))
+    Warehouse(spark, warehouse.root).publish(table, frame([("b", 20)], SCHEMA))
+    path = f"{warehouse.root}/silver/things"
+    assert spark.read.parquet(path).select("name", "x").collect() == [("b", 20)]
+    assert pq.read_table(path)["x"].to_pylist() == [20]
+    (earlier,) = Path(warehouse.root, "work/retired").iterdir()
+    assert pq.read_table(earlier / "silver/things")["x"].to_pylist() == [1]
+
+
+def test_a_partitioned_table_without_rows_keeps_its_columns(warehouse, frame):
+    stored = warehouse.publish(THINGS, frame([], SCHEMA))
+    assert (stored.columns, stored.count()) == (["name", "x"], 0)
 
 
 def test_a_broken_fail_rule_is_named_and_leaves_no_trace(warehouse, frame):
@@ -38,7 +54,7 @@ def test_a_broken_fail_rule_is_named_and_leaves_no_trace(warehouse, frame):
     with pytest.raises(RuleViolation, match="things.*1 row.*not_thirteen"):
         warehouse.publish(THINGS, frame([("b", 2), ("c", 13)], SCHEMA))
     assert content(warehouse) == {"a": 1}
-    assert warehouse.unused_folders(THINGS) == []
+    assert not list(Path(warehouse.root, "work").rglob("*.parquet"))
 
 
 def test_a_write_that_dies_halfway_leaves_the_earlier_content(spark, warehouse, frame):
@@ -58,7 +74,8 @@ def test_a_retried_task_doubles_neither_rows_nor_counts(spark, warehouse):
             raise InterruptedError
 
     rows = spark.range(60_000, numPartitions=2).selectExpr("'a' AS name", "int(id % 2) AS x")
-    stored = warehouse.replace(THINGS, rows.mapInArrow(die_at_the_end_of_the_first_attempt, SCHEMA))
+    retried = rows.mapInArrow(die_at_the_end_of_the_first_attempt, SCHEMA)
+    stored = warehouse.replace(THINGS, retried)
     assert (stored.tally.rows_read, stored.tally.rows_dropped) == (60_000, 30_000)
     assert stored.rows.count() == 30_000
 
@@ -86,45 +103,48 @@ def test_a_stamp_is_added_to_every_row(warehouse, frame):
 
 
 def test_upserts_insert_update_and_remove_by_key_and_can_be_repeated(warehouse, frame):
-    warehouse.upsert(THINGS, frame([("a", 1), ("b", 2), ("c", 3), (None, 4)], SCHEMA))
+    upsert(warehouse, frame([("a", 1), ("b", 2), ("c", 3), (None, 4)], SCHEMA))
     for _ in range(2):
         changes = frame([("b", 5), ("d", 6), (None, 7)], SCHEMA)
-        warehouse.upsert(THINGS, changes, removed=frame([("c",)], "name STRING"))
+        upsert(warehouse, changes, removed=frame([("c",)], "name STRING"))
         assert content(warehouse) == {"a": 1, "b": 5, "d": 6, None: 7}
-    warehouse.upsert(THINGS, frame([("c", 8)], SCHEMA))
+    upsert(warehouse, frame([("c", 8)], SCHEMA))
     assert content(warehouse)["c"] == 8
 
 
-def test_an_upsert_that_was_overtaken_fails_instead_of_undoing_the_other(warehouse, frame):
-    with pytest.raises(FileExistsError), warehouse.upserting(THINGS, frame([("a", 1)], SCHEMA)):
-        warehouse.upsert(THINGS, frame([("b", 2)], SCHEMA))
-    assert content(warehouse) == {"b": 2}
+def test_an_upsert_rewrites_only_the_partitions_of_its_rows(warehouse, frame):
+    upsert(warehouse, frame([("a1", 1), ("b1", 2), ("b2", 3)], SCHEMA))
+    before = data_files(warehouse, THINGS)
+    upsert(warehouse, frame([("b2", 4)], SCHEMA))
+    upsert(warehouse, frame([], SCHEMA))
+    assert {path.parent.name for path in before ^ data_files(warehouse, THINGS)} == {"initial=b"}
+    assert content(warehouse) == {"a1": 1, "b1": 2, "b2": 4}
 
 
-def test_many_upserts_are_folded_into_one_folder(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
-    for x in (1, 2, 3):
-        warehouse.upsert(THINGS, frame([("latest", x), (str(x), x)], SCHEMA))
-    assert len(warehouse.unused_folders(THINGS)) == 3
-    warehouse.upsert(THINGS, frame([("latest", 4)], SCHEMA))
-    assert content(warehouse) == {"1": 1, "2": 2, "3": 3, "latest": 4}
+@pytest.mark.parametrize("moves", range(5))
+def test_a_change_stopped_at_any_move_is_finished_by_the_next(spark, warehouse, frame, moves):
+    warehouse.publish(THINGS, frame([("a1", 1), ("a2", 2), ("b", 3)], SCHEMA))
+    with stopping_after_moves(moves):
+        upsert(warehouse, frame([("a2", 4), ("c", 5)], SCHEMA), frame([("b",)], "name STRING"))
+    assert Warehouse(spark, warehouse.root).resume(THINGS)
+    assert content(warehouse) == {"a1": 1, "a2": 4, "c": 5}
+    assert not warehouse.resume(THINGS)
+
+
+def test_tables_of_one_change_are_published_all_or_none(warehouse, frame):
+    contents = {Table("gold", "fine"): frame([("a", 1)], SCHEMA), THINGS: frame([("a", 13)], SCHEMA)}
+    with pytest.raises(RuleViolation):
+        warehouse.publish_all_or_none(contents)
+    assert warehouse.tables() == []
 
 
 def test_published_tables_can_be_queried_in_sql(spark, warehouse, frame):
     for x in (1, 2):
-        warehouse.upsert(THINGS, frame([("a", x)], SCHEMA))
+        upsert(warehouse, frame([("a", x)], SCHEMA))
     warehouse.create_views()
     assert spark.sql("SELECT x FROM silver_things").collect() == [(2,)]
 
 
-def test_the_last_of_many_files_is_found(spark, tmp_path):
-    files = Files(spark, str(tmp_path))
-    assert files.last_match(f"{tmp_path}/absent/*.json") is None
-    for number in range(200):
-        (tmp_path / f"{number * 37 % 200:04}.json").touch()
-    assert files.last_match(f"{tmp_path}/*.json").endswith("/0199.json")
-
-
 def test_creating_a_file_never_replaces_one(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), str(tmp_path / "note.txt")
     files.create_text(path, "première")

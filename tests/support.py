@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from assayline.sources.files import Files
 from assayline.sources.manifest import standard_manifest
 from assayline.sources.raw import raw_schema
 from assayline.sources.warehouse import Table, Warehouse
@@ -33,8 +34,9 @@ ARROW_TYPES = {
 
 
 def sample_dir(name: str) -> str:
-    """One of the sample data sets in the folder that TEST_DATA_DIR names."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    """One of the sample data sets in the folder that TEST_DATA_DIR names; skips without it."""
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return str(Path(folder) / name)
 
 
 def day(text: str) -> date:
@@ -173,17 +175,36 @@ def _equal(got: object, want: object) -> bool:
 @contextmanager
 def stopping_before(victim: Table) -> Iterator[None]:
     """The job in the block dies when it has written a table's files but not yet published them."""
-    commit = Warehouse._commit
+    announce = Warehouse._announce
 
-    def commit_or_stop(warehouse, table, *arguments):
-        if table == victim:
+    def announce_or_stop(warehouse, tables, *arguments):
+        if victim in tables:
             raise InterruptedError
-        commit(warehouse, table, *arguments)
+        return announce(warehouse, tables, *arguments)
 
-    with patch.object(Warehouse, "_commit", commit_or_stop), pytest.raises(InterruptedError):
+    with patch.object(Warehouse, "_announce", announce_or_stop), pytest.raises(InterruptedError):
         yield
 
 
+@contextmanager
+def stopping_after_moves(count: int) -> Iterator[None]:
+    """The job in the block dies in the middle of publishing, when it has moved that many folders."""
+    move, allowed = Files.move, iter(range(count))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with patch.object(Files, "move", move_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    """The Parquet files that a table consists of now."""
+    return set(Path(warehouse.location(table)).rglob("*.parquet"))
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after an action on the frame, the plan that really ran."""
     with redirect_stdout(StringIO()) as text:

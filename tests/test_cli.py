@@ -5,7 +5,7 @@ import pytest
 
 from assayline import cli
 from tests.retail.rows import item, payment
-from tests.support import index, quote, raw_table, write_raw_tables
+from tests.support import index, land_tables, quote, raw_table, write_raw_tables
 
 
 @pytest.fixture
@@ -27,8 +27,28 @@ def test_a_published_report_can_be_queried_and_its_rules_looked_up(run, tmp_path
     assert "value_non_negative" in run("rule-log", *output)[1]
 
 
-def test_a_report_takes_its_own_parameters(run, awkward_dir):
-    options = ["--data-dir", awkward_dir, "--person", "nobody"]
+def test_a_report_is_saved_whole_however_few_rows_are_shown(run, tmp_path):
+    data_dir = write_raw_tables(tmp_path, raw_order_items=[item(str(n), 1.0) for n in range(100)])
+    run("--show", 1, "--save", tmp_path / "all", "report", "items_per_order", "--data-dir", data_dir)
+    assert pq.read_table(tmp_path / "all").num_rows == 100
+
+
+def test_the_feed_check_reports_every_feed_and_then_fails(run, tmp_path, caplog):
+    feeds = {
+        "index_registry": [index("A"), index("GONE")],
+        "index_quotes": [quote("A", "2024-01-02", 1)],
+    }
+    landing = ["--landing-dir", land_tables(tmp_path / "landing", feeds), "--benchmark", "A"]
+    status, out = run("check-feeds", *landing)
+    assert (status, out.count("absent"), out.count("current")) == (1, 2, 1)
+    assert "GONE is absent, vix is absent" in caplog.text
+    assert run("refresh-market", *landing, "--strict", "--output-dir", tmp_path / "out") == (1, "")
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("person", ["nobody", ""])
+def test_a_report_takes_its_own_parameters(run, awkward_dir, person):
+    options = ["--data-dir", awkward_dir, "--person", person]
     _, out = run("report", "customer_order_history", *options)
     assert "net_paid" in out and "reseller" not in out
 

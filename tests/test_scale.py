@@ -6,9 +6,9 @@ import pytest
 
 from assayline.market import rotation, trends
 from assayline.market.frames import MarketFrames
-from assayline.operators.joins import lookup_join
+from assayline.operators.joins import lookup_join, narrowed_to
 from assayline.operators.ranking import with_dense_rank, with_percent_rank
-from assayline.retail import revenue_marts
+from assayline.retail import revenue, revenue_marts, revenue_reports
 from assayline.retail.frames import RetailFrames
 from assayline.session import temporary_settings
 from tests.support import plan_of
@@ -58,14 +58,14 @@ def test_ranks_split_a_hot_value_and_sort_only_range_totals_in_one_task(skewed):
 
 def test_repeated_quotes_collapse_before_the_first_shuffle(spark, awkward_dir):
     plan = plan_of(MarketFrames(spark, awkward_dir).daily)
-    assert re.search(r"hashpartitioning\(source_file#\d+, trade_date.*\n.*partial_max", plan)
+    assert re.search(r"hashpartitioning\(index_name#\d+, trade_date.*\n.*partial_max", plan)
 
 
 def test_all_steps_after_deduplication_share_one_shuffle(spark, awkward_dir):
     market = MarketFrames(spark, awkward_dir)
     monthly = trends.monthly_trends(market.returns)
     for result in (monthly, market.volatility, market.features):
-        assert plan_of(result).count("Exchange hashpartitioning(index_name") == 1
+        assert len(re.findall(r"hashpartitioning\(index_name#\d+, \d+\)", plan_of(result))) == 1
     assert plan_of(monthly).count("Exchange hashpartitioning") == 2
 
 
@@ -85,3 +85,22 @@ def test_orders_lines_and_payments_are_each_shuffled_by_order_only_once(spark, a
     with temporary_settings(spark, AS_IF_LARGE):
         plan = plan_of(RetailFrames(spark, awkward_dir).anonymous_fact)
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(order_id") == 3
+
+
+def test_the_registry_filters_quotes_before_they_are_deduplicated(spark, awkward_dir):
+    plan = plan_of(rotation.rotation_bars(MarketFrames(spark, awkward_dir).daily))
+    below_deduplication = plan.rpartition("partial_max(struct(")[2]
+    assert "Join" in below_deduplication and plan.count("Join") == below_deduplication.count("Join")
+    assert "In(index_category, [broad,sector])" in below_deduplication
+
+
+def test_the_revenue_sample_is_drawn_at_both_scans(spark, awkward_dir):
+    retail = RetailFrames(spark, awkward_dir)
+    orders, lines = revenue.order_headers(retail.orders), retail.uncategorised_lines
+    plan = plan_of(revenue_reports.drawn_revenue(orders, lines, [50, 10]))
+    assert len(re.findall(r"Filter .*xxhash64.*\n.*FileScan", plan)) == 2
+
+
+def test_a_small_batch_does_not_shuffle_a_large_dimension(skewed, frame):
+    plan = plan_of(narrowed_to(skewed, frame([(1,), (2,)], "key LONG"), "key"))
+    assert "Exchange" not in plan.partition("Range")[0]

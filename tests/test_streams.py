@@ -13,7 +13,7 @@ from assayline.quality.statements import statement
 from assayline.retail import tables as retail_tables
 from assayline.retail.frames import RetailFrames
 from assayline.sources.raw import read_raw, stream_raw
-from assayline.sources.warehouse import INGESTION_STAMP, Warehouse
+from assayline.sources.warehouse import INGESTION_STAMP, Table, Warehouse
 from assayline.streaming import market, retail
 from assayline.streaming.runner import start_stream
 from tests.awkward_tables import awkward_tables
@@ -37,8 +37,8 @@ TABLES = awkward_tables(seed=7)
 class StoppingWarehouse(Warehouse):
     """Dies right after its first write, before the stream can record that the batch is done."""
 
-    def _commit(self, *arguments):
-        super()._commit(*arguments)
+    def _move_into_place(self, *arguments):
+        super()._move_into_place(*arguments)
         raise InterruptedError("stopped on purpose")
 
 
@@ -82,7 +82,7 @@ def test_index_daily(spark, run_with_a_stop, warehouse, awkward_dir):
     stored = warehouse.read(market_tables.INDEX_DAILY).drop(INGESTION_STAMP)
     assert_same_rows(stored, run_sql(statement("market_index_daily"), awkward_dir))
     counted_batches = warehouse.rule_log().where("rule_name = 'positive_close' AND rows_failed > 0")
-    assert counted_batches.count() == 3
+    assert counted_batches.count() == counted_batches.select("batch").distinct().count() == 2
 
 
 def test_risk_snapshot(spark, run_with_a_stop, warehouse, awkward_dir):
@@ -114,20 +114,25 @@ def test_category_revenue(spark, run_with_a_stop, warehouse, awkward_dir):
     static = RetailFrames(spark, awkward_dir)
     items = halves("raw_order_items")
     run_with_a_stop(retail.keep_category_revenue_current, items, static.orders, static.catalog)
-    stored = warehouse.read(retail_tables.LIVE_CATEGORY_REVENUE).drop("n_items", "last_batch")
+    stored = warehouse.read(retail_tables.LIVE_CATEGORY_REVENUE)
+    totals = stored.drop("n_items")
     mart = run_sql(statement("revenue_by_category_month"), awkward_dir)
-    assert_same_rows(stored, mart.select(stored.columns))
+    assert_same_rows(totals, mart.select(totals.columns))
+    key = retail_tables.LIVE_CATEGORY_REVENUE.key
+    lines = run_sql(statement("order_line_revenue_fact"), awkward_dir).to_pylist()
+    counted = Counter(tuple(map(line.get, key)) for line in lines if line["is_revenue_recognised"])
+    assert {each: row["n_items"] for each, row in by_key(stored, *key).items()} == counted
 
 
 def test_the_joins_within_a_batch_are_planned_adaptively(spark, run_with_a_stop):
-    plans = []
+    plans, table = [], Table("gold", "last_batch")
 
     def start(items, into):
-        def on_batch(batch, _):
+        def on_batch(batch, change):
             plans.append(plan_of(batch.join(batch.groupBy("order_id").count(), "order_id")))
-            into.publish(retail_tables.LIVE_RECONCILIATION, batch)
+            change.replace(table, batch)
 
-        return start_stream(items, into, retail_tables.LIVE_RECONCILIATION, on_batch, None)
+        return start_stream(items, into, [table], on_batch, None)
 
     run_with_a_stop(start, halves("raw_order_items"))
     assert plans and all("AdaptiveSparkPlan" in plan for plan in plans)
@@ -145,7 +150,8 @@ def test_reconciliation_whichever_side_comes_first(run_with_a_stop, warehouse):
         ],
     }
     run_with_a_stop(retail.keep_reconciliation_current, batches)
-    assert sorted(warehouse.read(retail_tables.LIVE_RECONCILIATION).collect()) == [
+    orders = warehouse.read(retail_tables.LIVE_RECONCILIATION).drop("first_seen")
+    assert sorted(orders.collect()) == [
         ("ghost", 0, None, 1, 3, "no_items"),
         ("lines first", 2, 20.2, 1, 19.2, "reconciled"),
         ("money first", 1, 5, 1, 5, "reconciled"),
@@ -177,14 +183,19 @@ def test_late_delivery_windows(spark, run_with_a_stop, warehouse, awkward_dir):
     addresses = RetailFrames(spark, awkward_dir).addresses
     run_with_a_stop(retail.keep_late_deliveries_current, halves("raw_orders"), addresses)
 
-    delivered, late = Counter(), Counter()
+    delivered, late, severe = Counter(), Counter(), Counter()
     for row in run_sql(statement("delivery_order_fact"), awkward_dir).to_pylist():
         if row["is_late"] is not None and row["customer_state"] is not None:
             for days_back in range(7):
                 start = row["order_delivered_customer_ts"].date() - timedelta(days_back)
                 delivered[start, row["customer_state"]] += 1
                 late[start, row["customer_state"]] += row["is_late"]
+                severe[start, row["customer_state"]] += row["delivery_delta_days"] > 7
     table = retail_tables.LIVE_LATE_DELIVERIES
     windows = by_key(warehouse.read(table), *table.key)
     assert {key: row["delivered_orders"] for key, row in windows.items()} == delivered
     assert {key: row["late_orders"] for key, row in windows.items()} == late
+    assert {key: row["severe_orders"] for key, row in windows.items()} == severe
+    assert severe.total() > 0
+    for key, row in windows.items():
+        assert row["late_delivery_rate"] == late[key] / delivered[key]
