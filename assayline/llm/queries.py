@@ -29,7 +29,7 @@ SITES = (
     (ALLOW, "com", "/fr/"),
     (BLOCK, "com", "/de/"),
 )
-# Pages without prose, blocked wherever the policy above says nothing: adverts, accounts, shops.
+# Blocked wherever the policy above says nothing: adverts, accounts, shops, and tracked links.
 BLOCKED_PATTERNS = (
     "||ads.",
     "||adserver.",
@@ -41,6 +41,7 @@ BLOCKED_PATTERNS = (
     "/checkout^",
     "/search?*q=",
     "^sessionid=",
+    "^utm_source=",
 )
 
 
