@@ -30,8 +30,17 @@ def to_cells(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
 
 
+def cell_list(cells: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Binary cells as a list, many times faster than ``to_pylist`` makes it."""
+    return cells.to_numpy(zero_copy_only=False).tolist()
+
+
+def from_parts(parts: list[bytes], dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all parts, and the cuts between the parts."""
+    values = np.frombuffer(b"".join(parts), dtype)
+    return values, borders(np.fromiter(map(len, parts), np.int64)) // values.itemsize
+
+
 def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and the cuts from which ``to_cells`` makes these cells."""
-    parts = cells.to_pylist()
-    values = np.frombuffer(b"".join(parts), dtype)
-    return values, borders([len(part) for part in parts]) // values.itemsize
+    return from_parts(cell_list(cells), dtype)

@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from assayline.llm.arrays import borders, from_cells, to_cells
+from assayline.llm.arrays import borders, from_parts, to_cells
 from assayline.llm.shards import SHARD_BYTES, portions, shard_count, sharded
 from assayline.llm.vocabulary import PORTION_BYTES, ChunkMemo, ChunkWork, chunks_of
 
-# A word of one control character that keeps chunks apart. Where a text holds it too, the parts
-# outnumber the chunks, and those are encoded one by one.
-DIVIDER = " \a"
-CHUNKS_PER_CALL = 200
-
+WORDS_PER_CALL = 200
 ID_BYTES = 4
 PIECE_SCHEMA = (
     "doc_id LONG, instance LONG, start LONG, length LONG, doc_tokens LONG, "
@@ -162,22 +159,24 @@ def place_pieces(
 
 
 def _chunk_encoder(tokenizer: Tokenizer) -> ChunkWork:
-    """Encode chunks many to a call, since a call costs more than a word does."""
+    """A call costs more than a word, so plain words share one if tokens show where words end."""
+    suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[at for token, at in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def ids(text: str) -> bytes:
         (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
 
-    divider_ids = ids(DIVIDER)
-
     def encode(chunks: list[str]) -> list[bytes]:
         encoded = {}
-        inner = [chunk for chunk in chunks if chunk[0] in " \n" and not chunk[-1].isspace()]
-        for first in range(0, len(inner), CHUNKS_PER_CALL):
-            group = inner[first : first + CHUNKS_PER_CALL]
-            joined = ids(DIVIDER.join(group))
-            parts = joined.split(divider_ids) if divider_ids else []
-            if len(parts) == len(group) and not any(len(part) % ID_BYTES for part in parts):
+        plain = [chunk for chunk in chunks if suffix and chunk[0] in " \n" and chunk[1:].isalpha()]
+        for first in range(0, len(plain), WORDS_PER_CALL):
+            group = plain[first : first + WORDS_PER_CALL]
+            joined = ids("".join(group))
+            ends = ID_BYTES * (np.flatnonzero(ends_word[np.frombuffer(joined, np.uint32)]) + 1)
+            if len(ends) == len(group):
+                parts = (joined[begin:end] for begin, end in pairwise([0, *ends.tolist()]))
                 encoded.update(zip(group, parts, strict=True))
         return [encoded.get(chunk) or ids(chunk) for chunk in chunks]
 
@@ -189,7 +188,7 @@ def _token_ids(rows: pa.RecordBatch, memo: ChunkMemo, end_id: int) -> Iterator[n
     end = np.array([end_id], np.uint32)
     for portion in portions([rows], PORTION_BYTES):
         chunks = chunks_of(portion["text"])
-        values, cuts = from_cells(pa.array(memo(chunks.distinct), pa.binary()), np.uint32)
+        values, cuts = from_parts(memo(chunks.distinct), np.uint32)
         in_order = pa.LargeListArray.from_arrays(cuts, values).take(chunks.order)
         text_cuts = in_order.offsets.to_numpy()[chunks.cuts]
         for ids in np.split(in_order.values.to_numpy(), text_cuts[1:-1]):

@@ -1,14 +1,15 @@
 """Applying a byte-level BPE tokenizer once per distinct word instead of once per occurrence.
 
-Such tokenizers never let a token reach from a word into the white space after it. A text can
-therefore be cut there into chunks, and its tokens are those of its chunks. Chunks repeat heavily,
-so a worker remembers what it has worked out for them.
+Such tokenizers never let a token reach from a word into the white space or punctuation after it.
+A text can therefore be cut there into chunks, and its tokens are those of its chunks. Chunks repeat
+heavily, so a worker remembers what it has worked out for them.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice
@@ -19,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from assayline.llm.arrays import from_cells, to_cells
+from assayline.llm.arrays import cell_list, from_cells, to_cells
 
-REMEMBERED_CHUNKS = 600_000
-PORTION_BYTES = 2 * 2**20
+REMEMBERED_CHUNKS = 800_000
+PORTION_BYTES = 3 * 2**20
+
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?)"#$%&*'))
 
 # The code points of Unicode's white space beyond ASCII.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-TRIAL_CHUNKS = ("It's", " 2024.", "\n\nCafés", "  re-open:", "\t12,345!", " \n")
+TRIAL_CHUNKS = ("It's", " 2024.", "\n\nCafés", "  re-open", ":", "\t12,345!", " \n")
 
 ChunkWork = Callable[[list[str]], list]
 
@@ -46,7 +50,7 @@ class Chunks:
 
 
 def chunks_of(texts: pa.Array) -> Chunks:
-    """Cut UTF-8 texts wherever a run of white space begins."""
+    """Cut UTF-8 texts wherever a run of white space begins, or punctuation follows a letter."""
     data, text_cuts = from_cells(texts, np.uint8)
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     begins = np.zeros(len(data) + 1, bool)
@@ -57,12 +61,14 @@ def chunks_of(texts: pa.Array) -> Chunks:
         for back, byte in enumerate(reversed(chr(wide_space).encode()), start=1):
             inside_run = inside_run[data.take(inside_run - back, mode="clip") == byte]
         begins[inside_run] = False
+    marks = np.flatnonzero(IS_PUNCTUATION[data[1:]]) + 1
+    begins[marks[IS_LETTER[data[marks - 1]]]] = True
     begins[text_cuts] = True
 
     chunk_cuts = np.flatnonzero(begins)
     encoded = to_cells(data, chunk_cuts).dictionary_encode()
     cuts = np.searchsorted(chunk_cuts, text_cuts)
-    return Chunks(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), cuts)
+    return Chunks(cell_list(encoded.dictionary), encoded.indices.to_numpy(), cuts)
 
 
 class ChunkMemo:
@@ -84,10 +90,12 @@ class ChunkMemo:
         if len(known) > REMEMBERED_CHUNKS:
             # Frequent chunks come early, so the older half is the one worth keeping.
             known = worker["known"] = dict(islice(known.items(), REMEMBERED_CHUNKS // 2))
-        new = [chunk for chunk in chunks if chunk not in known]
-        results = worker["work"]([chunk.decode(errors="replace") for chunk in new])
-        known.update(zip(new, results, strict=True))
-        return [known[chunk] for chunk in chunks]
+        results = list(map(known.get, chunks))
+        new = [at for at, result in enumerate(results) if result is None]
+        worked_out = worker["work"]([chunks[at].decode(errors="replace") for at in new])
+        for at, result in zip(new, worked_out, strict=True):
+            results[at] = known[chunks[at]] = result
+        return results
 
 
 def _definition(path: str) -> str:
@@ -101,11 +109,14 @@ def _definition(path: str) -> str:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
+    def is_cut(text: str) -> bool:
+        return len(chunks_of(pa.array([text.encode()])).order) > 1
+
     if (
         parts["model"]["type"] != "BPE"
         or parts["model"]["dropout"]
         or "ByteLevel" not in json.dumps(parts["pre_tokenizer"])
-        or any(token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
+        or any(token["rstrip"] or is_cut(token["content"]) for token in parts["added_tokens"])
         or ids("".join(TRIAL_CHUNKS)) != [each for chunk in TRIAL_CHUNKS for each in ids(chunk)]
     ):
         raise ValueError(f"{path} is not a byte-level BPE whose tokens end at white space")
