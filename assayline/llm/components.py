@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from assayline.llm.corpus import stored
 from assayline.operators.joins import lookup_join
 
+DOWNWARDS = ("greatest(one, other) AS node", "least(one, other) AS root")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a frame of two node columns: each ``node`` and the ``root``, the smallest it can reach.
@@ -17,20 +19,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the rounds grow with the logarithm of a component's size. Each round is a stored table.
     """
     ends = edges.toDF("one", "other").where("one != other")
-    links = stored(
-        ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
-    )
+    links = stored(ends.selectExpr(*DOWNWARDS).distinct())
     while True:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        seen = lookup_join(lookup_join(links, parents, "node"), parents.toDF("root", "above"), "root")
-        lifted = seen.selectExpr(
+        with_parent = lookup_join(links, parents, "node")
+        lifted = lookup_join(with_parent, parents.toDF("root", "above"), "root").selectExpr(
             "if(root = parent, node, parent) AS one",
             "coalesce(above, root) AS other",
             "root != parent OR above IS NOT NULL AS moved",
         )
         links = stored(
             lifted.where("one != other")
-            .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+            .selectExpr(*DOWNWARDS, "moved")
+            .groupBy("node", "root")
             .agg(F.max("moved").alias("moved"))
         )
         settled = links.where("moved").isEmpty()

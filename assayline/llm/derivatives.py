@@ -74,7 +74,7 @@ def build_derivatives(
 
 
 def converted_texts(derivatives: DataFrame) -> DataFrame:
-    """The conversions as a corpus: ``doc_id`` (a hash of the response's id), ``url`` and ``text``."""
+    """The conversions as a corpus: a ``doc_id`` from the response's id, ``url`` and ``text``."""
     block = F.expr("substring(record, length(record) - content_length - 3, content_length)")
     return derivatives.where("warc_type = 'conversion'").select(
         F.xxhash64("refers_to").alias("doc_id"),
@@ -194,7 +194,7 @@ def _unchunked(http: Message) -> bytes:
 
 
 def _inflated(entity: bytes, encoding: str | None, limit: int) -> bytes | None:
-    """The content behind a Content-Encoding; None if that is unknown, broken or beyond the limit."""
+    """The content behind a Content-Encoding; None if that is unknown, broken or too large."""
     if not entity or (encoding or "identity").lower() == "identity":
         return entity
     # First with a gzip or zlib header, then as the bare stream that some servers call deflate.

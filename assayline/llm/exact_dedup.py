@@ -34,9 +34,8 @@ def exact_duplicates(docs: DataFrame, hash_bytes: int = HASH_BYTES) -> DataFrame
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and exactly one row per text, that with the smallest id."""
     copies = _groups(docs, HASH_BYTES).where("group_size > 1")
-    return one_row_per_group(
-        docs, copies.selectExpr("doc_id", "row_key", "concat_ws(':', text_sha256, keep_id) AS group")
-    )
+    group = F.concat_ws(":", "text_sha256", "keep_id")
+    return one_row_per_group(docs, copies.withColumn("group", group))
 
 
 def _groups(docs: DataFrame, hash_bytes: int) -> DataFrame:

@@ -32,7 +32,8 @@ class Incidence:
         order = np.argsort(names)
         starts = run_starts(names[order])
         rows = np.repeat(np.arange(len(cells)), np.diff(cuts))[order]
-        return cls(len(cells), names[order[starts]], starts, np.diff(starts, append=len(names)), rows)
+        heights = np.diff(starts, append=len(names))
+        return cls(len(cells), names[order[starts]], starts, heights, rows)
 
     def panel(self, chosen: np.ndarray) -> np.ndarray:
         """The chosen columns as a dense matrix."""

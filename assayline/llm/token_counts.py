@@ -51,7 +51,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def merged_length(initial: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
     """The initial symbols minus the merges, taking the lowest rank and then the leftmost first."""
     size, rank_of = len(initial), ranks.get
-    heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(initial))) if rank is not None]
+    ranked = enumerate(map(rank_of, pairwise(initial)))
+    heap = [(rank, at) for at, rank in ranked if rank is not None]
     heapify(heap)
     # The extra None borders both ends, as index ``size`` and as index -1, and pairs with nothing.
     symbols = [*initial, None]

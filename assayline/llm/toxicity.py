@@ -125,7 +125,9 @@ def counterfactuals(text: str, stand_ins: Mapping[str, Sequence[str]]) -> Iterat
                 yield sentence, " ".join(other if word == term else word for word in found)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the documents that ``labels``, with ``doc_id`` and ``toxic``, has a label for."""
     chosen = stored(
         labels.select(id_of(labels).alias("doc_id"), labels["toxic"].try_cast("int").alias("toxic"))

@@ -114,7 +114,8 @@ def _url_tokens(urls: DataFrame) -> DataFrame:
 def _literal_tokens(pattern: Column) -> Column:
     """Tokens that every fitting URL holds whole: not those at a wildcard or at an open end."""
     border = f"[^{TOKEN_CHARACTERS}*]"
-    return F.regexp_extract_all(pattern, F.lit(f"(?<={border})[{TOKEN_CHARACTERS}]+(?={border})"), 0)
+    whole_token = f"(?<={border})[{TOKEN_CHARACTERS}]+(?={border})"
+    return F.regexp_extract_all(pattern, F.lit(whole_token), 0)
 
 
 def _regex(pattern: Column) -> Column:

@@ -68,8 +68,8 @@ def digest_matches(labelled: str | None, content: bytes) -> bool | None:
 
 def build_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A whole record with its length. Null fields are left out, and no value can end its line."""
-    given = [(name, value) for name, value in fields if value is not None]
-    lines = [VERSION, *(f"{name}: {value}" for name, value in given), f"Content-Length: {len(block)}"]
+    given = (f"{name}: {value}" for name, value in fields if value is not None)
+    lines = [VERSION, *given, f"Content-Length: {len(block)}"]
     head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     return head.encode() + RECORD_END + block + RECORD_END
 

@@ -46,8 +46,8 @@ def test_dropping_leaves_one_whole_row_per_text(odd_docs):
     kept = drop_exact_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
     expected = {(keep, digest) for _, keep, _, _, digest in brute_force(odd_rows())}
-    found = [(r.doc_id, hashlib.sha256(normal(r.text).encode()).hexdigest()) for r in kept.collect()]
-    assert Counter(found) == Counter(expected)
+    found = brute_force(kept.select("doc_id", "text").collect())
+    assert found == {(keep, keep, 1, True, digest): 1 for keep, digest in expected}
 
 
 def test_one_row_stays_of_equal_texts_with_one_id(frame):
@@ -56,7 +56,7 @@ def test_one_row_stays_of_equal_texts_with_one_id(frame):
 
 
 def test_a_text_that_is_a_third_of_the_corpus(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'hot', string(id)) AS text")
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'hot', hex(id)) AS text")
     sizes = bag(exact_duplicates(docs).where("kept"), "group_size")
     assert sizes == {(10_000,): 1, (1,): 20_000}
 

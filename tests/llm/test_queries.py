@@ -72,7 +72,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample):
 def test_toxicity_on_held_out_labels(spark):
     large = sample_dir("sf0.1")
     scored = queries.toxicity_scores(spark, large).where("held_out")
-    cells = bag(scored.join(queries.read_table(spark, large, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, large, "labels")
+    cells = bag(scored.join(labels, "doc_id"), "toxic", "predicted")
     assert cells[1, 1] > 0.9 * (cells[1, 1] + cells[1, 0])
     assert cells[0, 1] < 0.01 * cells[0, 0]
 

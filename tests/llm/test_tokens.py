@@ -17,7 +17,8 @@ from tests.llm.corpora import DOCS, bag, odd_rows, with_clashing_columns
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x0c\x1c\x85\u00a0\u2003\u2028\u3000\u200b\u0301\a'.,*1Σß你🙂",
-    *("  ", " \a", "the", " The", "'ll", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("  ", " \a", "the", " The", "'ll", "aaaa"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 

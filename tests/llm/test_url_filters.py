@@ -59,7 +59,7 @@ def test_the_index_loses_no_match(frame, seed):
     ends = [(rng.choice(["", "", "||"]), rng.choice(["", "", "|"])) for _ in range(300)]
     patterns = [start + pieces(rng.randrange(4, 7), "*", "^") + end for start, end in ends]
     rules = frame([(each, each, "block", at) for at, each in enumerate(patterns)], RULE_SCHEMA)
-    judged = judge_urls(frame([(at, f"http://{a}") for at, a in enumerate(addresses)], PAGES), rules)
+    judged = judge_urls(frame(enumerate(f"http://{each}" for each in addresses), PAGES), rules)
     expected = [next((p for p in reversed(patterns) if fits(p, a)), None) for a in addresses]
     assert dict(bag(judged, "page_id", "rule").keys()) == dict(enumerate(expected))
     assert len(set(expected)) > 20
@@ -67,7 +67,8 @@ def test_the_index_loses_no_match(frame, seed):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark, frame):
     urls = [f"http://site.com/news/{at}" for at in range(5)] + ["http://site.com/promo/news/"]
-    rules = pattern_rules(spark, ["||site.com/promo/news/", "/news/promo", "/news/*promo/", "promo"])
+    patterns = ["||site.com/promo/news/", "/news/promo", "/news/*promo/", "promo"]
+    rules = pattern_rules(spark, patterns)
     filed = bag(rule_index(frame(enumerate(urls), PAGES), rules), "rule", "token")
     assert dict(filed.keys()) == {
         "||site.com/promo/news/": "promo",

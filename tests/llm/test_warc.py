@@ -38,7 +38,7 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(frame):
     headers = ["Content-Type: text/html", "Set-Cookie: a=1", "Set-Cookie: b=2", "X-Long: a\r\n b"]
     raw = response("menu", PAGE.encode(), *headers, **{"WARC-IP-Address": "192.0.2.1"})
     rows = by_key(build_derivatives(frame([("menu", raw)], RECORDS)), "warc_type")
-    metadata, conversion = (Message.parse(rows[kind]["record"]) for kind in ("metadata", "conversion"))
+    conversion, metadata = (Message.parse(rows[kind]["record"]) for kind in sorted(rows))
 
     for record in (metadata, conversion):
         assert record.get("WARC-Refers-To") == "<urn:test:menu>"
@@ -65,11 +65,12 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(frame):
 
 def test_each_odd_record_has_a_defined_outcome(frame):
     html, zipped = "Content-Type: text/html", "Content-Encoding: gzip"
+    chunked = "Transfer-Encoding: chunked"
     records = {
         "latin": response("latin", b"caf\xe9", f"{html}; charset=ISO-8859-1"),
         "unknown charset": response("u", b"caf\xe9", f"{html}; charset=nonsense"),
         "plain": response("plain", b"a <b>\n\nc", "Content-Type: text/plain"),
-        "chunked": response("c", b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n", html, "Transfer-Encoding: chunked"),
+        "chunked": response("c", b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n", html, chunked),
         "zipped": response("z", gzip.compress(b"<p>small"), html, zipped),
         "bomb": response("b", gzip.compress(b" " * 5000), html, zipped),
         "image": response("i", b"\x89PNG", "Content-Type: image/png"),
