@@ -35,7 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, which may be never; repeats keep its id."""
+    """Return each document as often as the mix takes it, perhaps never; repeats keep its id."""
     return mix_sources(docs, queries.standard_recipe())
 
 
