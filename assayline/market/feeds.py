@@ -24,7 +24,7 @@ class BlockedRefresh(Exception):
 def feed_status(
     lines: DataFrame, registry: DataFrame, vix_lines: DataFrame, benchmark: str = daily.BENCHMARK
 ) -> DataFrame:
-    """One row per registered index, for the benchmark even if it is not, and for the volatility index.
+    """One row per registered index, for the benchmark in any case, and for the volatility index.
 
     A feed is behind by the days after its last on which any index traded. An absent feed blocks a
     refresh, and so does a benchmark without a single traded day.
@@ -33,7 +33,9 @@ def feed_status(
     traded = materialize(daily.traded_days(days).select("index_name", "trade_date"))
     last_days = traded.groupBy("index_name").agg(F.max("trade_date").alias("last_date"))
     landed = lines.select("source_file").distinct().withColumn("has_landed", F.lit(True))
-    role = small_frame(lines.sparkSession, [(benchmark, "benchmark")], "index_name STRING, feed_role STRING")
+    role = small_frame(
+        lines.sparkSession, [(benchmark, "benchmark")], "index_name STRING, feed_role STRING"
+    )
     indices = (
         registry.select("source_file", "index_name")
         .join(landed, "source_file", "left")

@@ -53,7 +53,7 @@ def fit_ridge(
     penalty: float = 1.0,
     weight: str = "1D",
 ) -> LinearModel | None:
-    """Minimise weighted squared errors plus ``penalty`` times the squared slopes; None without rows.
+    """Minimise weighted squared errors plus ``penalty`` times squared slopes; None without rows.
 
     One aggregation sums the products of all pairs of columns, which is all that the normal
     equations need. Predictors are not scaled, and the intercept is not penalised.

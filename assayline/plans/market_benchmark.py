@@ -96,8 +96,9 @@ def market_benchmark_restatement(
         _measured_against(warehouse, rotation.sector_months(returns), daily.BENCHMARK)
     )
     if benchmark is None:
-        others = months.where("index_category = 'broad'").where(months.index_name != daily.BENCHMARK)
-        longest = others.groupBy("index_name").count().orderBy(F.desc("count"), "index_name").first()
+        broad = months.where("index_category = 'broad'").groupBy("index_name").count()
+        others = broad.where(F.col("index_name") != daily.BENCHMARK)
+        longest = others.orderBy(F.desc("count"), "index_name").first()
         if longest is None:
             return signal_changes(momentum, momentum, daily.BENCHMARK)
         benchmark = longest.index_name

@@ -70,7 +70,8 @@ def merge_upload(warehouse: Warehouse, lines: DataFrame, registry: DataFrame) ->
     publishing, it is finished first, and its months are reported too.
     """
     table = tables.MONTHLY_TRENDS
-    reports = [warehouse.read(tables.MONTH_CHANGES)] if warehouse.resume(tables.MONTH_CHANGES) else []
+    was_stopped = warehouse.resume(tables.MONTH_CHANGES)
+    reports = [warehouse.read(tables.MONTH_CHANGES)] if was_stopped else []
     with warehouse.changing(tables.INDEX_DAILY, table, tables.MONTH_CHANGES) as change:
         merge = merge_days(change, lines, registry)
         if warehouse.exists(table):

@@ -114,5 +114,5 @@ def persona_migration(history: DataFrame) -> DataFrame:
 def _in_each_period(rows: DataFrame, first: str, periods: DataFrame) -> DataFrame:
     """Each row once per distinct value of the one-column ``periods``, from its ``first`` on."""
     (name,) = periods.columns
-    calendar = periods.agg(F.collect_set(name)).scalar()
-    return rows.withColumn(name, calendar).withColumn(name, F.explode(name)).where(f"{name} >= {first}")
+    with_calendar = rows.withColumn(name, periods.agg(F.collect_set(name)).scalar())
+    return with_calendar.withColumn(name, F.explode(name)).where(f"{name} >= {first}")

@@ -87,5 +87,6 @@ def _scorecard(summary: DataFrame) -> DataFrame:
         )
         return F.struct(*fields)
 
-    figures = (figure(at, name, kind == "string") for at, (name, kind) in enumerate(summary.dtypes, 1))
+    columns = enumerate(summary.dtypes, start=1)
+    figures = (figure(place, name, kind == "string") for place, (name, kind) in columns)
     return summary.select(F.lit("scorecard").alias("tile"), F.inline(F.array(*figures)))

@@ -109,7 +109,8 @@ def sampled_revenue(
     if undrawn.isEmpty():
         return estimates
     sold = lines.join(broadcast_if_small(undrawn.select("order_id", MONTH)), "order_id")
-    months = sold.select(MONTH).distinct().withColumn("sample_pct", F.explode(F.lit(list(percents))))
+    each_sample = F.explode(F.lit(list(percents)))
+    months = sold.select(MONTH).distinct().withColumn("sample_pct", each_sample)
     return union_all([estimates, months]).fillna(0)
 
 

@@ -124,14 +124,15 @@ class RegisteredFiles:
         """
         path = F.regexp_replace("uri", URI_PREFIX, "").alias("uri")
         filled = self._scan.select("_uri").distinct().toDF("uri")
-        landed = listed_files(self._scan).select(path).withColumn("source_file", _upload_name("uri"))
+        landed = listed_files(self._scan).select(path, _upload_name("uri").alias("source_file"))
         files = landed.join(filled.select(path, F.lit(True).alias("has_rows")), "uri", "left")
         # Spark passes over a file whose name starts with a dot or an underscore.
+        is_hidden = F.col("source_file").rlike("^[._]")
         failing = (
             self._registry.select("source_file")
             .join(files, "source_file", "left")
             .where("has_rows IS NULL")
-            .select("source_file", *named(listed="uri IS NOT NULL", hidden="source_file RLIKE '^[._]'"))
+            .select("source_file", *named(listed="uri IS NOT NULL", hidden=is_hidden))
         )
         worst_first = failing.distinct().orderBy(F.desc("listed"), F.desc("hidden"), "source_file")
         examples = worst_first.take(NAMES_PER_MESSAGE)

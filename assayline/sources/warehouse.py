@@ -51,7 +51,7 @@ RULE_LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Subfolders ``<name>=<value>``, by a SQL expression with few values that a key never changes."""
+    """Subfolders ``<name>=<value>``, by a SQL expression with few values, fixed for each key."""
 
     name: str
     expression: str

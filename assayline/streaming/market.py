@@ -55,7 +55,8 @@ def _revise_snapshots(change: Change, merge: DailyMerge) -> None:
     if earliest is None:
         return
     months = [each for each in change.warehouse.partitions(tables.INDEX_DAILY) if each >= earliest]
-    days = merge.days(months).join(starts, "index_name").where("start IS NULL OR trade_date >= start")
+    with_start = merge.days(months).join(starts, "index_name")
+    days = with_start.where("start IS NULL OR trade_date >= start")
     unchanged = stored.join(starts, "index_name", "left_anti")
     change.replace(tables.RISK_SNAPSHOT, risk_snapshot(daily_returns(days)).unionByName(unchanged))
 

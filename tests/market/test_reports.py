@@ -33,7 +33,8 @@ def test_a_day_without_a_volatility_quote_has_an_unknown_regime(market):
     closes = enumerate([100, 200, 100, 50, 75], start=1)
     vix = [("2024-01-02", 14.9), ("2024-01-03", 10), ("2024-01-04", 15)]
     frames = market([quote("A", f"2024-01-0{on}", close) for on, close in closes], vix=vix)
-    assert {row[1]: row[2:] for row in distributions.returns_by_regime(frames.volatility).collect()} == {
+    regimes = distributions.returns_by_regime(frames.volatility).collect()
+    assert {row[1]: row[2:] for row in regimes} == {
         "low": (2, 0.5, 25, pytest.approx(11250**0.5), 0.5, -50),
         "moderate": (1, 0.25, -50, None, 0, -75),
         "unknown": (1, 0.25, 50, None, 1, -62.5),

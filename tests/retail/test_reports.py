@@ -19,7 +19,7 @@ def report(spark, tmp_path):
 
 
 def test_rank_movement_keeps_ties_and_forgets_ranks_across_a_gap(report):
-    sales = [("01", "a", 5.0), ("01", "b", 15.0), ("02", "a", 7.0), ("02", "b", 7.0), ("04", "a", 1.0)]
+    sales = [("01", "a", 5), ("01", "b", 15), ("02", "a", 7), ("02", "b", 7), ("04", "a", 1)]
     rows = report(
         revenue.category_rank_movement,
         orders=[order(month, f"2024-{month}-10") for month in ("01", "02", "04")],

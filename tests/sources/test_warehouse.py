@@ -132,7 +132,7 @@ def test_a_change_stopped_at_any_move_is_finished_by_the_next(spark, warehouse,
 
 
 def test_tables_of_one_change_are_published_all_or_none(warehouse, frame):
-    contents = {Table("gold", "fine"): frame([("a", 1)], SCHEMA), THINGS: frame([("a", 13)], SCHEMA)}
+    contents = dict.fromkeys([Table("gold", "without_rules"), THINGS], frame([("a", 13)], SCHEMA))
     with pytest.raises(RuleViolation):
         warehouse.publish_all_or_none(contents)
     assert warehouse.tables() == []

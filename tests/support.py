@@ -188,7 +188,7 @@ def stopping_before(victim: Table) -> Iterator[None]:
 
 @contextmanager
 def stopping_after_moves(count: int) -> Iterator[None]:
-    """The job in the block dies in the middle of publishing, when it has moved that many folders."""
+    """The job in the block dies while publishing, when it has moved that many folders."""
     move, allowed = Files.move, iter(range(count))
 
     def move_or_stop(*arguments):

@@ -29,7 +29,8 @@ def test_a_published_report_can_be_queried_and_its_rules_looked_up(run, tmp_path
 
 def test_a_report_is_saved_whole_however_few_rows_are_shown(run, tmp_path):
     data_dir = write_raw_tables(tmp_path, raw_order_items=[item(str(n), 1.0) for n in range(100)])
-    run("--show", 1, "--save", tmp_path / "all", "report", "items_per_order", "--data-dir", data_dir)
+    report = ["report", "items_per_order", "--data-dir", data_dir]
+    run("--show", 1, "--save", tmp_path / "all", *report)
     assert pq.read_table(tmp_path / "all").num_rows == 100
 
 
