@@ -113,8 +113,15 @@ def with_answers(
     step: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``step`` with each shard's rows and answers; the texts are not shuffled again."""
-    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(step, schema)
+    """Call ``step`` with each shard's rows and answers; the texts are not shuffled again.
+
+    A shuffle delivers rows in any order, so they are sorted: a note may refer to their positions.
+    """
+
+    def in_order(rows: pa.Table, own_answers: pa.Table) -> pa.Table:
+        return step(rows.sort_by([("row_key", "ascending"), ("doc_id", "ascending")]), own_answers)
+
+    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(in_order, schema)
 
 
 def _spread(per_run: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from assayline.llm.substrings import remove_repeats
+from assayline.session import temporary_settings
 from tests.llm.corpora import DOCS, bag, odd_rows, prose, words
 from tests.support import plan_of
 
@@ -81,5 +82,16 @@ def test_the_texts_are_shuffled_once_for_all_three_passes(spark, frame, tmp_path
     assert plan_of(cleaned).count("FileScan") == 1
 
 
+def test_rows_may_arrive_in_another_order_on_every_pass(spark, frame):
+    def reordered(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(len(batch)), len(batch)))
+
+    rows = patchwork(3, 20)
+    with temporary_settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        cleaned = remove_repeats(frame(rows, DOCS).mapInArrow(reordered, DOCS))
+        assert bag(cleaned, *COLUMNS) == brute_force(rows)
+
+
 def test_an_empty_table(no_docs):
     assert remove_repeats(no_docs).count() == 0
