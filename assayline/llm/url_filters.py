@@ -21,13 +21,14 @@ an empty result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assayline.llm.corpus import ascii_lower, stored
-from assayline.operators.frames import small_frame
 from assayline.operators.joins import broadcast_if_small, lookup_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,12 +47,12 @@ def site_rules(spark: SparkSession, sites: Iterable[tuple[str, str, str]]) -> Da
         (host + path, f"||{host.lower()}{path or '^'}", verdict, len(host + path))
         for verdict, host, path in sites
     )
-    return small_frame(spark, rules, RULE_SCHEMA)
+    return _rule_frame(spark, rules)
 
 
 def pattern_rules(spark: SparkSession, patterns: Iterable[str], verdict: str = BLOCK) -> DataFrame:
     """Rules of priority 0, each named by its pattern."""
-    return small_frame(spark, ((each, each, verdict, 0) for each in patterns), RULE_SCHEMA)
+    return _rule_frame(spark, ((each, each, verdict, 0) for each in patterns))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -97,6 +98,12 @@ def rule_index(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def _rule_frame(spark: SparkSession, rules: Iterable[tuple]) -> DataFrame:
+    names = StructType.fromDDL(RULE_SCHEMA).names
+    listed = json.dumps([dict(zip(names, rule, strict=True)) for rule in rules])
+    return spark.tvf.inline(F.from_json(F.lit(listed), f"ARRAY<STRUCT<{RULE_SCHEMA}>>"))
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     url = F.coalesce(pages["url"].cast("string"), F.lit(""))
     host, path, query = (F.regexp_extract(url, URL_PARTS, part) for part in (1, 2, 3))
