@@ -307,8 +307,9 @@ def _product(tile: pa.Table, ratio: Fraction) -> tuple[pa.Table, pa.Table, np.nd
     """A tile's two sides, their overlaps, and which link. On the diagonal, both sides are one."""
     rows = tile.sort_by([("side", "ascending"), ("is_pivot", "descending"), ("set_key", "ascending")])
     on_left = rows.num_rows - int(rows["side"].to_numpy().sum())
+    place = [rows[name][0] for name in TILE]
     left = rows.slice(0, on_left)
-    right = rows.slice(on_left) if on_left < rows.num_rows else left
+    right = left if place[:2] == place[2:] else rows.slice(on_left)
     ours = Incidence.of(left["shared"])
     overlaps = overlap_counts(ours, ours if right is left else Incidence.of(right["shared"]))
 

@@ -91,6 +91,13 @@ def test_pairs_and_membership_hold_every_link_once(frame):
     }
 
 
+def test_an_empty_strip_does_not_count_links_twice(frame):
+    rng, similarity = random.Random(13), Similarity(strip_rows=1)
+    base = prose(rng, 200)
+    rows = [(at, edited(rng, base, 4)) for at in range(25)]
+    assert bag(similarity_classes(frame(rows, DOCS), similarity)) == brute_force(rows)
+
+
 def test_a_pair_right_on_the_threshold_links(frame):
     def first(count, prefix):
         return " ".join(f"{prefix}{at}" for at in range(count + 4))
@@ -111,6 +118,11 @@ def test_dropping_keeps_whole_rows_and_all_texts_without_words(odd_docs):
     assert bag(kept, "doc_id") == Counter((each,) for each in ids)
 
 
+def test_a_table_without_a_single_word(frame):
+    rows = [(1, None), (2, " ")]
+    assert bag(similarity_classes(frame(rows, DOCS))) == brute_force(rows)
+
+
 def test_an_empty_table(no_docs):
     assert similarity_classes(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
 

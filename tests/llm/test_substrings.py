@@ -93,5 +93,7 @@ def test_rows_may_arrive_in_another_order_on_every_pass(spark, frame):
         assert bag(cleaned, *COLUMNS) == brute_force(rows)
 
 
-def test_an_empty_table(no_docs):
+def test_tables_without_rows_or_without_words(frame, no_docs):
+    rows = [(1, None), (2, " ")]
+    assert bag(remove_repeats(frame(rows, DOCS)), *COLUMNS) == brute_force(rows)
     assert remove_repeats(no_docs).count() == 0

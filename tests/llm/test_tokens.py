@@ -124,6 +124,9 @@ def test_pieces_fill_the_fewest_sequences(sizes, capacity):
     assert len(filled) == -(-sum(sizes) // capacity) and max(filled.values(), default=0) <= capacity
 
 
-def test_an_empty_table(no_docs, tokenizer_file):
+def test_tables_without_rows_or_without_text(frame, no_docs, tokenizer_file):
+    textless = frame([(1, None)], DOCS)
+    assert bag(count_tokens(textless, tokenizer_file)) == {(1, 0, 0): 1}
+    assert bag(pack_documents(textless, tokenizer_file, 2), "ids") == {(b"\2\0\0\0",): 1}
     assert count_tokens(no_docs, tokenizer_file).count() == 0
     assert assemble_sequences(pack_documents(no_docs, tokenizer_file, 2)).count() == 0
