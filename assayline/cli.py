@@ -28,7 +28,7 @@ from assayline.session import build_session
 from assayline.sources.landing import EmptySourceError
 from assayline.sources.manifest import ManifestError
 from assayline.sources.raw import read_raw, stream_raw
-from assayline.sources.warehouse import Warehouse
+from assayline.sources.warehouse import UnfinishedChange, Warehouse
 from assayline.streaming import market as market_streams
 from assayline.streaming import retail as retail_streams
 
@@ -46,6 +46,7 @@ REFUSALS = (
     EmptySourceError,
     RuleViolation,
     FileNotFoundError,
+    UnfinishedChange,
     BlockedRefresh,
     market_benchmark.UnknownBenchmark,
 )

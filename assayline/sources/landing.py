@@ -69,9 +69,10 @@ def read_as_landed(spark: SparkSession, source: Source, landing_dir: str) -> Dat
 def read_as_text(spark: SparkSession, source: Source, landing_dir: str) -> DataFrame:
     """A source with the header's column names, all as text, and each row's ``source_file``."""
     reader = spark.read.format(source.format).options(**_options(source))
-    header = reader.load(source.location(landing_dir), header=True).columns
-    schema = StructType([StructField(name.removesuffix("\r"), StringType()) for name in header])
-    return _records(spark, source, landing_dir, schema).withColumnRenamed("_uri", "source_file")
+    header = reader.load(source.location(landing_dir), header=True).schema
+    fields = [StructField(field.name.removesuffix("\r"), field.dataType) for field in header]
+    rows = _records(spark, source, landing_dir, StructType(fields), header=True)
+    return rows.withColumnRenamed("_uri", "source_file")
 
 
 def many_files_settings(spark: SparkSession) -> dict[str, str]:

@@ -49,6 +49,10 @@ RULE_LOG_SCHEMA = (
 )
 
 
+class UnfinishedChange(Exception):
+    """A table is between its old and its new content."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Subfolders ``<name>=<value>``, by a SQL expression with few values, fixed for each key."""
@@ -183,6 +187,8 @@ class Warehouse:
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is until its next change; only the ``partitions`` given are listed."""
         location = self.location(table)
+        if self._pending([table]):
+            raise UnfinishedChange(f"{location} is changing; if its job stopped, run it again.")
         if not self.exists(table):
             raise FileNotFoundError(f"{location} has not been published.")
         schema = StructType.fromJson(json.loads(self.files.read_text(f"{location}/{SCHEMA_FILE}")))

@@ -61,7 +61,7 @@ def test_every_line_is_accounted_for_and_rejects_keep_their_text(market):
         "STRAY.csv": (False, 1, 1, 0, 0, 0, 0, None, None),
         "SILENT.csv": (True, 0, 0, 0, 0, 0, 0, None, None),
     }
-    rejected = by_key(audit.rejected_lines(frames.index_lines, files), "outcome")
+    rejected = by_key(audit.rejected_lines(frames.index_lines, frames.registry), "outcome")
     assert {outcome: row["close_text"] for outcome, row in rejected.items()} == {
         "bad_date": "Close",
         "bad_close": "1,204.55",

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from assayline.quality.rules import RuleViolation, drop, fail, warn
 from assayline.sources.files import Files
-from assayline.sources.warehouse import Partitioning, Table, Warehouse
+from assayline.sources.warehouse import Partitioning, Table, UnfinishedChange, Warehouse
 from tests.support import by_key, data_files, stopping_after_moves
 
 SCHEMA = "name STRING, x INT"
@@ -126,6 +126,8 @@ def test_a_change_stopped_at_any_move_is_finished_by_the_next(spark, warehouse,
     warehouse.publish(THINGS, frame([("a1", 1), ("a2", 2), ("b", 3)], SCHEMA))
     with stopping_after_moves(moves):
         upsert(warehouse, frame([("a2", 4), ("c", 5)], SCHEMA), frame([("b",)], "name STRING"))
+    with pytest.raises(UnfinishedChange):
+        warehouse.read(THINGS)
     assert Warehouse(spark, warehouse.root).resume(THINGS)
     assert content(warehouse) == {"a1": 1, "a2": 4, "c": 5}
     assert not warehouse.resume(THINGS)
