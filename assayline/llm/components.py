@@ -14,9 +14,9 @@ DOWNWARDS = ("greatest(one, other) AS node", "least(one, other) AS root")
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a frame of two node columns: each ``node`` and the ``root``, the smallest it can reach.
 
-    Roots themselves are not listed. In a round every node picks its smallest neighbour as parent,
+    Roots themselves are not listed. In a pass every node picks its smallest neighbour as parent,
     and every edge moves up to the parents of its ends. Edges never multiply and paths halve, so
-    the rounds grow with the logarithm of a component's size. Each round is a stored table.
+    the passes grow with the logarithm of a component's size. Each pass is a stored table.
     """
     ends = edges.toDF("one", "other").where("one != other")
     links = stored(ends.selectExpr(*DOWNWARDS).distinct())

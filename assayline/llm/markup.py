@@ -33,7 +33,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
-OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
+OVERLONG_ENTITY = re.compile(r"&#\d{20,};?")
 
 
 @dataclass
@@ -82,7 +82,7 @@ def read_page(html: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return unescape(OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
+    return unescape(OVERLONG_ENTITY.sub("&#xFFFD;", text)) if "&" in text else text
 
 
 def _one_line(text: str) -> str:

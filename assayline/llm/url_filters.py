@@ -81,6 +81,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
 
 
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """``pages`` with all its columns, less the rows whose ``url`` is blocked."""
+    urls = pages.select("url").distinct().withColumn("page_id", F.col("url"))
+    verdicts = judge_urls(urls, rules, default)
+    blocked = stored(verdicts.where(F.col("verdict") == BLOCK).select("page_id"))
+    return pages.join(blocked, pages["url"].eqNullSafe(blocked["page_id"]), "left_anti")
+
+
 def rule_index(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct rule with its ``regex``, under the ``token`` that is rarest in the pages."""
     offered = rules.dropna(subset=["pattern", "verdict"]).select(

@@ -7,7 +7,14 @@ from collections import Counter
 import pytest
 
 from assayline.llm.queries import SITES
-from assayline.llm.url_filters import RULE_SCHEMA, judge_urls, pattern_rules, rule_index, site_rules
+from assayline.llm.url_filters import (
+    RULE_SCHEMA,
+    drop_blocked,
+    judge_urls,
+    pattern_rules,
+    rule_index,
+    site_rules,
+)
 from tests.llm.corpora import bag
 
 PAGES = "page_id LONG, url STRING"
@@ -39,6 +46,8 @@ def test_the_longest_site_rule_decides_for_every_row(spark, frame):
     clashing = pages.selectExpr("*", *(f"0 AS {name}" for name in ("host", "rule", "token")))
     judged = judge_urls(clashing, site_rules(spark, SITES)).drop("priority")
     assert bag(judged) == Counter((at, *case[1:]) for at, case in cases)
+    allowed = Counter((at, case[0], 0, 0, 0) for at, case in cases if case[-1] == "allow")
+    assert bag(drop_blocked(clashing, site_rules(spark, SITES))) == allowed
 
 
 def fits(pattern, address):
