@@ -72,15 +72,15 @@ def fit_ridge(
 
 
 def fit_huber(
-    rows: DataFrame, predictors: Sequence[str], target: str, tolerance: float, rounds: int = 3
+    rows: DataFrame, predictors: Sequence[str], target: str, tolerance: float, refits: int = 3
 ) -> LinearModel | None:
     """``fit_ridge`` in which errors beyond ``tolerance`` count by their size, not its square.
 
-    Every row takes part, but an outlier cannot drag the fit along. Each round is one more
-    aggregation, with the rows weighted by their errors in the round before.
+    Every row takes part, but an outlier cannot drag the fit along. Each refit is one more
+    aggregation, with the rows weighted by their errors in the fit before.
     """
     model = fit_ridge(rows, predictors, target)
-    for _ in range(rounds if model else 0):
+    for _ in range(refits if model else 0):
         error = F.greatest(F.abs(F.expr(target) - model.score()), F.lit(tolerance))
         weighted = rows.withColumn("_weight", tolerance / error)
         model = fit_ridge(weighted, predictors, target, weight="_weight")
