@@ -33,16 +33,16 @@ class RatioModel:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, word_hashes: Column) -> Column:
-        """The mean log ratio, in nats, of the words and word pairs with these word hashes."""
+    def score(self, ngrams: Column) -> Column:
+        """The mean log ratio, in nats, of an array of n-gram hashes."""
         # Spark folds this into one constant array, and it crosses to the JVM in a single call.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<int>")
         total = F.aggregate(
-            _ngrams(word_hashes),
+            ngrams,
             F.lit(0).cast("long"),
             lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.log_ratios))],
         )
-        return total / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1)) / UNITS_PER_NAT
+        return total / F.greatest(F.size(ngrams), F.lit(1)) / UNITS_PER_NAT
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class Thresholds:
 def fit_ratio_model(
     trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 20.0
 ) -> RatioModel:
-    """Count every n-gram of both frames' texts; only ``buckets`` sums each reach the driver.
+    """Count every n-gram of both frames' texts; only ``buckets`` sums each are collected.
 
     ``prior`` occurrences are added both to a bucket's trusted count and to the count that the raw
     multinomial predicts, which pulls the ratio of a thinly observed bucket towards 1.
@@ -81,7 +81,7 @@ def judge_quality(
     an earlier line. ``n_repeat_words`` are the words inside any three-word window that occurs more
     than once, its first occurrence included.
     """
-    text, hashes, n_words = F.col("text"), F.col("hashes"), F.col("n_words")
+    text, n_words = F.col("text"), F.col("n_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     counts = {
         "n_words": F.size("words"),
@@ -94,11 +94,14 @@ def judge_quality(
     return (
         docs.select(id_of(docs).alias("doc_id"), text_of(docs).alias("text"))
         .withColumns({"words": words(text), "lines": lines})
-        .withColumn("hashes", _word_hashes(F.col("words")))
-        .withColumn("windows", _sorted_windows(hashes))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("pairs", _hashed_neighbours(F.col("hashes")))
+        .withColumn("triples", _hashed_neighbours(F.col("pairs")))
+        .withColumn("ngrams", F.concat("hashes", "pairs"))
+        .withColumn("windows", _sorted_windows(F.col("triples")))
         .withColumn("repeat_starts", _repeat_starts(F.col("windows")))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumn("score", model.score(hashes))
+        .withColumn("score", model.score(F.col("ngrams")))
         .withColumn("base_failed", (n_words < thresholds.min_words) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= thresholds.min_score))
         .select("doc_id", _sealed(*counts, "base_failed", "kept", "score"))
@@ -111,8 +114,15 @@ def _sealed(*columns: str) -> Column:
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    hashes = docs.select(_word_hashes(words(text_of(docs))).alias("hashes"))
-    ngrams = hashes.select(F.explode(_ngrams(F.col("hashes"))).alias("ngram"))
+    """Hashes the same n-grams as ``judge_quality``, but as rows, for which Spark generates code."""
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    word, pair = F.xxhash64("word"), F.xxhash64(F.xxhash64("word"), F.xxhash64("following"))
+    both = F.when(F.isnull("following"), F.array(word)).otherwise(F.array(word, pair))
+    ngrams = (
+        docs.select(words(text_of(docs)).alias("word"))
+        .select(F.inline(F.arrays_zip("word", following)))
+        .select(F.explode(both).alias("ngram"))
+    )
     counts = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
@@ -121,42 +131,30 @@ def _bucket(ngram: Column, buckets: int) -> Column:
     return F.pmod(ngram, F.lit(buckets)).cast("int")
 
 
-def _word_hashes(word_list: Column) -> Column:
-    return F.transform(word_list, lambda word: F.xxhash64(word))
-
-
-def _staggered(values: Column, width: int) -> list[Column]:
-    """``width`` slices whose elements at one index are the window that starts at that index.
+def _staggered(values: Column) -> list[Column]:
+    """The array without its last element, and without its first.
 
     Zipping slices keeps arrays out of lambda bodies, where Spark might rebuild them per element.
     """
-    windows = F.greatest(F.size(values) - (width - 1), F.lit(0))
-    return [F.slice(values, first, windows) for first in range(1, width + 1)]
+    return [F.slice(values, first, F.greatest(F.size(values) - 1, F.lit(0))) for first in (1, 2)]
 
 
-def _window_hashes(hashes: Column, width: int) -> Column:
-    combined, *others = _staggered(hashes, width)
-    for following in others:
-        combined = F.zip_with(combined, following, lambda left, right: F.xxhash64(left, right))
-    return combined
-
-
-def _ngrams(hashes: Column) -> Column:
-    return F.concat(hashes, _window_hashes(hashes, 2))
+def _hashed_neighbours(hashes: Column) -> Column:
+    """From the hashes of all windows of one length, those of the windows one word longer."""
+    return F.zip_with(*_staggered(hashes), lambda one, other: F.xxhash64(one, other))
 
 
 def _sorted_windows(hashes: Column) -> Column:
-    numbered = F.transform(
-        _window_hashes(hashes, REPEAT_WINDOW),
-        lambda window, start: F.struct(window.alias("hash"), start.alias("start")),
-    )
-    return F.sort_array(numbered)
+    """Each window's ``hash`` and ``start``, sorted; left empty if no two are equal anyway."""
+    numbered = F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start")))
+    has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(has_repeats, F.sort_array(numbered)).otherwise(F.array())
 
 
 def _repeat_starts(windows: Column) -> Column:
     """The ascending starts of windows that equal a neighbour in sorted order; some come twice."""
     pairs = F.zip_with(
-        *_staggered(windows, 2),
+        *_staggered(windows),
         lambda one, other: F.when(one.hash == other.hash, F.array(one.start, other.start)),
     )
     return F.sort_array(F.flatten(F.array_compact(pairs)))
@@ -164,7 +162,7 @@ def _repeat_starts(windows: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     added = F.zip_with(
-        *_staggered(starts, 2), lambda one, other: F.least(other - one, F.lit(REPEAT_WINDOW))
+        *_staggered(starts), lambda one, other: F.least(other - one, F.lit(REPEAT_WINDOW))
     )
     first = F.least(F.size(starts), F.lit(1)) * REPEAT_WINDOW
     return F.aggregate(added, first, lambda so_far, more: so_far + more)
