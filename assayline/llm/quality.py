@@ -81,6 +81,19 @@ def judge_quality(
     an earlier line. ``n_repeat_words`` are the words inside any three-word window that occurs more
     than once, its first occurrence included.
     """
+    return _judged(docs, id_of(docs), model, thresholds).withColumnRenamed("carried", "doc_id")
+
+
+def drop_low_quality(
+    docs: DataFrame, model: RatioModel, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """``docs`` with all its columns, and only the rows that ``judge_quality`` keeps."""
+    return _judged(docs, F.struct("*"), model, thresholds).where("kept").select("carried.*")
+
+
+def _judged(
+    docs: DataFrame, carried: Column, model: RatioModel, thresholds: Thresholds
+) -> DataFrame:
     text, n_words = F.col("text"), F.col("n_words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     counts = {
@@ -92,7 +105,7 @@ def judge_quality(
     }
     repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * n_words
     return (
-        docs.select(id_of(docs).alias("doc_id"), text_of(docs).alias("text"))
+        docs.select(carried.alias("carried"), text_of(docs).alias("text"))
         .withColumns({"words": words(text), "lines": lines})
         .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("pairs", _hashed_neighbours(F.col("hashes")))
@@ -104,7 +117,7 @@ def judge_quality(
         .withColumn("score", model.score(F.col("ngrams")))
         .withColumn("base_failed", (n_words < thresholds.min_words) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= thresholds.min_score))
-        .select("doc_id", _sealed(*counts, "base_failed", "kept", "score"))
+        .select("carried", _sealed(*counts, "base_failed", "kept", "score"))
     )
 
 

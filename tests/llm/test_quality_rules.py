@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from assayline.llm.quality import RatioModel, fit_ratio_model, judge_quality
+from assayline.llm.quality import RatioModel, drop_low_quality, fit_ratio_model, judge_quality
 from tests.llm.corpora import DOCS, bag, odd_rows, prose, with_clashing_columns, words
 from tests.support import by_key, plan_of
 
@@ -36,6 +36,13 @@ def test_counts_match_plain_python(frame):
     assert bag(judged) == Counter(brute_force(*row) for row in rows)
 
 
+def test_dropping_keeps_whole_rows(odd_docs):
+    kept = drop_low_quality(odd_docs, NEUTRAL)
+    assert kept.dtypes == odd_docs.dtypes
+    expected = Counter(row for row in odd_rows() if brute_force(*row)[7])
+    assert bag(kept, "doc_id", "text") == expected
+
+
 def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(frame):
     trusted, raw = frame([(1, "a")] * 3, DOCS), frame([(1, "a")] * 3 + [(2, "b")] * 3, DOCS)
     model = fit_ratio_model(trusted, raw, prior=1)
