@@ -72,6 +72,13 @@ def test_cells_are_the_same_under_any_mix_of_line_endings(spark, tmp_path, endin
         assert values(read(spark, NOTES, str(tmp_path)), "text", "n") == expected
 
 
+def test_a_file_read_in_splits_may_mix_line_endings_too(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'n,text\r\n1,"a,b"\r\n\r\n2,c \r\n3,\r\n4,d\n5,e,f\r\n')
+    rows = read_typed(spark, replace(NOTES, multi_line=False), str(tmp_path))
+    assert values(rows, "text", "n") == ["a,b", "c ", None, "d", "e"]
+    assert values(rows.where(SURPLUS), "n", "n") == [5]
+
+
 def test_stray_quotes_around_a_line_break_leave_one_row(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes(b'1,5" disk,"two\nlines",6" x,7\r\n')
     source = Source("feed", "feed.csv", "a INT, b STRING, c STRING, d STRING, e INT", header=False)
