@@ -47,9 +47,9 @@ LAST_ID = 2**63 - 1
 
 RESULT_SCHEMA = (
     "doc_id LONG, repeats LONG, n_words LONG, n_removed LONG, "
-    "spans ARRAY<STRUCT<start: LONG, length: LONG>>, text BINARY"
+    "spans ARRAY<STRUCT<start: LONG, length: LONG, source_id: LONG>>, text BINARY"
 )
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+SPANS = pa.list_(pa.struct(dict.fromkeys(["start", "length", "source_id"], pa.int64())))
 
 
 def remove_repeats(
@@ -57,7 +57,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` and the rest.
 
-    Spans count words from 0. ``text`` is the kept words, joined by one space.
+    A span counts words from 0, and its ``source_id`` is the document in which its opening words
+    came first. ``text`` is the kept words, joined by one space.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -87,9 +88,12 @@ def remove_repeats(
         around = np.unpackbits(np.frombuffer(note_in(answers), np.uint8)).astype(bool)
         starts = shard.starts(window, around)
         hashes, row = shard.hashes(starts, window), shard.row(starts)
-        repeated = (earliest.read(hashes, answers) < shard.ids[row]) | _seen_above(hashes, row)
-        removed = shard.covered(starts[repeated], starts[repeated] + window)
-        return _without(rows, np.split(removed, shard.cuts[1:-1]))
+        first_id = earliest.read(hashes, answers)
+        repeated = starts[(first_id < shard.ids[row]) | _seen_above(hashes, row)]
+        removed = shard.covered(repeated, repeated + window)
+        sources = np.zeros(len(removed), np.int64)
+        sources[starts] = first_id
+        return _without(rows, *(np.split(each, shard.cuts[1:-1]) for each in (removed, sources)))
 
     probes = shards.groupBy("shard").applyInArrow(probe, QUESTION_SCHEMA)
     extensions = with_answers(shards, index.answer(probes), extend, QUESTION_SCHEMA)
@@ -152,21 +156,25 @@ def _seen_above(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _without(rows: pa.Table, removed: list[np.ndarray]) -> pa.Table:
+def _id_or_none(doc_id: np.int64) -> int | None:
+    return None if doc_id == LAST_ID else int(doc_id)
+
+
+def _without(rows: pa.Table, removed: list[np.ndarray], sources: list[np.ndarray]) -> pa.Table:
     spans, texts = [], []
-    for text, gone in zip(rows["text"].to_pylist(), removed, strict=True):
+    for text, gone, source in zip(rows["text"].to_pylist(), removed, sources, strict=True):
         words = text.split()
         edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2).tolist()
         for begin, end in reversed(edges):
             del words[begin:end]
-        spans.append([(begin, end - begin) for begin, end in edges])
+        spans.append([(begin, end - begin, _id_or_none(source[begin])) for begin, end in edges])
         texts.append(b" ".join(words))
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "repeats": rows["repeats"],
             "n_words": [len(gone) for gone in removed],
-            "n_removed": [sum(length for _, length in own) for own in spans],
+            "n_removed": [sum(length for _, length, _ in own) for own in spans],
             "spans": pa.array(spans, SPANS),
             "text": pa.array(texts, pa.binary()),
         }

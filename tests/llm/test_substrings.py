@@ -59,8 +59,8 @@ def test_a_repeat_is_found_at_every_alignment_to_the_blocks(frame):
     for lead in range(21):
         passage = prose(rng, 20)
         rows += [(lead, f"{prose(rng, lead)} {passage}"), (100 + lead, f"new {passage} end")]
-    spans = remove_repeats(frame(rows, DOCS)).selectExpr("doc_id >= 100", "inline(spans)")
-    assert bag(spans) == {(True, 1, 20): 21}
+    spans = remove_repeats(frame(rows, DOCS)).selectExpr("doc_id", "inline(spans)")
+    assert bag(spans) == {(100 + lead, 1, 20, lead): 1 for lead in range(21)}
 
 
 def test_extension_goes_beyond_the_first_document_with_an_anchor(frame):
