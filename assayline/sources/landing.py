@@ -163,7 +163,11 @@ def _options(source: Source) -> dict[str, str | bool]:
 def _records(
     spark: SparkSession, source: Source, landing_dir: str, schema: StructType, **more: bool
 ) -> DataFrame:
-    """The schema's columns, ``SURPLUS`` and the file's ``_uri``; no rows if nothing has landed."""
+    """The schema's columns, ``SURPLUS`` and the file's ``_uri``; no rows if nothing has landed.
+
+    The last cell of a CSV record is read as text first, to take the line ending off it. Only a
+    record that does not fit the schema has its raw text at hand, and only that is examined.
+    """
     location, options = source.location(landing_dir), _options(source) | more
     paths = [location] if Files(spark, location).matches(location) else []
     reader = spark.read.format(source.format).options(**options)
@@ -175,6 +179,10 @@ def _records(
     as_read = StructType(leading).add("_last", "string").add("_misfit", "string")
     records = reader.schema(as_read).load(paths, columnNameOfCorruptRecord="_misfit")
     cell, misfit = F.col("_last"), F.col("_misfit")
+    if not options["multiLine"]:
+        is_torn = cell.isNull() & (_count_in(misfit, options["quote"]) % 2 == 1)
+        complaint = F.lit(f"A cell of {source.name} holds a line break: set multi_line for it.")
+        records = records.where(F.when(is_torn, F.raise_error(complaint)).otherwise(True))
     if source.carriage_returns:
         is_blank = cell.isNull() & misfit.isNotNull() & misfit.rlike(r"\A[\r\n]*\z")
         records = records.where(~is_blank)
@@ -186,12 +194,16 @@ def _records(
         cell = F.from_csv(cell, f"value {last.dataType.simpleString()}", per_record)["value"]
     one_more = ", ".join(f"cell_{at} STRING" for at in range(len(schema) + 1))
     surplus = F.from_csv(misfit, one_more, per_record)[f"cell_{len(schema)}"]
-    delimiters = F.length(misfit) - F.length(F.replace(misfit, F.lit(source.delimiter)))
+    delimiters = _count_in(misfit, source.delimiter)
     has_surplus = misfit.isNotNull() & (delimiters >= len(schema)) & surplus.isNotNull()
     kept = (F.col(quoted(field.name)) for field in schema.fields[:-1])
     return records.select(*kept, cell.alias(last.name), has_surplus.alias(SURPLUS), uri)
 
 
+def _count_in(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character)))
+
+
 def _cell(source: Source, name: str) -> str:
     choices = " ".join(
         f"WHEN {layout.condition} THEN cell_{layout.cells.index(name)}"

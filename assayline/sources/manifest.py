@@ -37,9 +37,9 @@ class Source:
     ``schema`` is DDL that binds cells by position, and ``options`` go to Spark's reader.
 
     With ``multi_line``, cells may hold line breaks, and each file is read by one task; without it,
-    large files are read in splits. With ``carriage_returns``, lines may end in CRLF as well as LF,
-    and a return that ends the last cell is taken for part of the line ending. On the index
-    registry, ``benchmark`` names the index against which the others are measured.
+    large files are read in splits and such a cell stops the job. With ``carriage_returns``, lines
+    may end in CRLF as well as LF, and a return that ends the last cell is taken for part of the
+    line ending. On the index registry, ``benchmark`` names the index to measure the others against.
     """
 
     name: str

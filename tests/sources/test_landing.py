@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from assayline.session import temporary_settings
 from assayline.sources.landing import (
@@ -79,6 +80,13 @@ def test_a_file_read_in_splits_may_mix_line_endings_too(spark, tmp_path):
     assert values(rows.where(SURPLUS), "n", "n") == [5]
 
 
+@pytest.mark.parametrize("record", ['1,"two\nlines"', '"1\n",text'])
+def test_an_undeclared_line_break_is_refused_rather_than_split(spark, tmp_path, record):
+    (tmp_path / "notes.csv").write_text(f'n,text\n-,5" disk\n{record}\n')
+    with pytest.raises(PySparkException, match="set multi_line"):
+        read_typed(spark, replace(NOTES, multi_line=False), str(tmp_path)).collect()
+
+
 def test_stray_quotes_around_a_line_break_leave_one_row(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes(b'1,5" disk,"two\nlines",6" x,7\r\n')
     source = Source("feed", "feed.csv", "a INT, b STRING, c STRING, d STRING, e INT", header=False)
