@@ -12,7 +12,6 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +21,11 @@ from tokenizers import Tokenizer
 
 from assayline.llm.arrays import cell_list, from_cells, to_cells
 
-REMEMBERED_CHUNKS = 800_000
-PORTION_BYTES = 3 * 2**20
+# How many chunks a worker remembers, and up to which length; others are worked out each time.
+REMEMBERED_CHUNKS = 320_000
+REMEMBERED_BYTES = 40
+
+PORTION_BYTES = 2 * 2**20
 
 IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?)"#$%&*'))
@@ -87,14 +89,17 @@ class ChunkMemo:
         if "work" not in worker:
             worker.update(work=self._prepare(Tokenizer.from_str(worker["definition"])), known={})
         known = worker["known"]
-        if len(known) > REMEMBERED_CHUNKS:
-            # Frequent chunks come early, so the older half is the one worth keeping.
-            known = worker["known"] = dict(islice(known.items(), REMEMBERED_CHUNKS // 2))
         results = list(map(known.get, chunks))
         new = [at for at, result in enumerate(results) if result is None]
         worked_out = worker["work"]([chunks[at].decode(errors="replace") for at in new])
         for at, result in zip(new, worked_out, strict=True):
-            results[at] = known[chunks[at]] = result
+            results[at] = result
+        # Frequent chunks come early. A full memory is kept until the texts turn to other words.
+        if len(known) < REMEMBERED_CHUNKS:
+            short = (at for at in new if len(chunks[at]) <= REMEMBERED_BYTES)
+            known.update((chunks[at], results[at]) for at in short)
+        elif 2 * len(new) > len(chunks):
+            known.clear()
         return results
 
 
