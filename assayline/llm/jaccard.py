@@ -12,6 +12,9 @@ its transpose. Bounds that follow from the sets' sizes leave very little of it t
    task however large a group of near copies is, and every pair lies in at most one tile.
 4. A tile adds up its overlap counts and discards pairs below ``threshold / (1 + threshold)`` of
    their two sizes. It passes on a row per document rather than per pair.
+5. A large block first meets its most typical row. Rows so near that pivot that their sizes prove
+   them linked with each other are settled, and the tiles among them are skipped. A huge group of
+   near copies thus costs in proportion to its size, times the rows on its fringe.
 
 No step is approximate or capped; shingles and sets are known by 64-bit hashes.
 
@@ -29,7 +32,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
@@ -51,10 +54,16 @@ from assayline.operators.joins import lookup_join
 # A longer row counts as several towards a strip's size.
 SHINGLES_PER_ROW = 512
 
+# Strips meet their pivot only once, so nothing is gained by making them longer than this.
+PIVOT_STRIP_ROWS = 200
+
 MEMBER_SCHEMA = (
     "doc_id LONG, row_key LONG, repeats LONG, set_key LONG, n_shingles LONG, "
     "shared BINARY, leads ARRAY<LONG>"
 )
+SUMMARY_SCHEMA = (
+    "set_key LONG, root LONG, reaches_pivot BOOLEAN, near_pivot BOOLEAN, copies LONG, partners LONG"
+)
 TILE = ("block", "strip", "other_block", "other_strip")
 
 
@@ -81,12 +90,10 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included. ``n_links`` is
-    the exact number of other rows that it links with, for which all tiles of a group of near
-    copies have to be multiplied. ``drop_near_duplicates`` does without that.
+    the exact number of other rows that it links with.
     """
     members = _members(docs, similarity)
-    matrix = _matrix(members)
-    linked = _multiplied(_tiles(matrix, similarity), matrix, similarity)
+    linked = _links(_matrix(members), similarity, settled_if="near_pivot")
     partners = linked.groupBy("set_key").agg(F.sum("partners").alias("partners"))
 
     worded = members.where("n_shingles > 0")
@@ -138,18 +145,10 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with all its columns and one row per component, that with the smallest id.
 
-    Only connections matter here. Each strip of a large block is first multiplied with itself and
-    the block's most typical row. Rows that turn out connected to that one need not meet each
-    other, so the work for a huge group of near copies grows with its size, not with its square.
+    Links need not be counted here, so a row is settled as soon as any path leads it to its pivot.
     """
     members = _members(docs, similarity)
-    matrix = _matrix(members)
-    first = _multiplied(_pivot_tiles(matrix, similarity), matrix, similarity)
-    connected = first.where("reaches_pivot").selectExpr("set_key", "root AS pivot").distinct()
-    regrouped = matrix.join(connected, "set_key", "left").withColumns(
-        {"block": F.coalesce("pivot", "block"), "settled": F.col("pivot").isNotNull()}
-    )
-    linked = first.union(_multiplied(_tiles(regrouped, similarity), matrix, similarity))
+    linked = _links(_matrix(members), similarity, settled_if="reaches_pivot")
     worded = members.where("n_shingles > 0").select("doc_id", "row_key", "repeats", "set_key")
     return one_row_per_group(docs, unfolded(_with_groups(worded, linked)))
 
@@ -213,7 +212,8 @@ def _pruned(
 def _matrix(members: DataFrame) -> DataFrame:
     """One row per distinct set that has a lead column in common with another, with its block."""
     hopeful = members.where("leads IS NOT NULL")
-    cells = hopeful.select("set_key", "leads").distinct().selectExpr("set_key", "explode(leads) lead")
+    sets = hopeful.select("set_key", "leads").distinct()
+    cells = sets.select("set_key", F.explode("leads").alias("lead"))
     # Near copies share dozens of leads. One stands for all columns that hold the very same rows.
     columns = (
         cells.groupBy("lead")
@@ -238,6 +238,24 @@ def _matrix(members: DataFrame) -> DataFrame:
     )
 
 
+def _links(matrix: DataFrame, similarity: Similarity, settled_if: str) -> DataFrame:
+    """Rows of ``set_key``, a ``root`` that it is connected to, and some of its ``partners``."""
+    first = _multiplied(_pivot_tiles(matrix, similarity), matrix, similarity)
+    settled = first.where(settled_if).select("set_key", "root", "copies").distinct()
+    regrouped = matrix.join(settled.drop("copies"), "set_key", "left").withColumns(
+        {"block": F.coalesce("root", "block"), "settled": F.col("root").isNotNull()}
+    )
+    rest = _multiplied(_tiles(regrouped, similarity), matrix, similarity)
+    totals = settled.groupBy("root").agg(F.sum("copies").alias("total"))
+    within = lookup_join(settled, totals, "root").selectExpr("set_key", "root", "total - copies")
+    return rest.select("set_key", "root", "partners").union(within)
+
+
+def _strip_count(strip_rows: int, where: str = "true") -> Column:
+    """Aggregate: how many strips the rows need. Even the longest row needs no more than one."""
+    return F.expr(f"ceil(sum(if({where}, least(load, {strip_rows}), 0)) / {strip_rows})")
+
+
 def _tiles(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     """Which row goes to which ``side`` of which tile. A settled block skips its own tiles."""
     cells = matrix.selectExpr("set_key", "block", "load", "settled", "explode(leads) AS lead")
@@ -258,8 +276,8 @@ def _tiles(matrix: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     strips = meetings.groupBy("block", "other_block").agg(
-        F.expr(f"ceil(sum(if(on_left, load, 0)) / {similarity.strip_rows}) AS left_strips"),
-        F.expr(f"ceil(sum(if(on_right, load, 0)) / {similarity.strip_rows}) AS right_strips"),
+        _strip_count(similarity.strip_rows, "on_left").alias("left_strips"),
+        _strip_count(similarity.strip_rows, "on_right").alias("right_strips"),
     )
     return (
         lookup_join(meetings, strips, "block", "other_block", how="inner")
@@ -286,7 +304,7 @@ def _pivot_tiles(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     large = (
         matrix.groupBy("block")
         .agg(
-            F.ceil(F.sum("load") / similarity.strip_rows).alias("strips"),
+            _strip_count(min(similarity.strip_rows, PIVOT_STRIP_ROWS)).alias("strips"),
             F.max(F.struct("typicality", "set_key"))["set_key"].alias("pivot"),
         )
         .where("strips > 1")
@@ -305,7 +323,8 @@ def _with_rows(tiles: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def _product(tile: pa.Table, ratio: Fraction) -> tuple[pa.Table, pa.Table, np.ndarray, np.ndarray]:
     """A tile's two sides, their overlaps, and which link. On the diagonal, both sides are one."""
-    rows = tile.sort_by([("side", "ascending"), ("is_pivot", "descending"), ("set_key", "ascending")])
+    order = {"side": "ascending", "is_pivot": "descending", "set_key": "ascending"}
+    rows = tile.sort_by(list(order.items()))
     on_left = rows.num_rows - int(rows["side"].to_numpy().sum())
     place = [rows[name][0] for name in TILE]
     left = rows.slice(0, on_left)
@@ -326,21 +345,35 @@ def _multiplied(tiles: DataFrame, matrix: DataFrame, similarity: Similarity) ->
     ratio = similarity.ratio
 
     def summarize(tile: pa.Table) -> pa.Table:
-        rows, right, _, links = _product(tile, ratio)
+        rows, right, overlaps, links = _product(tile, ratio)
         if right is not rows:
             links = np.pad(links, ((0, right.num_rows), (rows.num_rows, 0)))
             rows, links = pa.concat_tables([rows, right]), links | links.T
-        root = first_reachable(links)
+        root, near_pivot = first_reachable(links), np.zeros(rows.num_rows, bool)
+        if rows["is_pivot"][0].as_py():
+            near_pivot = _near_first(overlaps[0], rows["n_shingles"].to_numpy(), ratio)
         summary = {
             "set_key": rows["set_key"],
             "root": rows["set_key"].take(root),
             "reaches_pivot": rows["is_pivot"].take(root),
+            "near_pivot": near_pivot,
+            "copies": rows["copies"],
             "partners": np.einsum("ij,j->i", links, rows["copies"].to_numpy()),
         }
         return pa.table(summary).filter(links.any(axis=1))
 
-    schema = "set_key LONG, root LONG, reaches_pivot BOOLEAN, partners LONG"
-    return stored(_with_rows(tiles, matrix).groupBy(*TILE).applyInArrow(summarize, schema))
+    return stored(_with_rows(tiles, matrix).groupBy(*TILE).applyInArrow(summarize, SUMMARY_SCHEMA))
+
+
+def _near_first(overlaps: np.ndarray, sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
+    """Sets of which any two must link, judging by their overlaps with the first set, P.
+
+    If x lacks d(x) of P's shingles and adds a(x), then x and y share at least |P| - d(x) - d(y).
+    At threshold t that is enough whenever d + t·a is at most (1 - t)·|P| / 2 for each of them.
+    """
+    distance = ratio.denominator * (sizes[0] - overlaps) + ratio.numerator * (sizes - overlaps)
+    distance[0] = 0
+    return 2 * distance <= (ratio.denominator - ratio.numerator) * sizes[0]
 
 
 def _with_groups(rows: DataFrame, linked: DataFrame) -> DataFrame:

@@ -10,8 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from assayline.llm import jaccard
 from assayline.llm.components import connected_components
-from assayline.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
+from assayline.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from assayline.llm.overlaps import Incidence, overlap_counts
 from tests.llm.corpora import DOCS, bag, edited, odd_rows, prose, words
 
@@ -78,6 +84,21 @@ def test_skipping_settled_tiles_loses_no_connection(frame, seed, similarity):
     assert bag(drop_near_duplicates(frame(rows, DOCS), similarity), "doc_id") == expected
 
 
+def test_a_third_of_the_corpus_in_one_group_is_not_multiplied_pair_by_pair(frame, monkeypatch):
+    rng, shipped, with_rows = random.Random(12), [], jaccard._with_rows
+    template = prose(rng, 150)
+    rows = [(at, prose(rng, 20) if at % 3 else f"{template} page {at}") for at in range(6000)]
+
+    def counting(tiles, matrix):
+        shipped.append(tiles.count())
+        return with_rows(tiles, matrix)
+
+    monkeypatch.setattr(jaccard, "_with_rows", counting)
+    classes = similarity_classes(frame(rows, DOCS), Similarity(strip_rows=50))
+    assert bag(classes.where("n_links > 0"), "component_id", "n_links") == {(0, 1999): 2000}
+    assert sum(shipped) < 2100
+
+
 def test_pairs_and_membership_hold_every_link_once(frame):
     rows = tangled_corpus(9)
     sets = [shingles(text) for _, text in rows]
