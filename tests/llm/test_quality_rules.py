@@ -8,7 +8,7 @@ import pytest
 
 from assayline.llm.quality import RatioModel, drop_low_quality, fit_ratio_model, judge_quality
 from tests.llm.corpora import DOCS, bag, odd_rows, prose, with_clashing_columns, words
-from tests.support import by_key, plan_of
+from tests.support import by_key, plan_of, values
 
 NEUTRAL = RatioModel((0,))
 
@@ -51,6 +51,13 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(frame):
     assert [scores[at]["score"] for at in (1, 2, 3)] == pytest.approx([a, b, (a + b) / 3], abs=1e-4)
 
 
+def test_word_order_counts_through_the_pairs(frame):
+    docs = frame([(1, "a b"), (2, "b a")], DOCS)
+    judged = judge_quality(docs, fit_ratio_model(docs.where("doc_id = 1"), docs, prior=1))
+    expected = [math.log(2 / 1.5) / 3, math.log(1 / 1.5) / 3]
+    assert values(judged, "score", "doc_id") == pytest.approx(expected, abs=1e-4)
+
+
 def test_unseen_prose_stays_and_menus_go_at_any_length(spark, frame, tmp_path):
     rng = random.Random(9)
     good = [prose(rng, rng.choice([60, 2000]), 300) for _ in range(80)]
