@@ -2,7 +2,8 @@
 
 Words are summed per source. Each source gets a target in proportion to its weight, and so a rate
 of target over size. A document is taken ``floor(rate)`` times, and once more if a hash of its id
-falls below the rate's fraction. Reruns and retried tasks therefore agree.
+falls below the rate's fraction. Reruns and retried tasks therefore agree. No task sees all
+sources, so they may be as many as the hosts of a crawl.
 
 A null text has no words, and a null source is a source like any other. A source without words or
 without a positive weight gets nothing. Repeated rows each count, and rows with one id share one
@@ -30,18 +31,18 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cycling_weights(*weights: float) -> Column:
     """The given weights in turn, over the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    turn = (F.col("place") % len(weights)).cast("int")
+    return F.lit([float(weight) for weight in weights])[turn]
 
 
 @dataclass(frozen=True)
 class Recipe:
     """How to mix.
 
-    ``weight`` is an expression over one row per source, with ``source`` and ``source_size``; for
-    instance, ``F.pow("source_size", 0.3)`` mixes by temperature. The sources share ``budget``
-    times all words. No target exceeds ``max_repeats`` times its source's size; what is cut off
-    goes to the other sources by weight.
+    ``weight`` is an expression over one row per source, with ``source``, ``source_size`` and its
+    ``place`` in code point order, from 0; for instance, ``F.pow("source_size", 0.3)`` mixes by
+    temperature. The sources share ``budget`` times all words. No target exceeds ``max_repeats``
+    times its source's size; what is cut off goes to the other sources by weight.
 
     One draw can miss a small source's target widely. Each source therefore tries ``seeds`` seeds
     from ``seed`` on and uses the one that comes nearest; 1 gives a single plain draw.
@@ -108,39 +109,53 @@ def _sizes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: ``source_size``, ``target`` and ``rate``. The windows see one row per source.
+def _with_place(sources: DataFrame) -> DataFrame:
+    """Number the sources range by range; only one count per range meets in a single task.
 
-    Sources reach their limit in the order of limit over weight. If those ahead of a source are
-    full, the rest of the budget over the rest of the weight is the level per unit of weight. The
-    highest of these levels is the one at which resharing comes to an end.
+    Spark draws the ranges' borders from a sample, so they are stored before they are read twice.
     """
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
-        .withColumn("most", F.col("source_size") * recipe.max_repeats)
-    )
-    filling = Window.orderBy(F.try_divide("most", "weight").asc_nulls_last(), "source")
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def ahead(name: str) -> Column:
-        return F.sum(name).over(so_far) - F.col(name)
-
-    words_left = recipe.budget * F.sum("source_size").over(everything) - ahead("most")
-    weight_left = F.sum("weight").over(everything) - ahead("weight")
-    share = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
-    return (
-        sources.withColumn("level", F.try_divide(words_left, weight_left))
-        .select("source", "source_size", F.least("most", share).alias("target"))
-        .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    )
+    order = F.asc_nulls_last("source")
+    ranged = stored(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    ahead = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", ahead.alias("ahead"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    placed = ranged.join(F.broadcast(offsets), "range")
+    return placed.select(*sources.columns, (F.col("ahead") + within).alias("place"))
+
+
+def _level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight at which resharing comes to an end.
+
+    Each pass is one aggregate: what the full sources leave of the budget, over the weight of the
+    others. That raises the level and may fill more of them; it is final once none is added.
+    """
+    level, full_before = 0.0, -1
+    while True:
+        is_full = F.col("most") <= level * F.col("weight")
+        full, words_left, weight_left = sources.agg(
+            F.count_if(is_full),
+            float(budget) * F.sum("source_size") - F.sum(F.col("most") * is_full.cast("long")),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full <= full_before or not weight_left:
+            return level
+        level, full_before = words_left / weight_left, full
+
+
+def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: ``source_size``, ``target`` and ``rate``."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    weight = F.greatest(F.nanvl(recipe.weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    most = F.col("source_size") * recipe.max_repeats
+    sources = stored(_with_place(totals).withColumns({"weight": weight, "most": most}))
+    target = F.least("most", _level(sources, recipe.budget) * F.col("weight"))
+    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
 def _rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """``_targets`` with the ``seed`` whose draw comes nearest to each source's target."""
-    targets = broadcast_if_small(stored(_targets(sizes, recipe)))
+    targets = broadcast_if_small(_targets(sizes, recipe))
 
     def trial(seed: int) -> Column:
         taken = F.sum(F.col("size") * _copies(F.col("rate"), F.lit(seed), F.col("draw_key")))

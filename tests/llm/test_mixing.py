@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline.llm.mixing import Recipe, cycling_weights, mix_sources, mixture_plan, named_weights
+from assayline.session import temporary_settings
 from tests.llm.corpora import bag, odd_rows, prose, with_clashing_columns, words
 
 SOURCED = "doc_id LONG, text STRING, source STRING"
@@ -50,6 +51,25 @@ def test_targets_follow_the_weights_and_taken_words_come_near(frame):
     assert dict(taken) == pytest.approx(targets, rel=0.02)
 
 
+def test_many_sources_keep_their_turns_across_ranges(spark, frame):
+    rng = random.Random(8)
+    hosts = [*sorted(f"host{number}" for number in range(2000)), None]
+    sizes = {host: min(int(rng.paretovariate(0.8)), 500) for host in hosts}
+    rows = [(at, "word " * sizes[host], host) for at, host in enumerate(hosts)]
+    docs = frame(rng.sample(rows, len(rows)), SOURCED)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = mixture_plan(docs, Recipe(cycling_weights(1, 2, 3)))
+    expected = reshared(sizes, {host: at % 3 + 1 for at, host in enumerate(hosts)})
+    assert dict(bag(plan, "source", "target").keys()) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_weight_that_is_no_positive_number_gets_nothing(frame):
+    weights = ["0.5", "NaN", "-1", "0", None]
+    docs = frame([(at, "a b", weight) for at, weight in enumerate(weights)], SOURCED)
+    plan = mixture_plan(docs, Recipe(F.col("source"), budget=0.4))
+    assert dict(bag(plan, "doc_id", "taken").keys()) == {0: 4, 1: 0, 2: 0, 3: 0, 4: 0}
+
+
 def test_a_plain_draw_takes_the_extra_copy_with_the_fraction_as_its_chance(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'word' AS text", "string(id % 2) source")
     plan = mixture_plan(docs, Recipe(named_weights({"0": 0.3, "1": 1.7}), seeds=1))
