@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.dates import cyclical_encoding
+from assayline.functions.dates import calendar_parts, cyclical_encoding
 from assayline.market.daily import INDEX_DAYS, with_vix_close
 from assayline.market.volatility import VOLATILITY_DAYS, with_ranges, with_rolling_volatility
 
@@ -36,6 +36,11 @@ def seasonality() -> list[Column]:
     ]
 
 
+def as_returns(volatility: DataFrame) -> DataFrame:
+    """The daily volatility table as daily returns that bring their rolling volatilities along."""
+    return volatility.drop("vix_close").select("*", *calendar_parts("trade_date"))
+
+
 def forecast_features(
     returns: DataFrame,
     vix: DataFrame,
@@ -43,9 +48,13 @@ def forecast_features(
     mean_days: Sequence[int] = MEAN_DAYS,
     volatility_days: Sequence[int] = VOLATILITY_DAYS,
 ) -> DataFrame:
-    """Lagged returns, rolling statistics, calendar encodings and valuation per traded day."""
+    """Lagged returns, rolling statistics, calendar encodings and valuation per traded day.
+
+    Rolling volatilities that ``returns`` hold already are not computed again.
+    """
     lags, means = lagged_returns(lag_days), rolling_means(mean_days)
-    days = with_rolling_volatility(with_ranges(returns).withColumns(lags | means), volatility_days)
+    missing = [days for days in volatility_days if f"rolling_vol_{days}d" not in returns.columns]
+    days = with_rolling_volatility(with_ranges(returns).withColumns(lags | means), missing)
     return with_vix_close(days, vix).select(
         "trade_date",
         "index_name",

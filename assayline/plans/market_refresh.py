@@ -140,7 +140,6 @@ def refresh_derived(warehouse: Warehouse) -> None:
         lambda: _publish_volatility(warehouse, returns, vix, benchmark),
         lambda: _publish_rotation(warehouse, returns, benchmark),
         lambda: _publish_trends(warehouse, returns, benchmark),
-        lambda: publish(tables.FORECAST_FEATURES, features.forecast_features(returns, vix)),
         lambda: publish(tables.RETURN_DISTRIBUTION, distributions.return_distribution(returns)),
     )
 
@@ -161,6 +160,7 @@ def _publish_volatility(
     risks = warehouse.publish(tables.DAILY_VOLATILITY, volatility.daily_volatility(returns, vix))
     warehouse.publish_together(
         {
+            tables.FORECAST_FEATURES: features.forecast_features(features.as_returns(risks), vix),
             tables.GOLD_DAILY_VOLATILITY: risks,
             tables.MONTHLY_VOLATILITY: volatility.monthly_volatility(risks),
             tables.VOLATILITY_SUMMARY: volatility.volatility_summary(risks, benchmark),

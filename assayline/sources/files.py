@@ -45,6 +45,11 @@ class Files:
         """Whether anything has this path or fits it as a glob."""
         return self.exists(pattern) or bool(self._system.globStatus(self._path(pattern)))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None on HDFS or an object store."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's visible entries; none if the folder is absent."""
         if not self.exists(folder):

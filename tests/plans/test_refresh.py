@@ -1,6 +1,7 @@
 """The full refreshes, from awkward CSV files to the content of every published table."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
@@ -17,7 +18,15 @@ from assayline.sources.landing import EmptySourceError
 from assayline.sources.manifest import standard_manifest
 from assayline.sources.warehouse import BRONZE, INGESTION_STAMP, SUMMARY_STAMP, Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, by_key, land_tables, raw_table, run_sql, stopping_before
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    land_tables,
+    plan_of,
+    raw_table,
+    run_sql,
+    stopping_before,
+)
 
 TABLES = awkward_tables(seed=7)
 SOURCES = standard_manifest("retail")
@@ -138,3 +147,14 @@ def test_reports_are_served_from_the_refreshed_gold_tables(refreshed, awkward_di
     for name in dashboard.GOLD_REPORTS:
         report = dashboard.gold_report(refreshed[0], name)
         assert_same_rows(report, run_sql(statement(name), awkward_dir))
+
+
+def test_a_refresh_computes_rolling_volatility_for_one_table_only(refreshed, warehouse):
+    for table in (market_tables.INDEX_DAILY, market_tables.VIX_DAILY):
+        warehouse.publish(table, refreshed[0].read(table))
+    with patch.object(warehouse, "replace", wraps=warehouse.replace) as writes:
+        market_refresh.refresh_derived(warehouse)
+    plans = {call.args[0]: plan_of(call.args[1]) for call in writes.call_args_list}
+    assert market_tables.FORECAST_FEATURES in plans
+    computing = [table for table, plan in plans.items() if "var_pop(" in plan]
+    assert computing == [market_tables.DAILY_VOLATILITY]
