@@ -30,15 +30,12 @@ MONTH_OF_DAY = "trunc(trade_date, 'month') AS trade_month_date"
 class DailyMerge:
     """The daily table during a merge; ``changed`` are the days that are new or beat their row."""
 
-    warehouse: Warehouse
+    change: Change
     changed: DataFrame
 
     def days(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The changed days, and the stored ones that stand: of the given partitions, or of all."""
-        if not self.warehouse.exists(tables.INDEX_DAILY):
-            return self.changed
-        stored = self.warehouse.read(tables.INDEX_DAILY, months)
-        return self.changed.unionByName(stored.join(self.changed, DAY_KEY, "left_anti"))
+        """The days as the merge leaves them: of the given partitions, or of all."""
+        return self.change.read(tables.INDEX_DAILY, months)
 
 
 def merge_days(change: Change, lines: DataFrame, registry: DataFrame) -> DailyMerge:
@@ -49,7 +46,7 @@ def merge_days(change: Change, lines: DataFrame, registry: DataFrame) -> DailyMe
     if warehouse.exists(table):
         newcomers = change.hold(days)
         days = _winning_newcomers(newcomers, warehouse.read(table, BY_MONTH.values_in(newcomers)))
-    return DailyMerge(warehouse, change.upsert(table, days, quotes))
+    return DailyMerge(change, change.upsert(table, days, quotes))
 
 
 def _winning_newcomers(newcomers: DataFrame, stored: DataFrame) -> DataFrame:

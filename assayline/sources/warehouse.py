@@ -191,7 +191,7 @@ class Warehouse:
             raise UnfinishedChange(f"{location} is changing; if its job stopped, run it again.")
         if not self.exists(table):
             raise FileNotFoundError(f"{location} has not been published.")
-        schema = StructType.fromJson(json.loads(self.files.read_text(f"{location}/{SCHEMA_FILE}")))
+        schema = _schema_in(self.files, location)
         paths = [location]
         if partitions is not None:
             paths = [f"{location}/{table.partitioning.name}={value}" for value in partitions]
@@ -311,6 +311,28 @@ class Change:
             (self.filled if folder in written else self.emptied).append(f"{table.path}/{folder}")
         return accepted
 
+    def partitions(self, table: Table) -> list[str]:
+        """The values for which a partitioned table will have rows after this change."""
+        return sorted(self._partition_folders(table))
+
+    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """A partitioned table as it will be after this change, for use within the block."""
+        warehouse, folders = self.warehouse, self._partition_folders(table)
+        wanted = folders if partitions is None else partitions
+        root = self.stage.path if table.path in self.filled else warehouse.root
+        reader = warehouse.spark.read.schema(_schema_in(warehouse.files, f"{root}/{table.path}"))
+        return reader.parquet(*(folders[value] for value in wanted if value in folders))
+
+    def _partition_folders(self, table: Table) -> dict[str, str]:
+        """The folder of each value: the staged one, or else the published one if that stays."""
+        roots = [self.warehouse.root, self.stage.path]
+        return {
+            name.partition("=")[2]: f"{root}/{table.path}/{name}"
+            for root in (roots[1:] if table.path in self.filled else roots)
+            for name in self.warehouse.files.names_in(f"{root}/{table.path}")
+            if f"{table.path}/{name}" not in self.emptied
+        }
+
     def _write(self, table: Table, rows: DataFrame) -> None:
         path, partitioning = f"{self.stage.path}/{table.path}", table.partitioning
         if partitioning:
@@ -335,6 +357,10 @@ def _tag(table: Table) -> str:
     return hashlib.blake2s(table.path.encode(), digest_size=8).hexdigest()
 
 
+def _schema_in(files: Files, folder: str) -> StructType:
+    return StructType.fromJson(json.loads(files.read_text(f"{folder}/{SCHEMA_FILE}")))
+
+
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     rows = rows.drop(*table.unstored) if table.unstored else rows
     return rows.withColumn(table.stamp, F.current_timestamp()) if table.stamp else rows

@@ -54,7 +54,7 @@ def _revise_snapshots(change: Change, merge: DailyMerge) -> None:
     (earliest,) = starts.selectExpr("min(coalesce(date_format(start, 'yyyy-MM'), ''))").first()
     if earliest is None:
         return
-    months = [each for each in change.warehouse.partitions(tables.INDEX_DAILY) if each >= earliest]
+    months = [each for each in change.partitions(tables.INDEX_DAILY) if each >= earliest]
     with_start = merge.days(months).join(starts, "index_name")
     days = with_start.where("start IS NULL OR trade_date >= start")
     unchanged = stored.join(starts, "index_name", "left_anti")

@@ -3,7 +3,7 @@
 import pytest
 
 from assayline.market import tables
-from assayline.plans.market_incremental import merge_upload
+from assayline.plans.market_incremental import merge_days, merge_upload
 from assayline.quality.statements import statement
 from assayline.sources.raw import read_raw
 from assayline.sources.warehouse import INGESTION_STAMP
@@ -12,6 +12,7 @@ from tests.support import (
     data_files,
     day,
     index,
+    plan_of,
     quote,
     raw_table,
     run_sql,
@@ -93,3 +94,16 @@ def test_lines_of_unregistered_files_are_not_counted(merge, warehouse):
     merge(quote("A", "2024-01-02", 1), quote("A", "2024-01-03", 0), quote("STRAY", "2024-01-03", 0))
     counts = warehouse.rule_log().where("rule_name = 'positive_close'")
     assert counts.select("rows_checked", "rows_failed").collect() == [(2, 1)]
+
+
+def test_merged_days_are_read_as_staged_without_being_merged_again(spark, merge, warehouse):
+    merge(quote("A", "2024-01-02", 1), quote("A", "2024-02-01", 2), quote("A", "2024-02-02", 3))
+    news = [quote("A", "2024-02-02", 4), quote("A", "2024-03-01", 5)]
+    lines = spark.createDataFrame(raw_table("index_quotes", news))
+    registry = spark.createDataFrame(raw_table("index_registry", [index("A")]))
+    with warehouse.changing(tables.INDEX_DAILY) as change:
+        merged = merge_days(change, lines, registry)
+        assert values(merged.days(), "close", "trade_date") == [1, 2, 4, 5]
+        assert "Join" not in plan_of(merged.days())
+        assert values(merged.days(["2024-02", "2024-04"]), "close", "trade_date") == [2, 4]
+        assert change.partitions(tables.INDEX_DAILY) == ["2024-01", "2024-02", "2024-03"]
