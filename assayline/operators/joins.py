@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -39,6 +39,36 @@ def narrowed_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return dimension.join(broadcast_if_small(facts.select(key).distinct()), key, "left_semi")
 
 
+def shared_key_marks(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A bitmap of the keys of ``rows`` that ``others`` hold too. Only keys are shuffled for it.
+
+    It can be broadcast however many keys are shared, because several may have the same bit.
+    """
+    shared = null_safe_join(rows.select(*keys), others.select(*keys), keys, "left_semi")
+    word, bit = _mark_of(keys)
+    return shared.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def split_by_marks(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose key may be among the marked ones, and those whose is not.
+
+    Only the first need an exact join. The keys must have the types that they were marked with.
+    """
+    word, bit = _mark_of(keys)
+    probed = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
+    is_marked = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
+    marked, unmarked = probed.where(is_marked), probed.where(~is_marked)
+    return marked.drop(*marks.columns), unmarked.drop(*marks.columns)
+
+
+def _mark_of(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The number of a key's 64-bit word in a bitmap, and its bit within that word."""
+    place = f"pmod(xxhash64({', '.join(keys)}), {64 * BROADCAST_ROW_LIMIT})"
+    return F.expr(f"{place} DIV 64"), F.expr(f"shiftleft(1L, int({place} % 64))")
+
+
 def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Non-null keys of ``children`` that ``parents`` lacks, as ``orphan_id`` with a ``row_count``.
 

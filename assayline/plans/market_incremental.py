@@ -18,6 +18,7 @@ from assayline.functions.dates import utc_midnight, utc_month
 from assayline.market import daily, tables, trends
 from assayline.market.frames import MarketFrames, inspected_quotes
 from assayline.operators.frames import union_all
+from assayline.operators.joins import shared_key_marks, split_by_marks
 from assayline.sources.warehouse import Change, Warehouse
 
 DAY_KEY = list(tables.INDEX_DAILY.key)
@@ -45,18 +46,23 @@ def merge_days(change: Change, lines: DataFrame, registry: DataFrame) -> DailyMe
     days = daily.index_daily(quotes.rows, registry)
     if warehouse.exists(table):
         newcomers = change.hold(days)
-        days = _winning_newcomers(newcomers, warehouse.read(table, BY_MONTH.values_in(newcomers)))
+        stored = warehouse.read(table, BY_MONTH.values_in(newcomers))
+        days = _winning_newcomers(change, newcomers, stored)
     return DailyMerge(change, change.upsert(table, days, quotes))
 
 
-def _winning_newcomers(newcomers: DataFrame, stored: DataFrame) -> DataFrame:
-    # The semi join lets a small upload filter the stored months without shuffling them.
+def _winning_newcomers(change: Change, newcomers: DataFrame, stored: DataFrame) -> DataFrame:
+    # Keys meet first, so that only the days that both sides hold are shuffled with their cells.
+    marks = change.hold(shared_key_marks(stored, newcomers, DAY_KEY))
+    contested, unopposed = split_by_marks(newcomers, marks, DAY_KEY)
+    known, _ = split_by_marks(stored, marks, DAY_KEY)
     quote = f"struct({', '.join(daily.QUOTE_PRECEDENCE)})"
-    rivals = stored.join(newcomers, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, f"{quote} AS rival")
+    rivals = known.selectExpr(*DAY_KEY, f"{quote} AS rival")
     return (
-        newcomers.join(rivals, DAY_KEY, "left")
+        contested.join(rivals, DAY_KEY, "left")
         .where(f"rival IS NULL OR {quote} > rival")
         .selectExpr(*newcomers.columns)
+        .unionByName(unopposed)
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from assayline.functions.columns import named
 from assayline.operators.frames import small_frame, union_all
-from assayline.operators.joins import null_safe_join
+from assayline.operators.joins import null_safe_join, shared_key_marks, split_by_marks
 from assayline.quality.rules import Action, Inspection, Rule, RuleViolation, Tally
 from assayline.session import new_folder, run_together
 from assayline.sources.files import Files, NewFolder
@@ -43,6 +43,9 @@ INGESTION_STAMP, SUMMARY_STAMP = "ingestion_ts", "kpi_generated_ts"
 # Lets a partitioned table without rows be read. Parquet readers pass over such a name.
 SCHEMA_FILE = "_schema.json"
 
+# An upsert merges a partition's files below this size with its new rows, so they cannot pile up.
+SMALL_FILE_BYTES = 256 * 1024
+
 RULE_LOG_SCHEMA = (
     "run_id STRING, published_at TIMESTAMP, batch STRING, rules ARRAY<STRUCT<layer STRING, "
     "table_name STRING, rule_name STRING, action STRING, rows_checked BIGINT, rows_failed BIGINT>>"
@@ -290,7 +293,8 @@ class Change:
     ) -> DataFrame:
         """Insert or replace ``rows`` by the table's key, and delete the ``removed`` rows.
 
-        Each key may occur once. Only the partitions of those rows are read and written again.
+        Each key may occur once. Only the partitions of those rows are read and written again, and
+        the rows that stand in them are copied without a shuffle, unless their file is small.
         Returns the rows that passed the table's rules.
         """
         audit, partitioning = Inspection(rows, table.rules), table.partitioning
@@ -303,9 +307,8 @@ class Change:
 
         touched = accepted if removed is None else union_all([accepted, self.hold(removed)])
         if values := partitioning.values_in(touched):
-            stored = self.warehouse.read(table, values)
-            untouched = null_safe_join(stored, touched.select(*table.key), table.key, "left_anti")
-            self._write(table, untouched.unionByName(accepted))
+            scattered, in_place = self._standing_rows(table, values, touched.select(*table.key))
+            self._write(table, scattered.unionByName(accepted), in_place)
         written = self.warehouse.files.names_in(f"{self.stage.path}/{table.path}")
         for folder in (f"{partitioning.name}={value}" for value in values):
             (self.filled if folder in written else self.emptied).append(f"{table.path}/{folder}")
@@ -333,10 +336,24 @@ class Change:
             if f"{table.path}/{name}" not in self.emptied
         }
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
+    def _standing_rows(
+        self, table: Table, partitions: Sequence[str], keys: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored rows without one of the keys: those to gather anew, and those to copy."""
+        stored = self.warehouse.read(table, partitions)
+        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        small, large = stored.where(is_small), stored.where(~is_small)
+        marks = self.hold(shared_key_marks(large, keys, table.key))
+        marked, unmarked = split_by_marks(large, marks, table.key)
+        return null_safe_join(small.unionByName(marked), keys, table.key, "left_anti"), unmarked
+
+    def _write(self, table: Table, rows: DataFrame, in_place: DataFrame | None = None) -> None:
+        """``in_place`` are further rows, which come from their partitions and need no gathering."""
         path, partitioning = f"{self.stage.path}/{table.path}", table.partitioning
         if partitioning:
             gathered = rows.select("*", partitioning.column).hint("rebalance", partitioning.name)
+            if in_place is not None:
+                gathered = gathered.unionByName(in_place.select("*", partitioning.column))
             gathered.write.partitionBy(partitioning.name).parquet(path)
         else:
             rows.write.parquet(path)
