@@ -35,7 +35,7 @@ SURPLUS = "_has_surplus_cells"
 NO_SURPLUS = warn("no_surplus_cells", f"NOT {SURPLUS}")
 
 # A file too large for one piece lands as a folder of parts, named as Spark's partitionBy does.
-PARTS_FOLDER = r"/source_file=([^/]*)/[^/]*\z"
+PARTS_FOLDER = "source_file="
 
 # Scheme and host, which Spark does not spell the same way everywhere.
 URI_PREFIX = r"\A[^/]*(//[^/]*)?"
@@ -79,12 +79,14 @@ def many_files_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which to read a folder of very many small files and a few large ones.
 
     By default Spark starts one task per subfolder to list it, and takes every file for at least
-    four megabytes of work, which packs the few large files into the same task.
+    four megabytes of work, which packs the few large files into the same task. It also makes only
+    one task per core, so that a core that gets the smallest files is soon idle.
     """
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
         "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.files.minPartitionNum": str(4 * cores),
     }
 
 
@@ -215,9 +217,11 @@ def _cell(source: Source, name: str) -> str:
 
 def _upload_name(uri: str) -> Column:
     """The name under which the file at a URI was uploaded: its own, or its parts folder's."""
-    folder = F.regexp_extract(uri, PARTS_FOLDER, 1)
-    own_name = _percent_decoded(F.substring_index(uri, "/", -1))
-    return F.when(folder == "", own_name).otherwise(_percent_decoded(_percent_decoded(folder)))
+    # This runs for every line, where a pattern search of the whole path costs more than the cells.
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    is_part = folder.startswith(PARTS_FOLDER) & (folder != PARTS_FOLDER)
+    parts_name = _percent_decoded(_percent_decoded(F.substr(folder, F.lit(len(PARTS_FOLDER) + 1))))
+    return F.when(is_part, parts_name).otherwise(_percent_decoded(F.substring_index(uri, "/", -1)))
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -11,6 +11,7 @@ from assayline.sources.landing import (
     SURPLUS,
     EmptySourceError,
     RegisteredFiles,
+    many_files_settings,
     read_as_text,
     read_typed,
 )
@@ -22,7 +23,7 @@ from assayline.sources.manifest import (
     standard_manifest_text,
 )
 from tests.awkward_tables import TEXTS
-from tests.support import by_key, index, instant, only_row, values, write_csv
+from tests.support import by_key, index, instant, only_row, plan_of, values, write_csv
 
 NOTES = Source("notes", "notes.csv", "n INT, text STRING")
 INDICES = standard_manifest("market")["index_quotes"]
@@ -199,3 +200,19 @@ def test_an_entry_overrides_the_defaults(spark, tmp_path):
     assert (orders.delimiter, orders.location("/landing")) == ("|", "/elsewhere/orders")
     assert orders.options == sellers.options | {"encoding": "ISO-8859-1"}
     assert (sellers.delimiter, sellers.location("/landing")) == (",", "/landing/sellers.csv")
+
+
+def test_lines_get_their_files_name_without_a_pattern_search(read_indices):
+    paths = ["source_file=A%3D1.csv/part-0", "source_file=/B.csv", "old_source_file=B.csv/C.csv"]
+    files = dict.fromkeys(paths, SHORT_HEADER + "2024-01-02,1,1,1,1\n")
+    lines = read_indices(files, index("A=1"), index("B"), index("C"))
+    assert values(lines, "source_file", "source_file") == ["A=1.csv", "B.csv", "C.csv"]
+    assert "regexp_extract" not in plan_of(lines)
+
+
+def test_many_files_are_read_in_several_tasks_per_core(spark, read_indices):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"I{number}" for number in range(8 * cores)]
+    files = {f"{name}.csv": SHORT_HEADER + "2024-01-02,1,1,1,1\n" for name in names}
+    with temporary_settings(spark, many_files_settings(spark)):
+        assert read_indices(files, *map(index, names)).rdd.getNumPartitions() >= 2 * cores
